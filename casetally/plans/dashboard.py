@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from casetally.functions.numeric import percent, rate_per_100
 from casetally.operators.aggregates import chart_positions, pivot_counts, row_total, strict_mean, top_n_with_ties
 from casetally.plans.prepared import SupportData
+from casetally.sources.sinks import write_table
 
 ALL = "All"
 # Segments shown on the dashboard pages, in page order.
@@ -232,9 +233,55 @@ def resolution_breakdown_by_segment(svc_monthly: DataFrame, segments: Sequence[s
     )
 
 
+def segment_dashboard_tables(d: SupportData, segments: Sequence[str] = DASHBOARD_SEGMENTS) -> dict[str, DataFrame]:
+    """Every dashboard panel for every segment, each table led by a segment column.
+
+    Each panel aggregates the facts once for all segments.
+    """
+    counts = _dashboard_only(monthly_counts_by_segment(d.cases_monthly, d.svc_monthly), segments)
+    ratio = counts.select("segment", "month", "total_cases", "total_svcs", "ratio")
+    volume = counts.select(
+        "segment", "month", F.col("total_cases").alias("case_total"),
+        (F.col("total_svcs") * 10).cast("bigint").alias("svc_total"),
+    )
+    wanted = d.spark.createDataFrame([(s,) for s in segments], "segment string")
+    means = counts.groupBy("segment").agg(
+        F.avg("total_cases").cast("double").alias("cases"), strict_mean("total_svcs").cast("double").alias("svcs")
+    )
+    averages = wanted.join(means, "segment", "left")
+    top = top_subresolutions_by_segment(d.svc_monthly, segments).select("segment", "subresolution", "percent")
+    return {
+        "monthly_ratio": ratio.orderBy("segment", "month"),
+        "monthly_volume": volume.orderBy("segment", "month"),
+        "monthly_averages": averages.orderBy("segment"),
+        "top_subresolutions": top.orderBy("segment", F.col("percent").desc(), "subresolution"),
+        "resolution_breakdown": resolution_breakdown_by_segment(d.svc_monthly, segments),
+    }
+
+
+def run_segment_dashboard(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Refresh the dashboard: read the sources once, write the volume,
+    averages, top sub-resolution and breakdown panels, return the ratio panel."""
+    d = SupportData.from_dir(spark, data_dir)
+    d.cases_monthly.persist()
+    d.svc_monthly.persist()
+    tables = segment_dashboard_tables(d)
+    out = output_dir.rstrip("/")
+    for name, df in tables.items():
+        write_table(df.coalesce(1), f"{out}/{name}")
+    return tables["monthly_ratio"]
+
+
 # -- path-level entry points ---------------------------------------------------------
 
 
+def segment_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = SupportData.from_dir(spark, data_dir)
+    counts = _dashboard_only(monthly_counts_by_segment(d.cases_monthly, d.svc_monthly), DASHBOARD_SEGMENTS)
+    return counts.select("segment", "month", "total_cases", "total_svcs", "ratio").orderBy("segment", "month")
+
+
+
 def monthly_ratio(spark: SparkSession, data_dir: str, segment: str = ALL) -> DataFrame:
     d = SupportData.from_dir(spark, data_dir)
     return monthly_ratio_from(d.cases_monthly, d.svc_monthly, segment)

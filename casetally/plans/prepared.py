@@ -58,6 +58,16 @@ class SupportData:
         self.roster = roster
         self.staff_dates = staff_dates
         self.resolution_owners_raw = resolution_owners
+        self._given: dict[str, DataFrame] = {}
+
+    @classmethod
+    def from_current(
+        cls, spark: SparkSession, case_current: DataFrame, timecard_current: DataFrame, roster: DataFrame, **lookups
+    ) -> "SupportData":
+        """Start from already merged current tables (as a streaming merge keeps them)."""
+        d = cls(spark, None, None, roster, lookups.get("staff_dates"), lookups.get("resolution_owners"))
+        d._given = {"case_current": case_current, "timecard_current": timecard_current}
+        return d
 
     @classmethod
     def from_dir(cls, spark: SparkSession, data_dir: str) -> "SupportData":
@@ -79,11 +89,15 @@ class SupportData:
     @cached_property
     def timecard_current(self) -> DataFrame:
         """Each timecard as its most recent export shows it."""
+        if "timecard_current" in self._given:
+            return self._given["timecard_current"]
         return latest_export_rows(self.timecard_records, "svc")
 
     @cached_property
     def case_current(self) -> DataFrame:
         """Each case as its most recent export shows it."""
+        if "case_current" in self._given:
+            return self._given["case_current"]
         return latest_export_rows(self.case_records, "case_number")
 
     # -- lookups -------------------------------------------------------------------
