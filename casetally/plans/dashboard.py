@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from casetally.functions.numeric import percent, rate_per_100
 from casetally.operators.aggregates import chart_positions, pivot_counts, row_total, strict_mean, top_n_with_ties
 from casetally.plans.prepared import SupportData
+from casetally.sources.locations import run_dir
 from casetally.sources.sinks import write_table
 
 ALL = "All"
@@ -269,17 +270,16 @@ def run_segment_dashboard(spark: SparkSession, data_dir: str, output_dir: str) -
     out = output_dir.rstrip("/")
     for name, df in tables.items():
         write_table(df.coalesce(1), f"{out}/{name}")
-    return tables["monthly_ratio"]
+    return spark.read.parquet(f"{out}/monthly_ratio")
 
 
 # -- path-level entry points ---------------------------------------------------------
 
 
 def segment_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    d = SupportData.from_dir(spark, data_dir)
-    counts = _dashboard_only(monthly_counts_by_segment(d.cases_monthly, d.svc_monthly), DASHBOARD_SEGMENTS)
-    return counts.select("segment", "month", "total_cases", "total_svcs", "ratio").orderBy("segment", "month")
-
+    """Refresh every dashboard panel into a fresh folder under the work folder;
+    return the monthly ratio panel."""
+    return run_segment_dashboard(spark, data_dir, run_dir(spark, "segment_dashboard"))
 
 
 def monthly_ratio(spark: SparkSession, data_dir: str, segment: str = ALL) -> DataFrame:

@@ -11,6 +11,7 @@ from casetally.functions.dates import week_block
 from casetally.operators.aggregates import count_by, ordered, share_by, top_n_with_ties
 from casetally.plans import team_report as tr
 from casetally.plans.prepared import SupportData
+from casetally.sources.locations import run_dir
 from casetally.sources.sinks import write_csv, write_table
 
 # Teams hidden from the Setup Fix share chart after the shares are taken.
@@ -91,11 +92,13 @@ def run_exploratory_report(spark: SparkSession, data_dir: str, output_dir: str)
         write_table(df.coalesce(1), f"{out}/{name}")
     write_csv(tables["top_subresolution_counts"], f"{out}/top_subresolution_counts.csv", single_file=True)
     write_csv(tables["team_scorecard"], f"{out}/team_scorecard.csv", single_file=True)
-    return tables["svc_share_by_team"]
+    return spark.read.parquet(f"{out}/svc_share_by_team")
 
 
 def exploratory_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tr.svc_share_by_team_from(SupportData.from_dir(spark, data_dir).svc_enriched)
+    """Write every exploratory table into a fresh folder under the work folder;
+    return the team SVC shares."""
+    return run_exploratory_report(spark, data_dir, run_dir(spark, "exploratory_report"))
 
 
 def svc_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from casetally.operators.current import latest_export_rows
-from casetally.plans.prepared import SupportData
+from casetally.operators.joins import checked_broadcast
 from casetally.sources.exports import CASES, TIMECARDS, ExportKind, ingest, read_table
+from casetally.sources.locations import run_dir
 from casetally.sources.sinks import write_table
 from casetally.sources.versioned import commit, read_current
 
@@ -26,15 +27,21 @@ def run_ingest(spark: SparkSession, data_dir: str, output_dir: str) -> None:
 def merge_current(stored: DataFrame | None, new_records: DataFrame, kind: ExportKind) -> DataFrame:
     """Upsert typed export records into a current table by id.
 
-    The current table keeps each id's rows from its latest export, and "latest"
-    is a maximum, so merging is the same rule applied to stored plus new rows.
-    A record seen twice (an export applied again) is kept once: records are
-    de-duplicated on (export_file, line_no) inside the id's partition, which
-    adds no shuffle beyond the one on the id.
+    The current table keeps each id's rows from its latest export, and
+    "latest" is a maximum, so merging is the same rule applied to the stored
+    rows plus the new ones.  Stored rows of the export files being applied are
+    replaced by the new records first, so applying an export again (or a file
+    that grew since it was first applied) never doubles a record, while a
+    record repeated inside one export stays repeated.  The list of files is
+    small and broadcast after a size check; the merge itself is one shuffle
+    on the id.
     """
-    rows = new_records if stored is None else stored.unionByName(new_records)
-    latest = latest_export_rows(rows, kind.key)
-    return latest.dropDuplicates([kind.key, "export_file", "line_no"])
+    if stored is None:
+        rows = new_records
+    else:
+        files = checked_broadcast(new_records.select("export_file").distinct())
+        rows = stored.join(files, "export_file", "left_anti").unionByName(new_records)
+    return latest_export_rows(rows, kind.key)
 
 
 def upsert_export(spark: SparkSession, table_dir: str, raw_export: DataFrame, kind: ExportKind) -> int:
@@ -48,17 +55,33 @@ def upsert_export(spark: SparkSession, table_dir: str, raw_export: DataFrame, ki
     return commit(spark, table_dir, merged.select(*kind.output_columns))
 
 
+def _ingest_job(spark: SparkSession, data_dir: str, kind: ExportKind, job: str) -> DataFrame:
+    out = f"{run_dir(spark, job)}/records"
+    write_table(ingest(read_table(spark, data_dir, kind.table), kind), out)
+    return spark.read.parquet(out)
+
+
+def _current_job(spark: SparkSession, data_dir: str, kind: ExportKind, job: str) -> DataFrame:
+    table_dir = f"{run_dir(spark, job)}/current"
+    upsert_export(spark, table_dir, read_table(spark, data_dir, kind.table), kind)
+    return read_current(spark, table_dir)
+
+
 def timecard_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SupportData.from_dir(spark, data_dir).timecard_records
+    """Write the typed timecard table into a fresh folder and return it."""
+    return _ingest_job(spark, data_dir, TIMECARDS, "timecard_export_ingest")
 
 
 def case_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SupportData.from_dir(spark, data_dir).case_records
+    """Write the typed case table into a fresh folder and return it."""
+    return _ingest_job(spark, data_dir, CASES, "case_export_ingest")
 
 
 def timecard_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SupportData.from_dir(spark, data_dir).timecard_current
+    """Upsert every timecard export into a new current table and return it."""
+    return _current_job(spark, data_dir, TIMECARDS, "timecard_current")
 
 
 def case_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SupportData.from_dir(spark, data_dir).case_current
+    """Upsert every case export into a new current table and return it."""
+    return _current_job(spark, data_dir, CASES, "case_current")

@@ -12,6 +12,7 @@ from casetally.operators.aggregates import ordered
 from casetally.operators.joins import checked_broadcast
 from casetally.plans.prepared import SupportData
 from casetally.sources.exports import CASES, FOOTER_RECORDS, TIMECARDS, ExportKind, export_records, footer_cutoffs
+from casetally.sources.locations import run_dir
 from casetally.sources.sinks import write_table
 
 
@@ -47,11 +48,14 @@ def _quarantine(raw: DataFrame, kind: ExportKind, roster_tam: DataFrame) -> Data
     typed = _with_raw(records, kind)
     names = roster_names(roster_tam).select(F.col("analyst").alias("_name"), F.lit(True).alias("_known"))
     flagged = typed.join(names, typed["analyst"] == names["_name"], "left")
+    def reason(name, value):
+        return F.struct(F.lit(name).alias("reason"), value.cast("string").alias("raw_value"))
+
     reason_rows = F.array(
-        F.when(F.col("raw_date").isNull(), F.struct(F.lit("missing_date").alias("reason"), F.col("_raw_trim").alias("raw_value"))),
-        F.when(F.col("raw_date").isNotNull() & F.col("date").isNull(), F.struct(F.lit("bad_date"), F.col("_raw_trim"))),
-        F.when(F.col("analyst").isNull(), F.struct(F.lit("missing_analyst"), F.lit(None).cast("string"))),
-        F.when(F.col("analyst").isNotNull() & F.col("_known").isNull(), F.struct(F.lit("unknown_analyst"), F.col("analyst"))),
+        F.when(F.col("raw_date").isNull(), reason("missing_date", F.col("_raw_trim"))),
+        F.when(F.col("raw_date").isNotNull() & F.col("date").isNull(), reason("bad_date", F.col("_raw_trim"))),
+        F.when(F.col("analyst").isNull(), reason("missing_analyst", F.lit(None))),
+        F.when(F.col("analyst").isNotNull() & F.col("_known").isNull(), reason("unknown_analyst", F.col("analyst"))),
     )
     exploded = flagged.select(
         "export_file", "line_no", kind.key, F.explode(F.filter(reason_rows, lambda r: r.isNotNull())).alias("q")
@@ -217,11 +221,17 @@ def late_arrivals_by_month_from(timecard_records: DataFrame, late_days: int = 14
 
 
 def timecard_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    return timecard_quarantine_from(SupportData.from_dir(spark, data_dir))
+    """Write the timecard quarantine into a fresh folder and return it."""
+    out = f"{run_dir(spark, 'timecard_quarantine')}/timecard_quarantine"
+    write_table(timecard_quarantine_from(SupportData.from_dir(spark, data_dir)), out)
+    return spark.read.parquet(out)
 
 
 def case_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    return case_quarantine_from(SupportData.from_dir(spark, data_dir))
+    """Write the case quarantine into a fresh folder and return it."""
+    out = f"{run_dir(spark, 'case_quarantine')}/case_quarantine"
+    write_table(case_quarantine_from(SupportData.from_dir(spark, data_dir)), out)
+    return spark.read.parquet(out)
 
 
 def duplicate_timecards(spark: SparkSession, data_dir: str) -> DataFrame:

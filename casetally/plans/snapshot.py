@@ -15,6 +15,7 @@ from casetally.functions.numeric import percent
 from casetally.operators.aggregates import count_by, ordered, share_by, top_n_with_ties
 from casetally.plans.prepared import SupportData
 from casetally.plans.team_report import IMPLEMENTATION, PLATFORM_ADMIN, SETUP_FIX
+from casetally.sources.locations import run_dir
 from casetally.sources.sinks import write_csv, write_numbered_csv
 
 TOP_SHARE_CODES = 15
@@ -67,7 +68,9 @@ def run_snapshot_export(spark: SparkSession, data_dir: str, output_dir: str) ->
 
 
 def snapshot_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SupportData.from_dir(spark, data_dir).snapshot
+    """Write the snapshot and its share summaries into a fresh folder under the
+    work folder; return the snapshot."""
+    return run_snapshot_export(spark, data_dir, run_dir(spark, "snapshot_export"))
 
 
 def implementation_share_by_team(spark: SparkSession, data_dir: str) -> DataFrame:

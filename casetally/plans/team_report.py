@@ -17,6 +17,7 @@ from casetally.functions.numeric import rate_per_100
 from casetally.operators.aggregates import count_by, ordered, pivot_counts, row_total, share_by, top_n_with_ties
 from casetally.plans.dashboard import ALL, NOT_CODED, select_segment
 from casetally.plans.prepared import SupportData
+from casetally.sources.locations import run_dir
 from casetally.sources.sinks import write_table
 
 IMPLEMENTATION = "Implementation"
@@ -197,17 +198,19 @@ def run_team_report(spark: SparkSession, data_dir: str, output_dir: str) -> Data
     for name in ("svc_enriched", "svc_coded", "cases_daily"):
         getattr(d, name).persist()
     tables = team_report_tables(d)
+    out = output_dir.rstrip("/")
     for name, df in tables.items():
-        write_table(df.coalesce(1), f"{output_dir.rstrip('/')}/{name}")
-    return tables["team_scorecard"]
+        write_table(df.coalesce(1), f"{out}/{name}")
+    return spark.read.parquet(f"{out}/team_scorecard")
 
 
 # -- path-level entry points ------------------------------------------------------------------
 
 
 def team_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    d = SupportData.from_dir(spark, data_dir)
-    return team_scorecard_from(d.cases_daily, d.svc_enriched)
+    """Write every team report table into a fresh folder under the work folder;
+    return the scorecard."""
+    return run_team_report(spark, data_dir, run_dir(spark, "team_report"))
 
 
 def team_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

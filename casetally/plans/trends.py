@@ -97,16 +97,13 @@ def assignee_monthly_counts_from(svc_coded: DataFrame) -> DataFrame:
 def approx_distinct_owners_by_month_from(cases_monthly: DataFrame) -> DataFrame:
     """Distinct case owners per team and month.
 
-    Counted exactly in two aggregation steps: the (team, month, analyst) set is
-    bounded by the staff size, so it is as cheap as a HyperLogLog sketch at any
-    case volume and, unlike one, exact for small teams.
+    Counted exactly: Spark plans the distinct count as a partial aggregation
+    on (team, month, analyst) before the shuffle, so the exchanged set is
+    bounded by staff size times months whatever the case volume.  That is as
+    cheap as a HyperLogLog sketch here and, unlike one, exact for small teams.
     """
-    pairs = cases_monthly.where(F.col("analyst").isNotNull()).groupBy("team", "month", "analyst").agg()
-    present = cases_monthly.groupBy("team", "month").agg()
-    owners = pairs.groupBy("team", "month").agg(F.count(F.lit(1)).alias("owners"))
-    r = owners.withColumnRenamed("team", "_t").withColumnRenamed("month", "_m")
-    joined = present.join(r, present["team"].eqNullSafe(r["_t"]) & (present["month"] == r["_m"]), "left")
-    return joined.select("team", "month", F.coalesce(F.col("owners"), F.lit(0)).cast("bigint").alias("owners")).orderBy(
+    owners = cases_monthly.groupBy("team", "month").agg(F.count_distinct("analyst").alias("owners"))
+    return owners.select("team", "month", F.col("owners").cast("bigint").alias("owners")).orderBy(
         F.col("team").asc_nulls_last(), "month"
     )
 

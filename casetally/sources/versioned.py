@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 _VERSION = re.compile(r"^v(\d+)$")
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
@@ -24,7 +24,7 @@ def _fs(spark: SparkSession, path: str):
 
 def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
     """Numbers of the fully written versions, ascending."""
-    fs, root, jvm = _fs(spark, table_dir)
+    fs, root, jvm = file_system(spark, table_dir)
     if not fs.exists(root):
         return []
     found = []

@@ -21,35 +21,19 @@ so a restart resumes at the first unfinished batch.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetally.operators.joins import checked_broadcast
 from casetally.plans.ingest import merge_current
 from casetally.sources.exports import CASES, TIMECARDS, ExportKind, ingest, require_columns
-from casetally.sources.versioned import commit, read_current
-
-
-def state_root(spark: SparkSession) -> str:
-    """Folder for stream checkpoints and staged records: the session's
-    ``spark.checkpoint.dir``.  A local default is chosen only when the session
-    has none, as in single-machine use."""
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    import tempfile
-
-    local = tempfile.mkdtemp(prefix="casetally-state-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+from casetally.sources.locations import run_dir
+from casetally.sources.versioned import commit, file_system, read_current
 
 
-def complete_files(staged: DataFrame, touched: DataFrame) -> DataFrame:
-    """Touched export files whose staged line numbers are exactly 1..n."""
-    lines = staged.join(touched, "export_file", "left_semi").select("export_file", "line_no").distinct()
+def complete_files(staged: DataFrame) -> DataFrame:
+    """Export files whose staged line numbers are exactly 1..n."""
+    lines = staged.select("export_file", "line_no").distinct()
     stats = lines.groupBy("export_file").agg(
         F.count(F.lit(1)).alias("_n"), F.min("line_no").alias("_lo"), F.max("line_no").alias("_hi")
     )
@@ -57,13 +41,20 @@ def complete_files(staged: DataFrame, touched: DataFrame) -> DataFrame:
 
 
 def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, work_dir: str, kind: ExportKind) -> None:
-    """Stage one micro-batch and upsert the export files it completes."""
+    """Stage one micro-batch and upsert the export files it completes.
+
+    Staged records are partitioned by batch and export file, so the records
+    of the files a batch touches are read back by partition pruning alone,
+    however much has been staged before.
+    """
     staged_dir = f"{work_dir}/staged"
-    batch.write.mode("overwrite").parquet(f"{staged_dir}/batch={batch_id}")
-    staged = spark.read.parquet(staged_dir).drop("batch")
-    touched = checked_broadcast(batch.select("export_file").distinct())
-    done = checked_broadcast(complete_files(staged, touched))
-    records = staged.join(done, "export_file", "left_semi").dropDuplicates(["export_file", "line_no"])
+    batch.write.mode("overwrite").partitionBy("export_file").parquet(f"{staged_dir}/batch={batch_id}")
+    touched = [r.export_file for r in batch.select("export_file").distinct().collect()]
+    if not touched:
+        return
+    staged = spark.read.parquet(staged_dir).where(F.col("export_file").isin(touched)).drop("batch")
+    done = checked_broadcast(complete_files(staged))
+    records = staged.join(done, "export_file", "left_semi")
     if records.isEmpty():
         return
     table_dir = f"{work_dir}/current"
@@ -94,11 +85,18 @@ def start_merge(
 
 
 def stream_source(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw export records as a stream of Parquet files under `path`."""
+    """Raw export records as a stream of the Parquet files under `path`.
+
+    `path` is a landing folder, or one Parquet file, which is then watched
+    in its folder through a file-name filter."""
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    fs, p, _ = file_system(spark, path)
+    if fs.getFileStatus(p).isFile():
+        reader = reader.option("pathGlobFilter", p.getName())
+        path = p.getParent().toString()
     return reader.parquet(path)
 
 
@@ -119,10 +117,12 @@ def _typed_schema(kind: ExportKind):
 
 
 def timecard_stream_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    work = f"{state_root(spark)}/timecard_stream_merge-{uuid.uuid4().hex}"
+    """Stream the timecards table through the merge into a fresh folder."""
+    work = run_dir(spark, "timecard_stream_merge")
     return run_stream_merge(spark, f"{data_dir.rstrip('/')}/timecards.parquet", work, TIMECARDS)
 
 
 def case_stream_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    work = f"{state_root(spark)}/case_stream_merge-{uuid.uuid4().hex}"
+    """Stream the support_cases table through the merge into a fresh folder."""
+    work = run_dir(spark, "case_stream_merge")
     return run_stream_merge(spark, f"{data_dir.rstrip('/')}/support_cases.parquet", work, CASES)

@@ -13,7 +13,6 @@ recomputation over the (compact) current tables.
 from __future__ import annotations
 
 import threading
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,7 +20,8 @@ from casetally.plans.dashboard import monthly_ratio_series_from
 from casetally.plans.prepared import SupportData
 from casetally.sources.exports import CASES, TIMECARDS, read_table
 from casetally.sources.versioned import commit, read_current
-from casetally.streaming.merge import start_merge, state_root, stream_source
+from casetally.sources.locations import run_dir
+from casetally.streaming.merge import start_merge, stream_source
 
 
 def refresh_ratio(spark: SparkSession, work_dir: str, roster: DataFrame) -> None:
@@ -57,7 +57,8 @@ def run_monthly_ratio_stream(
 
 
 def monthly_ratio_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    work = f"{state_root(spark)}/monthly_ratio_stream-{uuid.uuid4().hex}"
+    """Stream both fact tables through their merges and keep the ratio table in a fresh folder."""
+    work = run_dir(spark, "monthly_ratio_stream")
     base = data_dir.rstrip("/")
     return run_monthly_ratio_stream(
         spark, f"{base}/support_cases.parquet", f"{base}/timecards.parquet", read_table(spark, data_dir, "roster"), work
