@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from casetally.functions.numeric import percent, rate_per_100
 from casetally.operators.aggregates import chart_positions, pivot_counts, row_total, strict_mean, top_n_with_ties
-from casetally.plans.prepared import SupportData
+from casetally.plans.prepared import SupportData, prepared_sql
 from casetally.sources.locations import run_dir
 from casetally.sources.sinks import write_table
 
@@ -321,3 +321,82 @@ def top_subresolutions_by_team(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolution_breakdown(spark: SparkSession, data_dir: str, segment: str = ALL) -> DataFrame:
     return resolution_breakdown_from(SupportData.from_dir(spark, data_dir).svc_monthly, segment)
+
+
+# -- reference SQL (DuckDB) for the tests ----------------------------------------------------
+
+_RATIO_SERIES_CTES = """
+c AS (SELECT month, count(*) AS total_cases FROM cases_monthly GROUP BY month),
+s AS (SELECT month, count(*) AS total_svcs FROM svc_monthly GROUP BY month),
+series AS (
+  SELECT c.month, c.total_cases, s.total_svcs,
+         round_even(CAST(s.total_svcs AS DOUBLE) / c.total_cases * 100, 3) AS ratio
+  FROM c LEFT JOIN s ON c.month = s.month)"""
+
+MONTHLY_RATIO_SERIES_SQL = prepared_sql("SELECT * FROM series", _RATIO_SERIES_CTES)
+MONTHLY_RATIO_SQL = prepared_sql(
+    "SELECT strftime(month, '%m/%Y') AS date, total_cases, total_svcs, ratio FROM series", _RATIO_SERIES_CTES
+)
+MONTHLY_VOLUME_SERIES_SQL = prepared_sql(
+    "SELECT month, total_cases AS case_total, total_svcs * 10 AS svc_total FROM series", _RATIO_SERIES_CTES
+)
+MONTHLY_AVERAGES_SQL = prepared_sql(
+    "SELECT CAST(avg(total_cases) AS DOUBLE) AS cases, "
+    "CASE WHEN count(total_svcs) = count(*) THEN CAST(avg(total_svcs) AS DOUBLE) END AS svcs FROM series",
+    _RATIO_SERIES_CTES,
+)
+
+_TOP_LAST_MONTH_CTES = """
+base AS (SELECT subresolution FROM svc_monthly
+         WHERE month = (SELECT max(month) FROM svc_monthly) AND subresolution IS NOT NULL),
+shares AS (SELECT subresolution, CAST(count(*) AS DOUBLE) / (SELECT count(*) FROM base) * 100 AS percent
+           FROM base GROUP BY subresolution),
+top AS (SELECT subresolution, percent FROM (SELECT *, rank() OVER (ORDER BY percent DESC) AS rk FROM shares)
+        WHERE rk <= 10)"""
+
+TOP_SUBRESOLUTIONS_LAST_MONTH_SQL = prepared_sql("SELECT * FROM top", _TOP_LAST_MONTH_CTES)
+SUBRESOLUTION_CHART_ORDER_SQL = prepared_sql(
+    "SELECT subresolution, percent, "
+    "CAST(row_number() OVER (ORDER BY percent DESC, subresolution ASC) AS INT) AS position FROM top",
+    _TOP_LAST_MONTH_CTES,
+)
+
+TEAM_MONTHLY_RATIO_SQL = prepared_sql(
+    """
+SELECT c.segment, c.is_all, c.month, c.total_cases, s.total_svcs,
+       round_even(CAST(s.total_svcs AS DOUBLE) / c.total_cases * 100, 3) AS ratio
+FROM c LEFT JOIN s ON c.segment IS NOT DISTINCT FROM s.segment AND c.is_all = s.is_all AND c.month = s.month""",
+    """
+c AS (SELECT team AS segment, FALSE AS is_all, month, count(*) AS total_cases FROM cases_monthly GROUP BY team, month
+      UNION ALL SELECT 'All', TRUE, month, count(*) FROM cases_monthly GROUP BY month),
+s AS (SELECT team AS segment, FALSE AS is_all, month, count(*) AS total_svcs FROM svc_monthly GROUP BY team, month
+      UNION ALL SELECT 'All', TRUE, month, count(*) FROM svc_monthly GROUP BY month)""",
+)
+
+TOP_SUBRESOLUTIONS_BY_TEAM_SQL = prepared_sql(
+    """
+SELECT team, subresolution, percent
+FROM (SELECT *, rank() OVER (PARTITION BY team ORDER BY percent DESC) AS rk FROM shares) WHERE rk <= 10""",
+    """
+base AS (SELECT team, subresolution FROM svc_monthly
+         WHERE month = (SELECT max(month) FROM svc_monthly) AND subresolution IS NOT NULL
+         UNION ALL
+         SELECT 'All', subresolution FROM svc_monthly
+         WHERE month = (SELECT max(month) FROM svc_monthly) AND subresolution IS NOT NULL),
+counts AS (SELECT team, subresolution, count(*) AS n FROM base GROUP BY team, subresolution),
+shares AS (SELECT team, subresolution, CAST(n AS DOUBLE) / sum(n) OVER (PARTITION BY team) * 100 AS percent
+           FROM counts)""",
+)
+
+SEGMENT_DASHBOARD_SQL = prepared_sql(
+    """
+SELECT c.segment, c.month, c.total_cases, s.total_svcs,
+       round_even(CAST(s.total_svcs AS DOUBLE) / c.total_cases * 100, 3) AS ratio
+FROM c LEFT JOIN s ON c.segment = s.segment AND c.month = s.month""",
+    """
+seg AS (SELECT * FROM (VALUES ('All'), ('Enterprise'), ('Mid Market'), ('Small'), ('NetX'), ('Five Star')) v(segment)),
+c AS (SELECT seg.segment, m.month, count(*) AS total_cases FROM cases_monthly m
+      JOIN seg ON seg.segment = 'All' OR m.team = seg.segment GROUP BY seg.segment, m.month),
+s AS (SELECT seg.segment, m.month, count(*) AS total_svcs FROM svc_monthly m
+      JOIN seg ON seg.segment = 'All' OR m.team = seg.segment GROUP BY seg.segment, m.month)""",
+)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from casetally.functions.dates import week_block
 from casetally.operators.aggregates import count_by, ordered, share_by, top_n_with_ties
 from casetally.plans import team_report as tr
-from casetally.plans.prepared import SupportData
+from casetally.plans.prepared import SupportData, prepared_sql, share_sql
 from casetally.sources.locations import run_dir
 from casetally.sources.sinks import write_csv, write_table
 
@@ -127,3 +127,31 @@ def platform_admin_count_by_team(spark: SparkSession, data_dir: str) -> DataFram
 
 def share_by_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     return share_by_resolution_from(SupportData.from_dir(spark, data_dir).svc_enriched)
+
+
+# -- reference SQL (DuckDB) for the tests ----------------------------------------------------
+
+EXPLORATORY_REPORT_SQL = prepared_sql(share_sql("svc_enriched", "team", "svc_per"))
+SVC_DAILY_COUNTS_SQL = prepared_sql("SELECT date, count(*) AS count FROM svc_enriched GROUP BY date")
+SETUP_FIX_SHARE_EXCLUDING_SQL = prepared_sql(
+    "SELECT team, per FROM shares WHERE team IS NULL OR team NOT IN ('Five Star', 'Pune')",
+    f"shares AS ({share_sql('svc_enriched', 'team', 'per', "subresolution = 'Setup Fix'")})",
+)
+TOP_SUBRESOLUTION_COUNTS_SQL = prepared_sql(
+    "SELECT subresolution, total FROM (SELECT *, rank() OVER (ORDER BY total DESC) AS rk FROM counts) WHERE rk <= 10",
+    "counts AS (SELECT subresolution, count(*) AS total FROM svc_enriched WHERE subresolution IS NOT NULL "
+    "GROUP BY subresolution)",
+)
+SUBRESOLUTION_COUNTS_WITH_OWNER_SQL = prepared_sql(
+    "SELECT DISTINCT e.subresolution, t.total, e.owner "
+    "FROM svc_enriched e JOIN totals t ON e.subresolution IS NOT DISTINCT FROM t.subresolution",
+    "totals AS (SELECT subresolution, count(*) AS total FROM svc_enriched GROUP BY subresolution)",
+)
+PLATFORM_ADMIN_COUNT_BY_TEAM_SQL = prepared_sql(
+    "SELECT team, count(*) AS total FROM svc_enriched WHERE subresolution = 'Platform Admin' GROUP BY team"
+)
+SHARE_BY_RESOLUTION_SQL = prepared_sql(share_sql("svc_enriched", "resolution", "per"))
+SVC_WEEKLY_COUNTS_SQL = prepared_sql(
+    "SELECT CAST(year(date) AS INT) AS year, CAST(floor((dayofyear(date) - 1) / 7) + 1 AS INT) AS week, "
+    "count(*) AS count FROM svc_enriched GROUP BY 1, 2"
+)

@@ -182,3 +182,155 @@ class SupportData:
             "svc", "analyst", "cs_segment", "fi_segment", "resolution", "subresolution",
             "date", "l2", "team", "owner",
         ).distinct()
+
+
+# -- reference SQL --------------------------------------------------------------------
+#
+# The same tables written as plain SQL (DuckDB dialect) over the five source
+# tables, used by the tests to check the DataFrame plans.  `prepared_sql`
+# prefixes a query with these common table expressions.
+
+# Groups on the roster and staff list that do not report as support teams, as an SQL list.
+_NON_REPORTING_SQL = "('WFA', 'L2', 'Manager', 'Robert Half', 'TAM')"
+_NON_REPORTING_NO_TAM_SQL = "('WFA', 'L2', 'Manager', 'Robert Half')"
+
+
+def _trim_sql(c: str) -> str:
+    return rf"regexp_replace({c}, '^\s+|\s+$', '', 'g')"
+
+
+def _clean_sql(c: str) -> str:
+    return f"nullif(nullif({_trim_sql(c)}, ''), 'NA')"
+
+
+def _name_sql(first: str, last: str) -> str:
+    return f"concat_ws(' ', coalesce({_clean_sql(first)}, 'NA'), coalesce({_clean_sql(last)}, 'NA'))"
+
+
+_NUMERIC_DATE_RE = r"^(\d{1,2})/(\d{1,2})/(\d{2}|\d{4})$"
+_WORDED_DATE_RE = r"^([A-Za-z]+)\s+(\d{1,2}),\s*(\d{4})$"
+
+
+def _mdy_sql(c: str) -> str:
+    """Month-day-year text (already cleaned) to a date, null when not a date."""
+    num = lambda g: f"regexp_extract({c}, '{_NUMERIC_DATE_RE}', {g})"
+    word = lambda g: f"regexp_extract({c}, '{_WORDED_DATE_RE}', {g})"
+    two_digit = f"CASE WHEN CAST({num(3)} AS INT) >= 69 THEN 1900 ELSE 2000 END + CAST({num(3)} AS INT)"
+    num_year = f"CASE WHEN length({num(3)}) = 2 THEN {two_digit} ELSE CAST({num(3)} AS INT) END"
+    names = "['january', 'february', 'march', 'april', 'may', 'june', 'july', 'august', 'september', 'october', 'november', 'december']"
+    abbrevs = "['jan', 'feb', 'mar', 'apr', 'may', 'jun', 'jul', 'aug', 'sep', 'oct', 'nov', 'dec']"
+    word_month = f"coalesce(list_position({names}, lower({word(1)})), list_position({abbrevs}, lower({word(1)})))"
+    iso = "printf('%04d-%02d-%02d', {}, {}, {})"
+    return (
+        f"CASE WHEN regexp_full_match({c}, '{_NUMERIC_DATE_RE[1:-1]}') "
+        f"THEN TRY_CAST({iso.format(num_year, f'CAST({num(1)} AS INT)', f'CAST({num(2)} AS INT)')} AS DATE) "
+        f"WHEN regexp_full_match({c}, '{_WORDED_DATE_RE[1:-1]}') "
+        f"THEN TRY_CAST({iso.format(f'CAST({word(3)} AS INT)', word_month, f'CAST({word(2)} AS INT)')} AS DATE) END"
+    )
+
+
+def _records_sql(prefix: str, table: str, columns: tuple[tuple[str, str], ...], raw_date: str) -> str:
+    cleaned = ", ".join(f"{_clean_sql(raw)} AS {typed}" for raw, typed in columns)
+    return f"""
+{prefix}_cut AS (
+  SELECT export_file, min(line_no) AS footer_from FROM (
+    SELECT export_file, line_no, dense_rank() OVER (PARTITION BY export_file ORDER BY line_no DESC) AS rk FROM {table}
+  ) WHERE rk <= 5 GROUP BY export_file),
+{prefix}_clean AS (
+  SELECT {cleaned}, {_clean_sql(raw_date)} AS raw_date, {_trim_sql(raw_date)} AS raw_trim,
+         t.export_file, t.line_no, t.pulled_at
+  FROM {table} t JOIN {prefix}_cut c ON t.export_file = c.export_file WHERE t.line_no < c.footer_from),
+{prefix}_parsed AS (SELECT *, {_mdy_sql('raw_date')} AS date FROM {prefix}_clean)"""
+
+
+PREPARED_TABLES_SQL = (
+    _records_sql(
+        "tc", "timecards",
+        (("timecard_id", "svc"), ("owner_name", "analyst"), ("cs_segment", "cs_segment"), ("fi_team", "fi_segment"),
+         ("resolution", "resolution"), ("subresolution", "subresolution"), ("assigned_to", "l2")),
+        "created_date",
+    )
+    + ","
+    + _records_sql("cs", "support_cases", (("case_number", "case_number"), ("case_owner", "analyst")), "opened_date")
+    + f""",
+timecard_records AS (
+  SELECT svc, analyst, cs_segment, fi_segment, resolution, subresolution, date, l2, export_file, line_no, pulled_at
+  FROM tc_parsed),
+case_records AS (SELECT case_number, analyst, date, export_file, line_no, pulled_at FROM cs_parsed),
+timecard_current AS (
+  SELECT svc, analyst, cs_segment, fi_segment, resolution, subresolution, date, l2, export_file, line_no, pulled_at
+  FROM (SELECT *, rank() OVER (PARTITION BY svc ORDER BY pulled_at DESC, export_file DESC) AS rk FROM timecard_records)
+  WHERE rk = 1),
+case_current AS (
+  SELECT case_number, analyst, date, export_file, line_no, pulled_at
+  FROM (SELECT *, rank() OVER (PARTITION BY case_number ORDER BY pulled_at DESC, export_file DESC) AS rk
+        FROM case_records)
+  WHERE rk = 1),
+roster_all AS (SELECT {_name_sql('first', 'last')} AS analyst, {_clean_sql('team')} AS team FROM roster),
+roster_teams AS (SELECT analyst, team FROM roster_all WHERE team IS NULL OR team NOT IN {_NON_REPORTING_SQL}),
+roster_teams_tam AS (SELECT analyst, team FROM roster_all WHERE team IS NULL OR team NOT IN {_NON_REPORTING_NO_TAM_SQL}),
+staff_clean AS (
+  SELECT {_name_sql('first', 'last')} AS analyst, {_clean_sql('role')} AS role, {_clean_sql('hire_date')} AS hire_raw
+  FROM staff_dates),
+staff_start_dates AS (
+  SELECT analyst, {_mdy_sql('hire_raw')} AS startdate FROM staff_clean
+  WHERE (role IS NULL OR role NOT IN {_NON_REPORTING_SQL}) AND hire_raw IS NOT NULL),
+owners AS (SELECT {_clean_sql('subresolution')} AS subresolution, {_clean_sql('owner')} AS owner FROM resolution_owners),
+svc_monthly AS (
+  SELECT t.svc, t.analyst, t.resolution, t.subresolution, t.l2, r.team, CAST(date_trunc('month', t.date) AS DATE) AS month
+  FROM timecard_current t JOIN roster_teams r ON t.analyst = r.analyst
+  WHERE r.team IS NOT NULL AND date_trunc('month', t.date) > DATE '2020-07-31'
+    AND date_trunc('month', t.date) < DATE '2021-07-01'),
+cases_monthly AS (
+  SELECT c.case_number, c.analyst, r.team, CAST(date_trunc('month', c.date) AS DATE) AS month
+  FROM case_current c JOIN roster_teams r ON c.analyst = r.analyst
+  WHERE date_trunc('month', c.date) > DATE '2020-07-31' AND date_trunc('month', c.date) < DATE '2021-07-01'),
+svc_enriched AS (
+  SELECT t.svc, t.analyst, t.cs_segment, t.fi_segment, t.resolution, t.subresolution, t.l2, r.team, o.owner,
+         s.startdate, t.date
+  FROM timecard_current t JOIN roster_teams r ON t.analyst = r.analyst
+  LEFT JOIN owners o ON t.subresolution IS NOT DISTINCT FROM o.subresolution
+  LEFT JOIN staff_start_dates s ON t.analyst = s.analyst
+  WHERE r.team IS NOT NULL AND t.date > DATE '2020-07-31'),
+svc_coded AS (
+  SELECT t.svc, t.analyst, t.resolution, t.subresolution, t.l2, r.team, t.date
+  FROM timecard_current t JOIN roster_teams r ON t.analyst = r.analyst
+  WHERE t.resolution IS NOT NULL AND t.subresolution IS NOT NULL AND r.team IS NOT NULL
+    AND t.date > DATE '2020-07-27'),
+cases_daily AS (
+  SELECT c.case_number, c.analyst, r.team, c.date
+  FROM case_current c JOIN roster_teams r ON c.analyst = r.analyst WHERE c.date > DATE '2020-07-27'),
+snapshot AS (
+  SELECT DISTINCT t.svc, t.analyst, t.cs_segment, t.fi_segment, t.resolution, t.subresolution, t.date, t.l2,
+         r.team, o.owner
+  FROM timecard_current t LEFT JOIN roster_teams_tam r ON t.analyst = r.analyst
+  LEFT JOIN owners o ON t.subresolution IS NOT DISTINCT FROM o.subresolution)"""
+)
+
+
+def prepared_sql(select: str, ctes: str = "") -> str:
+    """`select` (with optional extra common table expressions) over the prepared tables."""
+    extra = f",\n{ctes}" if ctes else ""
+    return f"WITH {PREPARED_TABLES_SQL}{extra}\n{select}"
+
+
+def share_sql(source: str, key: str, name: str, where: str = "TRUE") -> str:
+    """Each `key` value's percentage of the rows of `source` that satisfy `where`."""
+    return (
+        f"SELECT {key}, CAST(count(*) AS DOUBLE) / (SELECT count(*) FROM {source} WHERE {where}) * 100 AS {name} "
+        f"FROM {source} WHERE {where} GROUP BY {key}"
+    )
+
+
+TIMECARD_RECORDS_SQL = prepared_sql("SELECT * FROM timecard_records")
+CASE_RECORDS_SQL = prepared_sql("SELECT * FROM case_records")
+TIMECARD_CURRENT_SQL = prepared_sql("SELECT * FROM timecard_current")
+CASE_CURRENT_SQL = prepared_sql("SELECT * FROM case_current")
+ROSTER_TEAMS_SQL = prepared_sql("SELECT * FROM roster_teams")
+STAFF_START_DATES_SQL = prepared_sql("SELECT * FROM staff_start_dates")
+SVC_MONTHLY_SQL = prepared_sql("SELECT * FROM svc_monthly")
+CASES_MONTHLY_SQL = prepared_sql("SELECT * FROM cases_monthly")
+SVC_ENRICHED_SQL = prepared_sql("SELECT * FROM svc_enriched")
+SVC_CODED_SQL = prepared_sql("SELECT * FROM svc_coded")
+CASES_DAILY_SQL = prepared_sql("SELECT * FROM cases_daily")
+SNAPSHOT_SQL = prepared_sql("SELECT * FROM snapshot")

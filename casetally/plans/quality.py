@@ -10,7 +10,7 @@ from casetally.functions.dates import floor_month, parse_mdy
 from casetally.functions.text import clean_text
 from casetally.operators.aggregates import ordered
 from casetally.operators.joins import checked_broadcast
-from casetally.plans.prepared import SupportData
+from casetally.plans.prepared import SupportData, prepared_sql
 from casetally.sources.exports import CASES, FOOTER_RECORDS, TIMECARDS, ExportKind, export_records, footer_cutoffs
 from casetally.sources.locations import run_dir
 from casetally.sources.sinks import write_table
@@ -157,8 +157,8 @@ def roster_conflicts_from(roster_tam: DataFrame) -> DataFrame:
 def export_file_audit_from(raw: DataFrame, kind: ExportKind, source: str) -> DataFrame:
     """Per export file: record counts, line-number gaps, footer shape and date range.
 
-    A file is gapless when its line numbers are exactly 1..records (a line
-    number identifies a record within a file).  The footer is well-formed when
+    A file is gapless when its line numbers are exactly 1..records: lowest 1,
+    highest and distinct count equal to the record count.  The footer is well-formed when
     its five records carry text only in the first column.
     """
     cols = [raw_c for raw_c, _ in kind.text_columns] + [kind.raw_date]
@@ -174,6 +174,7 @@ def export_file_audit_from(raw: DataFrame, kind: ExportKind, source: str) -> Dat
         F.count(F.lit(1)).alias("records"),
         F.max("line_no").alias("max_line_no"),
         F.min("line_no").alias("_min_line"),
+        F.count_distinct("line_no").alias("_distinct_lines"),
         F.count(F.when(in_footer, 1)).alias("_footer_n"),
         F.coalesce(F.min(F.when(in_footer, blank)), F.lit(False)).alias("_footer_blank"),
         F.max("pulled_at").alias("pulled_at"),
@@ -186,7 +187,10 @@ def export_file_audit_from(raw: DataFrame, kind: ExportKind, source: str) -> Dat
         "records",
         F.greatest(F.col("records") - FOOTER_RECORDS, F.lit(0)).cast("bigint").alias("data_records"),
         "max_line_no",
-        ((F.col("_min_line") == 1) & (F.col("max_line_no") == F.col("records"))).alias("gapless"),
+        (
+            (F.col("_min_line") == 1) & (F.col("max_line_no") == F.col("records"))
+            & (F.col("_distinct_lines") == F.col("records"))
+        ).alias("gapless"),
         ((F.col("_footer_n") == FOOTER_RECORDS) & F.col("_footer_blank")).alias("footer_ok"),
         "pulled_at",
         "min_date",
@@ -258,3 +262,98 @@ def export_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_arrivals_by_month(spark: SparkSession, data_dir: str, late_days: int = 14) -> DataFrame:
     return late_arrivals_by_month_from(SupportData.from_dir(spark, data_dir).timecard_records, late_days)
+
+
+# -- reference SQL (DuckDB) for the tests ----------------------------------------------------
+
+
+def _quarantine_sql(prefix: str, key: str) -> str:
+    rows = f"{prefix}_parsed"
+    roster = "NOT EXISTS (SELECT 1 FROM roster_teams_tam r WHERE r.analyst = q.analyst)"
+    return prepared_sql(
+        f"""
+SELECT export_file, line_no, {key}, 'missing_date' AS reason, raw_trim AS raw_value FROM {rows} q WHERE raw_date IS NULL
+UNION ALL
+SELECT export_file, line_no, {key}, 'bad_date', raw_trim FROM {rows} q WHERE raw_date IS NOT NULL AND date IS NULL
+UNION ALL
+SELECT export_file, line_no, {key}, 'missing_analyst', NULL FROM {rows} q WHERE analyst IS NULL
+UNION ALL
+SELECT export_file, line_no, {key}, 'unknown_analyst', analyst FROM {rows} q WHERE analyst IS NOT NULL AND {roster}"""
+    )
+
+
+TIMECARD_QUARANTINE_SQL = _quarantine_sql("tc", "svc")
+CASE_QUARANTINE_SQL = _quarantine_sql("cs", "case_number")
+
+DUPLICATE_TIMECARDS_SQL = prepared_sql(
+    """
+SELECT svc, count(*) AS records, count(DISTINCT export_file) AS exports,
+       count(DISTINCT {'a': analyst, 'r': resolution, 's': subresolution, 'l': l2, 'd': date}) > 1 AS changed,
+       min(pulled_at) AS first_pulled, max(pulled_at) AS last_pulled
+FROM timecard_records GROUP BY svc HAVING count(*) >= 2"""
+)
+
+UNROSTERED_ACTIVITY_SQL = prepared_sql(
+    """
+SELECT n.analyst, coalesce(c.cases, 0) AS cases, coalesce(s.svcs, 0) AS svcs
+FROM names n
+LEFT JOIN (SELECT analyst, count(*) AS cases FROM case_current GROUP BY analyst) c
+  ON n.analyst IS NOT DISTINCT FROM c.analyst
+LEFT JOIN (SELECT analyst, count(*) AS svcs FROM timecard_current GROUP BY analyst) s
+  ON n.analyst IS NOT DISTINCT FROM s.analyst""",
+    """
+names AS (SELECT DISTINCT analyst FROM (SELECT analyst FROM case_current UNION ALL SELECT analyst FROM timecard_current) a
+          WHERE analyst IS NULL OR NOT EXISTS (SELECT 1 FROM roster_teams_tam r WHERE r.analyst = a.analyst))""",
+)
+
+UNOWNED_SUBRESOLUTIONS_SQL = prepared_sql(
+    """
+SELECT subresolution, count(*) AS total FROM timecard_current t
+WHERE NOT EXISTS (SELECT 1 FROM owners o
+                  WHERE o.subresolution IS NOT DISTINCT FROM t.subresolution AND o.owner IS NOT NULL)
+GROUP BY subresolution"""
+)
+
+ROSTER_CONFLICTS_SQL = prepared_sql(
+    """
+SELECT analyst, count(*) AS entries, count(DISTINCT team) AS teams, bool_or(team IS NULL) AS has_null_team
+FROM roster_teams_tam GROUP BY analyst HAVING count(*) >= 2"""
+)
+
+
+def _audit_sql(table: str, source: str, columns: tuple[str, ...], raw_date: str) -> str:
+    blank = " AND ".join(f"{c} IS NULL" for c in columns[1:] + (raw_date,))
+    return f"""
+SELECT '{source}' AS source, a.export_file, a.records, greatest(a.records - 5, 0) AS data_records, a.max_line_no,
+       (a.min_line = 1 AND a.max_line_no = a.records AND a.distinct_lines = a.records) AS gapless,
+       coalesce(f.footer_ok, FALSE) AS footer_ok, a.pulled_at, d.min_date, d.max_date
+FROM (SELECT export_file, count(*) AS records, max(line_no) AS max_line_no, min(line_no) AS min_line,
+             count(DISTINCT line_no) AS distinct_lines, max(pulled_at) AS pulled_at
+      FROM {table} GROUP BY export_file) a
+LEFT JOIN (SELECT t.export_file, count(*) = 5 AND bool_and({blank}) AS footer_ok
+           FROM {table} t JOIN {'tc' if table == 'timecards' else 'cs'}_cut c ON t.export_file = c.export_file
+           WHERE t.line_no >= c.footer_from GROUP BY t.export_file) f ON a.export_file = f.export_file
+LEFT JOIN (SELECT export_file, min(date) AS min_date, max(date) AS max_date
+           FROM {'tc' if table == 'timecards' else 'cs'}_parsed GROUP BY export_file) d ON a.export_file = d.export_file"""
+
+
+EXPORT_FILE_AUDIT_SQL = prepared_sql(
+    _audit_sql(
+        "timecards", "timecards",
+        ("timecard_id", "owner_name", "cs_segment", "fi_team", "resolution", "subresolution", "assigned_to"),
+        "created_date",
+    )
+    + "\nUNION ALL\n"
+    + _audit_sql("support_cases", "support_cases", ("case_number", "case_owner"), "opened_date")
+)
+
+LATE_ARRIVALS_BY_MONTH_SQL = prepared_sql(
+    """
+SELECT month, count(*) AS svcs, count(*) FILTER (WHERE lag_days > 14) AS late_svcs,
+       CAST(max(lag_days) AS INT) AS max_lag_days
+FROM (SELECT CAST(date_trunc('month', created) AS DATE) AS month,
+             date_diff('day', created, CAST(timezone('UTC', first_pull) AS DATE)) AS lag_days
+      FROM (SELECT svc, min(pulled_at) AS first_pull, min(date) AS created
+            FROM timecard_records WHERE date IS NOT NULL GROUP BY svc))
+GROUP BY month"""
+)

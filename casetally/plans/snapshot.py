@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from casetally.functions.numeric import percent
 from casetally.operators.aggregates import count_by, ordered, share_by, top_n_with_ties
-from casetally.plans.prepared import SupportData
+from casetally.plans.prepared import SupportData, prepared_sql, share_sql
 from casetally.plans.team_report import IMPLEMENTATION, PLATFORM_ADMIN, SETUP_FIX
 from casetally.sources.locations import run_dir
 from casetally.sources.sinks import write_csv, write_numbered_csv
@@ -87,3 +87,18 @@ def setup_fix_share_by_team(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_subresolution_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_subresolution_share_from(SupportData.from_dir(spark, data_dir).snapshot)
+
+
+# -- reference SQL (DuckDB) for the tests ----------------------------------------------------
+
+SNAPSHOT_EXPORT_SQL = prepared_sql("SELECT * FROM snapshot")
+IMPLEMENTATION_SHARE_BY_TEAM_SQL = prepared_sql(share_sql("snapshot", "team", "per", "subresolution = 'Implementation'"))
+PLATFORM_ADMIN_SHARE_BY_TEAM_SQL = prepared_sql(share_sql("snapshot", "team", "per", "subresolution = 'Platform Admin'"))
+SETUP_FIX_SHARE_BY_TEAM_SQL = prepared_sql(share_sql("snapshot", "team", "per", "subresolution = 'Setup Fix'"))
+TOP_SUBRESOLUTION_SHARE_SQL = prepared_sql(
+    "SELECT subresolution, per, owner FROM (SELECT *, rank() OVER (ORDER BY per DESC) AS rk FROM candidates) WHERE rk <= 15",
+    f"""
+shares AS ({share_sql("snapshot", "subresolution", "per")}),
+candidates AS (SELECT DISTINCT s.subresolution, sh.per, s.owner
+               FROM snapshot s JOIN shares sh ON s.subresolution IS NOT DISTINCT FROM sh.subresolution)""",
+)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from casetally.functions.numeric import rate_per_100
 from casetally.operators.aggregates import count_by, ordered, pivot_counts, row_total, share_by, top_n_with_ties
 from casetally.plans.dashboard import ALL, NOT_CODED, select_segment
-from casetally.plans.prepared import SupportData
+from casetally.plans.prepared import SupportData, prepared_sql, share_sql
 from casetally.sources.locations import run_dir
 from casetally.sources.sinks import write_table
 
@@ -277,3 +277,78 @@ def share_by_owner(spark: SparkSession, data_dir: str, source: str = "svc_enrich
 
 def top_subresolutions_max_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_subresolutions_max_month_from(SupportData.from_dir(spark, data_dir).svc_enriched)
+
+
+# -- reference SQL (DuckDB) for the tests ----------------------------------------------------
+
+CASE_SHARE_BY_TEAM_SQL = prepared_sql(share_sql("cases_daily", "team", "case_per"))
+CASE_COUNT_BY_TEAM_SQL = prepared_sql("SELECT team, count(*) AS case_total FROM cases_daily GROUP BY team")
+SVC_COUNT_BY_TEAM_SQL = prepared_sql("SELECT team, count(*) AS svc_total FROM svc_enriched GROUP BY team")
+SVC_SHARE_BY_TEAM_SQL = prepared_sql(share_sql("svc_enriched", "team", "svc_per"))
+
+TEAM_SCORECARD_SQL = prepared_sql(
+    """
+SELECT cc.team, cc.total_cases, sc.total_svcs, cs.case_per AS case_percentage, ss.svc_per AS svc_percentage,
+       round_even(CAST(sc.total_svcs AS DOUBLE) / cc.total_cases * 100, 3) AS svcs_per_100_cases
+FROM cc JOIN cs ON cc.team IS NOT DISTINCT FROM cs.team
+LEFT JOIN sc ON cc.team IS NOT DISTINCT FROM sc.team
+LEFT JOIN ss ON cc.team IS NOT DISTINCT FROM ss.team""",
+    f"""
+cc AS (SELECT team, count(*) AS total_cases FROM cases_daily GROUP BY team),
+cs AS ({share_sql("cases_daily", "team", "case_per")}),
+sc AS (SELECT team, count(*) AS total_svcs FROM svc_enriched GROUP BY team),
+ss AS ({share_sql("svc_enriched", "team", "svc_per")})""",
+)
+TEAM_REPORT_SQL = TEAM_SCORECARD_SQL
+
+SVC_BY_MONTH_NUMBER_SQL = prepared_sql(
+    "SELECT CAST(month(date) AS INT) AS month, count(*) AS svc_total FROM svc_enriched GROUP BY 1"
+)
+CASES_BY_MONTH_NUMBER_SQL = prepared_sql(
+    "SELECT CAST(month(date) AS INT) AS month, count(*) AS case_total FROM cases_daily GROUP BY 1"
+)
+RATIO_BY_MONTH_NUMBER_SQL = prepared_sql(
+    """
+SELECT c.month, c.case_total AS total_cases, s.svc_total AS total_svcs,
+       round_even(CAST(s.svc_total AS DOUBLE) / c.case_total * 100, 3) AS ratio
+FROM c LEFT JOIN s ON c.month = s.month""",
+    """
+c AS (SELECT CAST(month(date) AS INT) AS month, count(*) AS case_total FROM cases_daily GROUP BY 1),
+s AS (SELECT CAST(month(date) AS INT) AS month, count(*) AS svc_total FROM svc_enriched GROUP BY 1)""",
+)
+
+SUBRESOLUTION_BY_MONTH_NAME_SQL = prepared_sql(
+    """
+SELECT subresolution, august, september, october, november, december,
+       august + september + october + november + december AS total
+FROM (SELECT coalesce(subresolution, 'Not Coded') AS subresolution,
+             count(*) FILTER (WHERE month(date) = 8) AS august,
+             count(*) FILTER (WHERE month(date) = 9) AS september,
+             count(*) FILTER (WHERE month(date) = 10) AS october,
+             count(*) FILTER (WHERE month(date) = 11) AS november,
+             count(*) FILTER (WHERE month(date) = 12) AS december
+      FROM svc_enriched GROUP BY 1)"""
+)
+
+TEAM_SUBRESOLUTION_BY_MONTH_SQL = prepared_sql(
+    "SELECT coalesce(subresolution, 'Not Coded') AS subresolution, "
+    + ", ".join(f"count(*) FILTER (WHERE month(date) = {m}) AS month_{m}" for m in range(1, 13))
+    + " FROM svc_enriched WHERE team = 'Enterprise' GROUP BY 1"
+)
+
+IMPLEMENTATION_COUNT_BY_TEAM_SQL = prepared_sql(
+    "SELECT team, count(*) AS total FROM svc_enriched WHERE subresolution = 'Implementation' GROUP BY team"
+)
+ASSIGNEE_SHARE_SQL = prepared_sql(share_sql("svc_coded", "l2", "svc_per"))
+ASSIGNEE_COUNT_SQL = prepared_sql("SELECT l2, count(*) AS total FROM svc_coded GROUP BY l2")
+SHARE_BY_OWNER_SQL = prepared_sql(share_sql("svc_enriched", "owner", "per"))
+
+TOP_SUBRESOLUTIONS_MAX_MONTH_SQL = prepared_sql(
+    "SELECT subresolution, total FROM (SELECT *, rank() OVER (ORDER BY total DESC) AS rk FROM counts) WHERE rk <= 10",
+    """
+counts AS (SELECT subresolution, count(*) AS total FROM svc_enriched
+           WHERE subresolution IS NOT NULL
+             AND year(date) = (SELECT max(year(date)) FROM svc_enriched)
+             AND month(date) = (SELECT max(month(date)) FROM svc_enriched)
+           GROUP BY subresolution)""",
+)

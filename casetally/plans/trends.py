@@ -15,7 +15,7 @@ from casetally.functions.numeric import percent, rate_per_100
 from casetally.operators.aggregates import ordered
 from casetally.operators.joins import checked_broadcast
 from casetally.plans.dashboard import ALL, NOT_CODED, latest_month, select_segment
-from casetally.plans.prepared import SupportData
+from casetally.plans.prepared import SupportData, prepared_sql
 from casetally.plans.team_report import IMPLEMENTATION, team_scorecard_from
 
 
@@ -238,3 +238,55 @@ def handoff_adjusted_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def svc_volume_regression(spark: SparkSession, data_dir: str, level: str = "analyst") -> DataFrame:
     return svc_volume_regression_from(SupportData.from_dir(spark, data_dir), level)
+
+
+# -- reference SQL (DuckDB) for the tests ----------------------------------------------------
+
+APPROX_DISTINCT_OWNERS_BY_MONTH_SQL = prepared_sql(
+    "SELECT team, month, count(DISTINCT analyst) AS owners FROM cases_monthly GROUP BY team, month"
+)
+NOT_CODED_SHARE_BY_TEAM_SQL = prepared_sql(
+    """
+SELECT team, total, not_coded, CAST(not_coded AS DOUBLE) / total * 100 AS per
+FROM (SELECT team, count(*) AS total,
+             count(*) FILTER (WHERE resolution IS NULL OR subresolution IS NULL) AS not_coded
+      FROM svc_monthly GROUP BY team)"""
+)
+RECENT_NOT_CODED_SQL = prepared_sql(
+    """
+SELECT svc, analyst, team, resolution, subresolution, l2 FROM svc_monthly
+WHERE month = (SELECT max(month) FROM svc_monthly) AND (resolution IS NULL OR subresolution IS NULL)"""
+)
+ASSIGNEE_MONTHLY_COUNTS_SQL = prepared_sql(
+    """
+SELECT l2, month, total, CAST(total AS DOUBLE) / sum(total) OVER (PARTITION BY month) * 100 AS per
+FROM (SELECT l2, CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS total FROM svc_coded GROUP BY 1, 2)"""
+)
+ANALYST_MONTHLY_RATIO_SQL = prepared_sql(
+    """
+SELECT c.analyst, c.month, c.total_cases, s.total_svcs,
+       round_even(CAST(s.total_svcs AS DOUBLE) / c.total_cases * 100, 3) AS ratio
+FROM c LEFT JOIN s ON c.analyst = s.analyst AND c.month = s.month""",
+    """
+rostered AS (SELECT DISTINCT analyst FROM roster_teams),
+c AS (SELECT analyst, CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS total_cases FROM case_current
+      WHERE analyst IN (SELECT analyst FROM rostered)
+        AND date_trunc('month', date) BETWEEN DATE '2020-08-01' AND DATE '2021-06-01' GROUP BY 1, 2),
+s AS (SELECT analyst, CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS total_svcs FROM timecard_current
+      WHERE analyst IN (SELECT analyst FROM rostered)
+        AND date_trunc('month', date) BETWEEN DATE '2020-08-01' AND DATE '2021-06-01' GROUP BY 1, 2)""",
+)
+QUARTERLY_RESOLUTION_CHANGE_SQL = prepared_sql(
+    """
+SELECT resolution, subresolution, earlier_total, later_total, later_total - earlier_total AS change
+FROM (SELECT resolution, subresolution,
+             count(*) FILTER (WHERE quarter = DATE '2021-01-01') AS earlier_total,
+             count(*) FILTER (WHERE quarter = DATE '2021-04-01') AS later_total
+      FROM (SELECT resolution,
+                   CASE WHEN resolution IS NULL OR subresolution IS NULL THEN 'Not Coded' ELSE subresolution END
+                     AS subresolution,
+                   CAST(date_trunc('quarter', month) AS DATE) AS quarter
+            FROM svc_monthly)
+      WHERE quarter IN (DATE '2021-01-01', DATE '2021-04-01')
+      GROUP BY 1, 2)"""
+)
