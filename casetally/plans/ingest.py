@@ -39,7 +39,7 @@ def merge_current(stored: DataFrame | None, new_records: DataFrame, kind: Export
     if stored is None:
         rows = new_records
     else:
-        files = checked_broadcast(new_records.select("export_file").distinct())
+        files = checked_broadcast(new_records.select("export_file").distinct(), cache=False)
         rows = stored.join(files, "export_file", "left_anti").unionByName(new_records)
     return latest_export_rows(rows, kind.key)
 

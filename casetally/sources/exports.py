@@ -109,14 +109,16 @@ def footer_cutoffs(raw: DataFrame) -> DataFrame:
     return last_lines.groupBy("export_file").agg(F.min("line_no").alias("footer_from"))
 
 
-def drop_footers(raw: DataFrame) -> DataFrame:
+def drop_footers(raw: DataFrame, cache: bool = True) -> DataFrame:
     """Drop the five-record report footer at the end of every export file.
 
     The per-file cutoff table has one row per export file and is broadcast
     after its size is checked, so the fact rows are filtered where they are
-    read, without a shuffle.
+    read, without a shuffle.  `cache` keeps the cutoffs for the size check
+    (see `checked_broadcast`); streaming stages, whose files change between
+    calls, turn it off.
     """
-    cutoffs = checked_broadcast(footer_cutoffs(raw))
+    cutoffs = checked_broadcast(footer_cutoffs(raw), cache=cache)
     return (
         raw.join(cutoffs, "export_file", "inner")
         .where(F.col("line_no") < F.col("footer_from"))
@@ -124,10 +126,10 @@ def drop_footers(raw: DataFrame) -> DataFrame:
     )
 
 
-def export_records(raw: DataFrame, kind: ExportKind) -> DataFrame:
+def export_records(raw: DataFrame, kind: ExportKind, cache: bool = True) -> DataFrame:
     """Data records of the raw export table: columns checked, footers dropped, text untouched."""
     require_columns(raw, kind.required, kind.table)
-    return drop_footers(raw.select(*kind.required))
+    return drop_footers(raw.select(*kind.required), cache=cache)
 
 
 def typed_records(records: DataFrame, kind: ExportKind, keep_raw_date: bool = False) -> DataFrame:
@@ -144,9 +146,9 @@ def typed_records(records: DataFrame, kind: ExportKind, keep_raw_date: bool = Fa
     return records.select(*out)
 
 
-def ingest(raw: DataFrame, kind: ExportKind) -> DataFrame:
+def ingest(raw: DataFrame, kind: ExportKind, cache: bool = True) -> DataFrame:
     """Typed table of every non-footer export record; repeated ids and records all stay."""
-    return typed_records(export_records(raw, kind), kind)
+    return typed_records(export_records(raw, kind, cache=cache), kind)
 
 
 def ingest_timecards(raw: DataFrame) -> DataFrame:

@@ -53,12 +53,12 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, work_dir:
     if not touched:
         return
     staged = spark.read.parquet(staged_dir).where(F.col("export_file").isin(touched)).drop("batch")
-    done = checked_broadcast(complete_files(staged))
+    done = checked_broadcast(complete_files(staged), cache=False)
     records = staged.join(done, "export_file", "left_semi")
     if records.isEmpty():
         return
     table_dir = f"{work_dir}/current"
-    merged = merge_current(read_current(spark, table_dir), ingest(records, kind), kind)
+    merged = merge_current(read_current(spark, table_dir), ingest(records, kind, cache=False), kind)
     commit(spark, table_dir, merged.select(*kind.output_columns))
 
 
@@ -87,14 +87,15 @@ def start_merge(
 def stream_source(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw export records as a stream of the Parquet files under `path`.
 
-    `path` is a landing folder, or one Parquet file, which is then watched
-    in its folder through a file-name filter."""
+    `path` is a landing folder or glob, or one Parquet file, which is then
+    watched in its folder through a file-name filter."""
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     fs, p, _ = file_system(spark, path)
-    if fs.getFileStatus(p).isFile():
+    is_glob = any(ch in path for ch in "*?[{")
+    if not is_glob and fs.getFileStatus(p).isFile():
         reader = reader.option("pathGlobFilter", p.getName())
         path = p.getParent().toString()
     return reader.parquet(path)
