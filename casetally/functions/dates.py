@@ -26,8 +26,10 @@ MONTH_NAMES = (
 # Two-digit years from this value up are read as 19xx, the rest as 20xx.
 CENTURY_PIVOT = 69
 
-_NUMERIC = r"^(\d{1,2})/(\d{1,2})/(\d{2}|\d{4})$"
-_WORDED = r"^([A-Za-z]+)\s+(\d{1,2}),\s*(\d{4})$"
+_NUMERIC = r"^\d{1,2}/\d{1,2}/(\d{2}|\d{4})$"
+_WORDED = r"^[A-Za-z]+\s+\d{1,2},\s*\d{4}$"
+# Separators between the parts of either form: slashes, commas and white space.
+_PARTS = r"[/,\s]+"
 
 
 def _month_lookup() -> Column:
@@ -39,7 +41,7 @@ def _month_lookup() -> Column:
     return F.create_map(*pairs)
 
 
-def parse_mdy(c: Column | str) -> Column:
+def parse_mdy(c: Column | str, cleaned: bool = False) -> Column:
     """Parse month-day-year text into a date; null when the text is not such a date.
 
     Accepted after trimming: ``M/d/yyyy`` and ``M/d/yy`` with optional zero
@@ -47,27 +49,29 @@ def parse_mdy(c: Column | str) -> Column:
     month name or three-letter abbreviation followed by day, comma and a
     four-digit year (``Mar 5, 2021``).  Any other text, and impossible days such
     as 2/30/2021 or 13/1/2021, give null instead of an error.
+
+    Two pattern tests pick the form, one split yields the parts and the date
+    is built arithmetically (first of the month plus days, after checking the
+    day against the month's length), so no per-row date text is formatted or
+    parsed.  Pass ``cleaned=True`` for a column already cleaned with
+    `clean_text`.
     """
-    s = clean_text(c)
-    num_m = F.regexp_extract(s, _NUMERIC, 1)
-    num_d = F.regexp_extract(s, _NUMERIC, 2)
-    num_y = F.regexp_extract(s, _NUMERIC, 3)
-    yy = num_y.cast("int")
-    num_year = (
-        F.when(F.length(num_y) == 2, F.when(yy >= CENTURY_PIVOT, yy + 1900).otherwise(yy + 2000))
-        .otherwise(yy)
-    )
-    word_m = F.element_at(_month_lookup(), F.lower(F.regexp_extract(s, _WORDED, 1)))
-    word_d = F.regexp_extract(s, _WORDED, 2)
-    word_y = F.regexp_extract(s, _WORDED, 3)
-
-    is_num = s.rlike(_NUMERIC)
-    is_word = s.rlike(_WORDED)
-    year = F.when(is_num, num_year).when(is_word, word_y.cast("int"))
-    month = F.when(is_num, num_m.cast("int")).when(is_word, word_m)
-    day = F.when(is_num, num_d.cast("int")).when(is_word, word_d.cast("int"))
-    iso = F.format_string("%04d-%02d-%02d", year, month, day)
-    return F.when(year.isNotNull() & month.isNotNull() & day.isNotNull(), F.try_to_date(iso, "yyyy-MM-dd"))
+    if cleaned:
+        s = F.col(c) if isinstance(c, str) else c
+    else:
+        s = clean_text(c)
+    parts = F.split(s, _PARTS)
+    first = F.get(parts, 0)
+    day = F.get(parts, 1).try_cast("int")
+    year_text = F.get(parts, 2)
+    two_digit = F.length(year_text) == 2
+    yy = year_text.try_cast("int")
+    year = yy + F.when(two_digit & (yy >= CENTURY_PIVOT), 1900).when(two_digit, 2000).otherwise(0)
+    form = F.when(s.rlike(_NUMERIC), F.lit(1)).when(s.rlike(_WORDED), F.lit(2))
+    month = F.when(form == 1, first.try_cast("int")).when(form == 2, F.element_at(_month_lookup(), F.lower(first)))
+    valid = month.between(1, 12) & year.between(1, 9999)
+    month_start = F.make_date(F.when(valid, year).otherwise(2000), F.when(valid, month).otherwise(1), F.lit(1))
+    return F.when(valid & day.between(1, F.dayofmonth(F.last_day(month_start))), F.date_add(month_start, day - 1))
 
 
 def floor_month(c: Column | str) -> Column:

@@ -15,12 +15,21 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# White space removed around values: space, tab, line feed, vertical tab, form feed, carriage return.
+WHITE_SPACE = " \t\n\u000b\f\r"
+
+
+def trim_space(c: Column | str) -> Column:
+    """Remove surrounding white space (a character-set trim, no regular expression)."""
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
+
+
 def clean_text(c: Column | str) -> Column:
     """Trim surrounding white space; empty strings and the text NA become null.
 
     Case and Unicode letters are kept as given.
     """
-    trimmed = F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    trimmed = trim_space(c)
     return F.when(trimmed.isin(*MISSING_TOKENS), F.lit(None).cast("string")).otherwise(trimmed)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetally.functions.dates import floor_month, parse_mdy
-from casetally.functions.text import clean_text
+from casetally.functions.text import clean_text, trim_space
 from casetally.operators.aggregates import ordered
 from casetally.operators.joins import checked_broadcast
 from casetally.plans.prepared import SupportData, prepared_sql
@@ -17,7 +17,7 @@ from casetally.sources.sinks import write_table
 
 
 def _trimmed(c: str):
-    return F.regexp_replace(F.col(c), r"^\s+|\s+$", "")
+    return trim_space(c)
 
 
 def roster_names(roster_tam: DataFrame) -> DataFrame:
@@ -66,21 +66,18 @@ def _quarantine(raw: DataFrame, kind: ExportKind, roster_tam: DataFrame) -> Data
 
 
 def _with_raw(records: DataFrame, kind: ExportKind) -> DataFrame:
-    """Typed columns of the records plus the cleaned and the merely trimmed raw date."""
+    """Typed key and analyst of the records, the merely trimmed and the cleaned
+    raw date, and the date parsed from the cleaned text."""
     cols = {typed: clean_text(raw) for raw, typed in kind.text_columns}
-    return records.select(
+    cleaned = records.select(
         "export_file",
         "line_no",
         cols[kind.key].alias(kind.key),
         cols["analyst"].alias("analyst"),
         F.col("_raw_trim"),
         clean_text(kind.raw_date).alias("raw_date"),
-        typed_date(kind),
     )
-
-
-def typed_date(kind: ExportKind):
-    return parse_mdy(kind.raw_date).alias("date")
+    return cleaned.withColumn("date", parse_mdy("raw_date", cleaned=True))
 
 
 def run_quarantine(spark: SparkSession, data_dir: str, output_dir: str) -> None:

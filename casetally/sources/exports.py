@@ -136,14 +136,19 @@ def typed_records(records: DataFrame, kind: ExportKind, keep_raw_date: bool = Fa
     """Clean text and parse the date of export data records.
 
     Every string is trimmed, and empty strings and the text NA become null.
-    Rows whose date is missing or unreadable stay, with a null date.
+    Rows whose date is missing or unreadable stay, with a null date.  The date
+    is parsed from the already cleaned text (a second projection that Spark
+    keeps separate, so the cleaning runs once per value).
     """
-    cols = {typed: clean_text(raw) for raw, typed in kind.text_columns}
-    cols["date"] = parse_mdy(kind.raw_date)
-    out = [cols[name].alias(name) if name in cols else F.col(name) for name in kind.output_columns]
+    cleaned = records.select(
+        *[clean_text(raw).alias(typed) for raw, typed in kind.text_columns],
+        clean_text(kind.raw_date).alias("raw_date"),
+        *EXPORT_METADATA,
+    )
+    out = [parse_mdy("raw_date", cleaned=True).alias("date") if name == "date" else F.col(name) for name in kind.output_columns]
     if keep_raw_date:
-        out.append(clean_text(kind.raw_date).alias("raw_date"))
-    return records.select(*out)
+        out.append(F.col("raw_date"))
+    return cleaned.select(*out)
 
 
 def ingest(raw: DataFrame, kind: ExportKind, cache: bool = True) -> DataFrame:
