@@ -24,20 +24,27 @@ def count_by(df: DataFrame, keys: str | Sequence[str], name: str = "total") -> D
     return df.groupBy(*_keys(keys)).agg(F.count(F.lit(1)).alias(name))
 
 
+def with_total(counts: DataFrame, count_col: str, name: str = "_total") -> DataFrame:
+    """Add the sum of `count_col` over all rows of an aggregated table.
+
+    The one-row total is aggregated from the same counts and broadcast back on
+    a constant key: the counts' shuffle is planned once and reused by both
+    branches, and no window gathers the groups into one task however many
+    there are.
+    """
+    total = counts.agg(F.sum(count_col).alias(name)).withColumn("_one", F.lit(1))
+    return counts.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one").drop("_one")
+
+
 def share_by(
     df: DataFrame,
     keys: str | Sequence[str],
     name: str = "per",
     count_name: str | None = None,
 ) -> DataFrame:
-    """Percentage of all rows per key, unrounded; the shares sum to 100.
-
-    The denominator is a scalar subquery over the aggregated counts, so no
-    window ever gathers the groups into one task, however many there are.
-    """
-    counts = count_by(df, keys, "_n")
-    total = counts.agg(F.sum("_n")).scalar()
-    out = counts.withColumn(name, percent(F.col("_n"), total))
+    """Percentage of all rows per key, unrounded; the shares sum to 100."""
+    counts = with_total(count_by(df, keys, "_n"), "_n")
+    out = counts.withColumn(name, percent(F.col("_n"), F.col("_total"))).drop("_total")
     if count_name:
         return out.withColumnRenamed("_n", count_name)
     return out.drop("_n")

@@ -15,7 +15,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetally.functions.numeric import percent, rate_per_100
-from casetally.operators.aggregates import chart_positions, pivot_counts, row_total, strict_mean, top_n_with_ties
+from casetally.operators.aggregates import (
+    chart_positions,
+    pivot_counts,
+    row_total,
+    strict_mean,
+    top_n_with_ties,
+    with_total,
+)
 from casetally.plans.prepared import SupportData, prepared_sql
 from casetally.sources.locations import run_dir
 from casetally.sources.sinks import write_table
@@ -81,21 +88,26 @@ def monthly_averages_from(cases_monthly: DataFrame, svc_monthly: DataFrame, segm
     )
 
 
-def latest_month(svc_monthly: DataFrame) -> Column:
-    """The greatest month over all dashboard timecards, whatever their team or codes."""
-    return svc_monthly.agg(F.max("month")).scalar()
+def in_latest_month(svc_monthly: DataFrame, rows: DataFrame | None = None) -> DataFrame:
+    """`rows` (default: all of `svc_monthly`) of the greatest month over all
+    dashboard timecards, whatever their team or codes.
+
+    The one-row maximum is broadcast into a semi join, so the timecards are
+    planned once (the shared shuffle is reused) and filtered where they are.
+    """
+    rows = svc_monthly if rows is None else rows
+    last = svc_monthly.agg(F.max("month").alias("_last"))
+    return rows.join(F.broadcast(last), rows["month"] == last["_last"], "left_semi")
 
 
 def top_subresolutions_last_month_from(svc_monthly: DataFrame, segment: str = ALL) -> DataFrame:
     """The ten most frequent sub-resolutions (ties kept) in the latest month, as
     shares of the segment's coded timecards in that month."""
-    last = latest_month(svc_monthly)
-    base = select_segment(svc_monthly, segment).where(
-        (F.col("month") == last) & F.col("subresolution").isNotNull()
+    base = in_latest_month(
+        svc_monthly, select_segment(svc_monthly, segment).where(F.col("subresolution").isNotNull())
     )
-    counts = base.groupBy("subresolution").agg(_count("_n"))
-    total = counts.agg(F.sum("_n")).scalar()
-    shares = counts.select("subresolution", percent(F.col("_n"), total).alias("percent"))
+    counts = with_total(base.groupBy("subresolution").agg(_count("_n")), "_n")
+    shares = counts.select("subresolution", percent(F.col("_n"), F.col("_total")).alias("percent"))
     return top_n_with_ties(shares, "percent", TOP_SUBRESOLUTIONS).orderBy(
         F.col("percent").desc(), F.col("subresolution")
     )
@@ -202,8 +214,7 @@ def _dashboard_only(df: DataFrame, segments: Sequence[str]) -> DataFrame:
 
 def top_subresolutions_by_segment(svc_monthly: DataFrame, segments: Sequence[str] | None = None) -> DataFrame:
     """Latest-month top-ten sub-resolution shares (ties kept) for every team and All."""
-    last = latest_month(svc_monthly)
-    base = svc_monthly.where((F.col("month") == last) & F.col("subresolution").isNotNull())
+    base = in_latest_month(svc_monthly, svc_monthly.where(F.col("subresolution").isNotNull()))
     counts = _team_and_all(base.groupBy("team", "subresolution").agg(_count("_n")), ["subresolution"], ["_n"])
     if segments is not None:
         counts = _dashboard_only(counts, segments)

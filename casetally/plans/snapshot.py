@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetally.functions.numeric import percent
-from casetally.operators.aggregates import count_by, ordered, share_by, top_n_with_ties
+from casetally.operators.aggregates import count_by, ordered, share_by, top_n_with_ties, with_total
 from casetally.plans.prepared import SupportData, prepared_sql, share_sql
 from casetally.plans.team_report import IMPLEMENTATION, PLATFORM_ADMIN, SETUP_FIX
 from casetally.sources.locations import run_dir
@@ -33,9 +33,8 @@ def top_subresolution_share_from(snapshot: DataFrame, n: int = TOP_SHARE_CODES)
     A code with two owning groups gives two rows with the same share; the null
     code competes like any other.
     """
-    counts = count_by(snapshot, "subresolution", "_n")
-    total = counts.agg(F.sum("_n")).scalar()
-    shares = counts.select("subresolution", percent(F.col("_n"), total).alias("per"))
+    counts = with_total(count_by(snapshot, "subresolution", "_n"), "_n")
+    shares = counts.select("subresolution", percent(F.col("_n"), F.col("_total")).alias("per"))
     owners = snapshot.select("subresolution", "owner").distinct()
     r = owners.withColumnRenamed("subresolution", "_s")
     candidates = shares.join(r, shares["subresolution"].eqNullSafe(r["_s"]), "inner").drop("_s")

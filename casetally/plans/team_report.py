@@ -159,10 +159,10 @@ def share_by_owner_from(rows: DataFrame) -> DataFrame:
 def top_subresolutions_max_month_from(svc_enriched: DataFrame, n: int = 10) -> DataFrame:
     """Top ten sub-resolutions by count in the greatest year and the greatest
     month number, the two maxima taken independently; ties kept."""
-    max_year = svc_enriched.agg(F.max(F.year("date"))).scalar()
-    max_month = svc_enriched.agg(F.max(F.month("date"))).scalar()
-    rows = svc_enriched.where(
-        F.col("subresolution").isNotNull() & (F.year("date") == max_year) & (F.month("date") == max_month)
+    maxima = svc_enriched.agg(F.max(F.year("date")).alias("_y"), F.max(F.month("date")).alias("_m"))
+    coded = svc_enriched.where(F.col("subresolution").isNotNull())
+    rows = coded.join(
+        F.broadcast(maxima), (F.year(coded["date"]) == maxima["_y"]) & (F.month(coded["date"]) == maxima["_m"]), "left_semi"
     )
     return ordered(top_n_with_ties(count_by(rows, "subresolution", "total"), "total", n), "total", "subresolution")
 

@@ -14,7 +14,7 @@ from casetally.functions.dates import floor_month, quarter_start
 from casetally.functions.numeric import percent, rate_per_100
 from casetally.operators.aggregates import ordered
 from casetally.operators.joins import checked_broadcast
-from casetally.plans.dashboard import ALL, NOT_CODED, latest_month, select_segment
+from casetally.plans.dashboard import ALL, NOT_CODED, in_latest_month, select_segment
 from casetally.plans.prepared import SupportData, prepared_sql
 from casetally.plans.team_report import IMPLEMENTATION, team_scorecard_from
 
@@ -34,7 +34,7 @@ def not_coded_share_by_team_from(svc_monthly: DataFrame) -> DataFrame:
 
 def recent_not_coded_from(svc_monthly: DataFrame) -> DataFrame:
     """Uncoded timecards of the latest dashboard month, repeated rows kept."""
-    rows = svc_monthly.where((F.col("month") == latest_month(svc_monthly)) & _uncoded())
+    rows = in_latest_month(svc_monthly, svc_monthly.where(_uncoded()))
     return rows.select("svc", "analyst", "team", "resolution", "subresolution", "l2")
 
 
