@@ -100,13 +100,25 @@ def in_latest_month(svc_monthly: DataFrame, rows: DataFrame | None = None) -> Da
     return rows.join(F.broadcast(last), rows["month"] == last["_last"], "left_semi")
 
 
+def latest_month_counts(svc_monthly: DataFrame) -> DataFrame:
+    """Timecards per (team, subresolution) in the greatest dashboard month,
+    taken over all timecards whatever their team or codes.
+
+    The month maximum is read from the same (team, subresolution, month)
+    aggregate that supplies the counts, so both branches share one plan and
+    its shuffle; the one-row maximum is broadcast into a semi join.
+    """
+    by_month = svc_monthly.groupBy("team", "subresolution", "month").agg(_count("_n"))
+    last = by_month.agg(F.max("month").alias("_last"))
+    latest = by_month.join(F.broadcast(last), by_month["month"] == last["_last"], "left_semi")
+    return latest.drop("month")
+
+
 def top_subresolutions_last_month_from(svc_monthly: DataFrame, segment: str = ALL) -> DataFrame:
     """The ten most frequent sub-resolutions (ties kept) in the latest month, as
     shares of the segment's coded timecards in that month."""
-    base = in_latest_month(
-        svc_monthly, select_segment(svc_monthly, segment).where(F.col("subresolution").isNotNull())
-    )
-    counts = with_total(base.groupBy("subresolution").agg(_count("_n")), "_n")
+    base = select_segment(latest_month_counts(svc_monthly), segment).where(F.col("subresolution").isNotNull())
+    counts = with_total(base.groupBy("subresolution").agg(F.sum("_n").alias("_n")), "_n")
     shares = counts.select("subresolution", percent(F.col("_n"), F.col("_total")).alias("percent"))
     return top_n_with_ties(shares, "percent", TOP_SUBRESOLUTIONS).orderBy(
         F.col("percent").desc(), F.col("subresolution")
@@ -214,8 +226,8 @@ def _dashboard_only(df: DataFrame, segments: Sequence[str]) -> DataFrame:
 
 def top_subresolutions_by_segment(svc_monthly: DataFrame, segments: Sequence[str] | None = None) -> DataFrame:
     """Latest-month top-ten sub-resolution shares (ties kept) for every team and All."""
-    base = in_latest_month(svc_monthly, svc_monthly.where(F.col("subresolution").isNotNull()))
-    counts = _team_and_all(base.groupBy("team", "subresolution").agg(_count("_n")), ["subresolution"], ["_n"])
+    base = latest_month_counts(svc_monthly).where(F.col("subresolution").isNotNull())
+    counts = _team_and_all(base, ["subresolution"], ["_n"])
     if segments is not None:
         counts = _dashboard_only(counts, segments)
     part = ["segment", "is_all"]
