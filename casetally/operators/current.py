@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -12,15 +12,23 @@ def latest_export_rows(records: DataFrame, key: str) -> DataFrame:
     The most recent file is the one with the greatest ``pulled_at`` among the
     key's rows, the greater ``export_file`` name breaking ties.  All rows of the
     key in that file stay, so a record repeated inside one export stays
-    repeated; rows from older exports are dropped.
+    repeated; rows from older exports are dropped.  A missing key is a key of
+    its own.
 
-    One shuffle on the key: ids repeat only a few times, so every window
-    partition is small.
+    The latest (pulled_at, export_file) per key is an aggregate, combined in
+    each task before the shuffle, and the records are kept by a semi join on
+    (key, pulled_at, export_file).  Unlike a window over the key, this stays
+    balanced when one key holds a large share of the records: the aggregate
+    moves one row per key and task, and adaptive execution splits a skewed
+    join partition.
     """
-    version = F.struct("pulled_at", "export_file")
-    latest = F.max(version).over(Window.partitionBy(key))
-    return (
-        records.withColumn("_latest", latest)
-        .where((F.col("_latest.pulled_at") == F.col("pulled_at")) & (F.col("_latest.export_file") == F.col("export_file")))
-        .drop("_latest")
+    version = F.max(F.struct("pulled_at", "export_file")).alias("_v")
+    latest = records.groupBy(key).agg(version).select(
+        F.col(key).alias("_k"), F.col("_v.pulled_at").alias("_p"), F.col("_v.export_file").alias("_f")
     )
+    match = (
+        records[key].eqNullSafe(latest["_k"])
+        & (records["pulled_at"] == latest["_p"])
+        & (records["export_file"] == latest["_f"])
+    )
+    return records.join(latest, match, "left_semi")
