@@ -50,12 +50,6 @@ def share_by(
     return out.drop("_n")
 
 
-def share_within(counts: DataFrame, count_col: str, partition: Sequence[str], name: str) -> DataFrame:
-    """Percentage of each row's count within its partition of an aggregated table."""
-    total = F.sum(count_col).over(Window.partitionBy(*partition))
-    return counts.withColumn(name, percent(F.col(count_col), total))
-
-
 def top_n_with_ties(
     df: DataFrame, measure: str, n: int, partition: Sequence[str] = ()
 ) -> DataFrame:
