@@ -287,12 +287,15 @@ def run_segment_dashboard(spark: SparkSession, data_dir: str, output_dir: str) -
     """Refresh the dashboard: read the sources once, write the volume,
     averages, top sub-resolution and breakdown panels, return the ratio panel."""
     d = SupportData.from_dir(spark, data_dir)
-    d.cases_monthly.persist()
-    d.svc_monthly.persist()
-    tables = segment_dashboard_tables(d)
-    out = output_dir.rstrip("/")
-    for name, df in tables.items():
-        write_table(df.coalesce(1), f"{out}/{name}")
+    shared = [d.cases_monthly.persist(), d.svc_monthly.persist()]
+    try:
+        tables = segment_dashboard_tables(d)
+        out = output_dir.rstrip("/")
+        for name, df in tables.items():
+            write_table(df.coalesce(1), f"{out}/{name}")
+    finally:
+        for df in shared:
+            df.unpersist()
     return spark.read.parquet(f"{out}/monthly_ratio")
 
 

@@ -85,13 +85,16 @@ def run_exploratory_report(spark: SparkSession, data_dir: str, output_dir: str)
     """Write every exploratory table under `output_dir` (the top sub-resolution
     counts and the scorecard also as CSV) and return the team SVC shares."""
     d = SupportData.from_dir(spark, data_dir)
-    d.svc_enriched.persist()
-    tables = exploratory_tables(d)
-    out = output_dir.rstrip("/")
-    for name, df in tables.items():
-        write_table(df.coalesce(1), f"{out}/{name}")
-    write_csv(tables["top_subresolution_counts"], f"{out}/top_subresolution_counts.csv", single_file=True)
-    write_csv(tables["team_scorecard"], f"{out}/team_scorecard.csv", single_file=True)
+    shared = d.svc_enriched.persist()
+    try:
+        tables = exploratory_tables(d)
+        out = output_dir.rstrip("/")
+        for name, df in tables.items():
+            write_table(df.coalesce(1), f"{out}/{name}")
+        write_csv(tables["top_subresolution_counts"], f"{out}/top_subresolution_counts.csv", single_file=True)
+        write_csv(tables["team_scorecard"], f"{out}/team_scorecard.csv", single_file=True)
+    finally:
+        shared.unpersist()
     return spark.read.parquet(f"{out}/svc_share_by_team")
 
 

@@ -16,7 +16,7 @@ from casetally.operators.aggregates import count_by, ordered, share_by, top_n_wi
 from casetally.plans.prepared import SupportData, prepared_sql, share_sql
 from casetally.plans.team_report import IMPLEMENTATION, PLATFORM_ADMIN, SETUP_FIX
 from casetally.sources.locations import run_dir
-from casetally.sources.sinks import write_csv, write_numbered_csv
+from casetally.sources.sinks import write_csv, write_numbered_csv, write_table
 
 TOP_SHARE_CODES = 15
 
@@ -43,8 +43,9 @@ def top_subresolution_share_from(snapshot: DataFrame, n: int = TOP_SHARE_CODES)
     )
 
 
-def snapshot_tables(d: SupportData) -> dict[str, DataFrame]:
-    snap = d.snapshot
+def snapshot_tables(d: SupportData, snap: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The four share summaries, from `snap` when given, else from the prepared snapshot."""
+    snap = d.snapshot if snap is None else snap
     return {
         "implementation_share_by_team": code_share_by_team_from(snap, IMPLEMENTATION),
         "platform_admin_share_by_team": code_share_by_team_from(snap, PLATFORM_ADMIN),
@@ -55,12 +56,19 @@ def snapshot_tables(d: SupportData) -> dict[str, DataFrame]:
 
 def run_snapshot_export(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Write the snapshot as CSV (header, missing values as NA) and the four
-    share summaries as numbered CSV files; return the snapshot."""
+    share summaries as numbered CSV files; return the snapshot.
+
+    The snapshot is written once as Parquet under `output_dir` (``table``) and
+    the CSV and the summaries are read from that copy, so the de-duplicating
+    shuffle runs once, nothing large stays cached, and a lost executor costs a
+    re-read of files rather than a rerun of the joins.
+    """
     d = SupportData.from_dir(spark, data_dir)
-    snap = d.snapshot.persist()
     out = output_dir.rstrip("/")
+    write_table(d.snapshot, f"{out}/table")
+    snap = spark.read.parquet(f"{out}/table")
     write_csv(snap, f"{out}/snapshot")
-    for name, df in snapshot_tables(d).items():
+    for name, df in snapshot_tables(d, snap).items():
         order = [F.col("per").desc(), *[F.col(c).asc_nulls_last() for c in df.columns if c != "per"]]
         write_numbered_csv(df, f"{out}/{name}", order)
     return snap

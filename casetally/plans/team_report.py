@@ -195,12 +195,15 @@ def run_team_report(spark: SparkSession, data_dir: str, output_dir: str) -> Data
     """Build the prepared inputs once, write every report table under
     `output_dir`, and return the scorecard."""
     d = SupportData.from_dir(spark, data_dir)
-    for name in ("svc_enriched", "svc_coded", "cases_daily"):
-        getattr(d, name).persist()
-    tables = team_report_tables(d)
-    out = output_dir.rstrip("/")
-    for name, df in tables.items():
-        write_table(df.coalesce(1), f"{out}/{name}")
+    shared = [getattr(d, name).persist() for name in ("svc_enriched", "svc_coded", "cases_daily")]
+    try:
+        tables = team_report_tables(d)
+        out = output_dir.rstrip("/")
+        for name, df in tables.items():
+            write_table(df.coalesce(1), f"{out}/{name}")
+    finally:
+        for df in shared:
+            df.unpersist()
     return spark.read.parquet(f"{out}/team_scorecard")
 
 
