@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from casetally.sources.locations import run_dir
 
@@ -30,3 +31,8 @@ def word_count(text: Column) -> Column:
 def words(text: Column) -> Column:
     """The words of `text` in order; empty for a missing text or one without words."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), "")
+
+
+def extended(df: DataFrame, columns: str) -> StructType:
+    """The schema of `df` followed by `columns`, as in "a string, b double"."""
+    return StructType([*df.schema, *StructType.fromDDL(columns)])
