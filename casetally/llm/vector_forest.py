@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 
 from casetally.llm import tables
 
+#: Cosines this close count as equal until they are computed on the original vectors.
+TIE = 1e-9
+
 
 @dataclass
 class Forest:
@@ -85,19 +88,21 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 def nearest_neighbours(
     vectors: DataFrame, query_every: int = 50, k: int = 5, id_col: str = "vec_id", vector_col: str = "embedding",
-    trees: int = 8, leaf: int = 256, sample_rows: int = 100_000, open_leaves: int = 48,
+    trees: int = 16, leaf: int = 256, sample_rows: int = 100_000, open_leaves: int = 300,
 ) -> DataFrame:
     """The `k` nearest other vectors, by cosine, of every vector whose id is divisible by `query_every`.
 
     Trees are grown on at most `sample_rows` vectors drawn by hash; all vectors
-    are filed and searched.  Of equal vectors, the k + 1 with the smallest ids
+    are filed and searched.  The bounded sample also bounds the number of leaves,
+    so that `open_leaves` is a fixed share of a large table, and recall doesn't
+    fall as the table grows.  Of equal vectors, the k + 1 with the smallest ids
     stand for all, which loses no neighbour, so copies don't crowd a leaf.
     Missing and zero vectors and those with missing or non-finite components
     take no part, nor do those of another length than most.
     Returns query_id, rank (from 1), vec_id and score; ties go to the smaller id.
     """
     spark = vectors.sparkSession
-    v = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("x"))
+    v = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("x"))
     sound = ~F.exists("x", lambda c: c.isNull() | F.isnan(c) | (F.abs(c) == float("inf"))) & F.exists("x", lambda c: c != 0)
     v = tables.saved(v.where(F.col("x").isNotNull() & sound), "vectors")
     usual = v.groupBy(F.size("x").alias("n")).count().orderBy(F.desc("count"), "n").first()
@@ -133,7 +138,7 @@ def nearest_neighbours(
                     ["tree", "leaf", "id", "x", "asks"],
                 )
 
-    filed = "tree int, leaf long, id long, x array<double>, asks boolean"
+    filed = f"tree int, leaf long, id long, x {v.schema['x'].dataType.simpleString()}, asks boolean"
     queries = v.where(F.col("id") % query_every == 0)
     both = index.mapInArrow(file, filed).unionByName(queries.mapInArrow(ask, filed))
 
@@ -145,16 +150,20 @@ def nearest_neighbours(
         for q, i in zip(unit(x[asks]), ids[asks]):
             near = held @ q
             near[own == i] = -2
-            # All that tie with the k-th stay, so that the exact score settles ties.
-            best = np.flatnonzero(near >= np.partition(near, -k)[-k] - 1e-9) if len(near) > k else np.arange(len(near))
-            best = best[near[best] > -2]
-            for part, values in zip(parts, (np.full(len(best), i), own[best], np.flatnonzero(~asks)[best])):
+            best = np.flatnonzero(near >= (np.partition(near, -k)[-k] - TIE if len(near) > k else -1.5))
+            best = best[near[best] > -1.5]
+            for part, values in zip(parts, (np.full(len(best), i), own[best], near[best])):
                 part.append(values)
-        query, found, at = (np.concatenate([np.zeros(0, np.int64), *p]) for p in parts)
-        return pa.table({"query_id": query, "vec_id": found, "y": table.column("x").take(pa.array(at))})
-
-    near = both.groupBy("tree", "leaf").applyInArrow(rank, "query_id long, vec_id long, y array<double>")
-    near = near.dropDuplicates(["query_id", "vec_id"]).join(queries.select(F.col("id").alias("query_id"), "x").dropDuplicates(["query_id"]), "query_id")
+        query, found = (np.concatenate([np.zeros(0, np.int64), *p]) for p in parts[:2])
+        return pa.table({"query_id": query, "vec_id": found, "near": np.concatenate([np.zeros(0), *parts[2]])})
+
+    near = both.groupBy("tree", "leaf").applyInArrow(rank, "query_id long, vec_id long, near double")
+    near = near.groupBy("query_id", "vec_id").agg(F.max("near").alias("near"))
+    # All that tie with the k-th stay until the exact score settles their order.
+    kth = F.nth_value("near", k).over(W.partitionBy("query_id").orderBy(F.desc("near")).rowsBetween(W.unboundedPreceding, W.unboundedFollowing))
+    near = near.withColumn("kth", kth).where(F.col("kth").isNull() | (F.col("near") >= F.col("kth") - TIE))
+    exact = v.select("id", F.col("x").cast("array<double>").alias("x")).dropDuplicates(["id"])
+    near = near.join(exact.withColumnsRenamed({"id": "query_id"}), "query_id").join(exact.withColumnsRenamed({"id": "vec_id", "x": "y"}), "vec_id")
     dot = lambda a, b: F.aggregate(F.zip_with(a, b, lambda p, q: p * q), F.lit(0.0), lambda s, p: s + p)
     near = near.withColumn("score", dot("x", "y") / (F.sqrt(dot("x", "x")) * F.sqrt(dot("y", "y"))))
     order = F.row_number().over(W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
