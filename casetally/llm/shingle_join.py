@@ -185,11 +185,12 @@ def _overlaps(rows: DataFrame) -> DataFrame:
         edge = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1], [True]]))
         of = component[owner]
         mixed = np.minimum.reduceat(of, edge[:-1]) != np.maximum.reduceat(of, edge[:-1])
-        found, waiting = np.zeros((0, 3), np.int64), []
-        for i, j in zip(edge[:-1][mixed], edge[1:][mixed]):
-            waiting.append(_across(ids[owner[i:j]], of[i:j]))
-            if sum(map(len, waiting)) > BLOCK_ENTRIES:
-                found, waiting = _summed([found, *waiting]), []
+        found, waiting, n = np.zeros((0, 3), np.int64), [], 0
+        for pairs in _pairs_by_column(ids[owner], of, edge[:-1][mixed], edge[1:][mixed]):
+            waiting.append(pairs)
+            n += len(pairs)
+            if n > BLOCK_ENTRIES:
+                found, waiting, n = _summed([found, *waiting]), [], 0
         found = _summed([found, *waiting])
         return pa.table({"a": found[:, 0], "b": found[:, 1], "shared": found[:, 2]})
 
@@ -198,6 +199,25 @@ def _overlaps(rows: DataFrame) -> DataFrame:
     return products.groupBy("a", "b").agg(F.sum("shared").alias("shared"))
 
 
+def _pairs_by_column(ids: np.ndarray, component: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[np.ndarray]:
+    """Pairs (smaller id, larger id, 1) of texts in different components, for columns that stand at starts to ends.
+
+    Short columns of equal length are paired at once, long ones one by one.
+    """
+    lengths = ends - starts
+    for n in np.unique(lengths[lengths <= 32]):
+        i, j = np.triu_indices(n, 1)
+        own = starts[lengths == n]
+        for at in range(0, len(own), 1 + 1_000_000 // len(i)):
+            first = own[at : at + 1 + 1_000_000 // len(i), None]
+            x, y = (first + i).ravel(), (first + j).ravel()
+            apart = component[x] != component[y]
+            x, y = ids[x[apart]], ids[y[apart]]
+            yield np.column_stack([np.minimum(x, y), np.maximum(x, y), np.ones(len(x), np.int64)])
+    for a, b in zip(starts[lengths > 32], ends[lengths > 32]):
+        yield _across(ids[a:b], component[a:b])
+
+
 def _across(ids: np.ndarray, component: np.ndarray) -> np.ndarray:
     """Pairs (smaller id, larger id, 1) of texts in different components.
 
