@@ -47,7 +47,7 @@ SCHEMA = (
 )
 
 
-class _Places(dict):
+class Places(dict):
     """Numbers words in the order in which they are first looked up; `new` lists those not encoded yet."""
 
     def __init__(self):
@@ -80,7 +80,7 @@ class WordEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.place = _Places()
+        self.place = Places()
         self.starts, self.lengths, self.ids, self.used = np.zeros(1024, np.int64), np.zeros(1024, np.int64), np.zeros(4096, np.uint32), 0
 
     def _learn(self) -> None:
