@@ -38,6 +38,8 @@ MEMBERS_PER_TASK_GROUP = 256
 #: Most rows of ids that are sent to all executors instead of shuffling the texts.
 BROADCAST_IDS = 200_000
 _TOP = np.uint64(1 << 63)
+#: What the product knows of each text; left counts the n-grams that aren't among its first columns.
+FACTS = ("id", "component", "n", "left", "last")
 
 
 def _sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -148,11 +150,14 @@ def _similar(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Dat
     return tables.saved(texts.select("b", "part", "member", "id", "text").mapInArrow(compare, "a long, b long"), "similar")
 
 
-def _overlaps(rows: DataFrame) -> DataFrame:
-    """Overlaps of texts in different components over their first columns: a < b and shared.
+def _candidates(rows: DataFrame, percent: int) -> DataFrame:
+    """Pairs a < b of texts in different components that may overlap enough, by their first columns.
 
-    `rows` has id, component and first.  Tasks cut their rows by columns, and
-    each block of columns is multiplied in one task.
+    `rows` has id, component, n, first and last.  Tasks cut their rows by
+    columns, and each block of columns is multiplied in one task.  A pair needs
+    a certain overlap there, since the columns left out can't hold more than the
+    smaller rest.  One block at least holds its share of that; blocks that hold
+    less report nothing, and count as just below their share in the sum.
     """
     entries = rows.agg(F.sum(F.octet_length("first") / 8)).first()[0] or 0
     blocks = int(entries) // BLOCK_ENTRIES + 1
@@ -165,42 +170,48 @@ def _overlaps(rows: DataFrame) -> DataFrame:
             block = (mix(keys) % np.uint64(blocks)).astype(np.int64)
             order = np.argsort(block, kind="stable")
             edge = np.searchsorted(block[order], np.arange(blocks + 1))
-            ids, component = b.column("id").to_numpy(), b.column("component").to_numpy()
+            facts = np.array([b.column(c).to_numpy() for c in FACTS])
             for i in np.flatnonzero(np.diff(edge)):
                 own, short = np.unique(owner[order[edge[i] : edge[i + 1]]], return_inverse=True)
-                values = [keys[order[edge[i] : edge[i + 1]]], short.astype(np.uint32), ids[own], component[own]]
-                yield pa.RecordBatch.from_arrays([pa.array([int(i)]), *[pa.array([v.tobytes()]) for v in values]], ["block", "keys", "owner", "ids", "components"])
+                values = [keys[order[edge[i] : edge[i + 1]]], short.astype(np.uint32), facts[:, own]]
+                yield pa.RecordBatch.from_arrays([pa.array([int(i)]), *[pa.array([v.tobytes()]) for v in values]], ["block", "keys", "owner", "facts"])
 
     def multiply(table: pa.Table) -> pa.Table:
-        parts, ids, component, before = [], [], [], 0
+        parts, facts, before = [], [], 0
         for r in table.to_pylist():
             parts.append((np.frombuffer(r["keys"], np.uint64), np.frombuffer(r["owner"], np.uint32) + np.int64(before)))
-            ids.append(np.frombuffer(r["ids"], np.int64))
-            component.append(np.frombuffer(r["components"], np.int64))
-            before += len(ids[-1])
+            facts.append(np.frombuffer(r["facts"], np.int64).reshape(len(FACTS), -1))
+            before += facts[-1].shape[1]
         keys, owner = (np.concatenate(x) for x in zip(*parts))
-        ids, component = np.concatenate(ids), np.concatenate(component)
+        ids, component, n, left, last = np.concatenate(facts, axis=1)
         order = np.argsort(keys)
         keys, owner = keys[order], owner[order]
         edge = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1], [True]]))
         of = component[owner]
         mixed = np.minimum.reduceat(of, edge[:-1]) != np.maximum.reduceat(of, edge[:-1])
-        found, waiting, n = np.zeros((0, 3), np.int64), [], 0
-        for pairs in _pairs_by_column(ids[owner], of, edge[:-1][mixed], edge[1:][mixed]):
+        found, waiting, held = np.zeros((0, 3), np.int64), [], 0
+        for pairs in _pairs_by_column(owner, of, edge[:-1][mixed], edge[1:][mixed]):
             waiting.append(pairs)
-            n += len(pairs)
-            if n > BLOCK_ENTRIES:
-                found, waiting, n = _summed([found, *waiting]), [], 0
-        found = _summed([found, *waiting])
-        return pa.table({"a": found[:, 0], "b": found[:, 1], "shared": found[:, 2]})
-
-    blocks_of_rows = rows.select("id", "component", "first").mapInArrow(cut, "block long, keys binary, owner binary, ids binary, components binary")
-    products = blocks_of_rows.groupBy("block").applyInArrow(multiply, "a long, b long, shared long")
-    return products.groupBy("a", "b").agg(F.sum("shared").alias("shared"))
+            held += len(pairs)
+            if held > BLOCK_ENTRIES:
+                found, waiting, held = _summed([found, *waiting]), [], 0
+        x, y, shared = _summed([found, *waiting]).T
+        # All columns up to the smaller `last` are counted, so the rest is bounded by the set that ends there.
+        need = -(-percent * (n[x] + n[y]) // (100 + percent)) - np.where(last[x] <= last[y], left[x], left[y])
+        keep = (100 * np.minimum(n[x], n[y]) >= percent * np.maximum(n[x], n[y])) & (shared * blocks >= need)
+        x, y = ids[x[keep]], ids[y[keep]]
+        return pa.table({"a": np.minimum(x, y), "b": np.maximum(x, y), "shared": shared[keep], "need": need[keep]})
+
+    rows = rows.withColumn("left", F.col("n") - F.octet_length("first") / 8).select("first", *[F.col(c).cast("long") for c in FACTS])
+    cut_rows = rows.mapInArrow(cut, "block long, keys binary, owner binary, facts binary")
+    products = cut_rows.groupBy("block").applyInArrow(multiply, "a long, b long, shared long, need long")
+    sums = products.groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.count("*").alias("n"), F.max("need").alias("need"))
+    silent = F.greatest(F.ceil(F.col("need") / blocks) - 1, F.lit(0)) * (blocks - F.col("n"))
+    return sums.where(F.col("shared") + silent >= F.col("need")).select("a", "b")
 
 
 def _pairs_by_column(ids: np.ndarray, component: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[np.ndarray]:
-    """Pairs (smaller id, larger id, 1) of texts in different components, for columns that stand at starts to ends.
+    """Pairs (smaller number, larger number, 1) of texts in different components, for columns that stand at starts to ends.
 
     Short columns of equal length are paired at once, long ones one by one.
     """
@@ -268,15 +279,7 @@ def link_similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     # What still links texts of different components.
     rows = tables.saved(prints.select("id", *same, "first", "last").join(sets, ["id", *same]), "rows")
-    size = rows.select("id", "n", (F.octet_length("first") / 8).cast("long").alias("firsts"), "last").distinct()
-    pairs = _overlaps(rows)
-    for side in "ab":
-        pairs = pairs.join(size.toDF(side, *[f"{c}_{side}" for c in size.columns[1:]]), side)
-    # Columns up to the smaller `last` are all counted; the rest is bounded by the set that ends there.
-    left_out = F.when(F.col("last_a") <= F.col("last_b"), F.col("n_a") - F.col("firsts_a")).otherwise(F.col("n_b") - F.col("firsts_b"))
-    enough = (F.col("shared") + left_out) * (100 + percent) >= percent * (F.col("n_a") + F.col("n_b"))
-    pairs = pairs.where(fits(F.col("n_a"), F.col("n_b")) & enough)
-    links = _similar(pairs, docs, words, percent)
+    links = _similar(_candidates(rows, percent).where("a <> b"), docs, words, percent)
     of = sets.select("id", "component")
     joined = links.join(of.toDF("a", "from"), "a").join(of.toDF("b", "to"), "b").select("from", "to")
     second = components(joined).toDF("component", "final")
