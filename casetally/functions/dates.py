@@ -50,28 +50,32 @@ def parse_mdy(c: Column | str, cleaned: bool = False) -> Column:
     four-digit year (``Mar 5, 2021``).  Any other text, and impossible days such
     as 2/30/2021 or 13/1/2021, give null instead of an error.
 
-    Two pattern tests pick the form, one split yields the parts and the date
-    is built arithmetically (first of the month plus days, after checking the
-    day against the month's length), so no per-row date text is formatted or
-    parsed.  Pass ``cleaned=True`` for a column already cleaned with
-    `clean_text`.
+    The text and its parts are bound to lambda variables, so the expression
+    reads its input once.  Filters on the date can then be pushed down to the
+    scan without copying the text cleaning many times.  Pass ``cleaned=True``
+    for a column already cleaned with `clean_text`.
     """
     if cleaned:
         s = F.col(c) if isinstance(c, str) else c
     else:
         s = clean_text(c)
-    parts = F.split(s, _PARTS)
-    first = F.get(parts, 0)
-    day = F.get(parts, 1).try_cast("int")
-    year_text = F.get(parts, 2)
-    two_digit = F.length(year_text) == 2
-    yy = year_text.try_cast("int")
-    year = yy + F.when(two_digit & (yy >= CENTURY_PIVOT), 1900).when(two_digit, 2000).otherwise(0)
-    form = F.when(s.rlike(_NUMERIC), F.lit(1)).when(s.rlike(_WORDED), F.lit(2))
-    month = F.when(form == 1, first.try_cast("int")).when(form == 2, F.element_at(_month_lookup(), F.lower(first)))
-    valid = month.between(1, 12) & year.between(1, 9999)
-    month_start = F.make_date(F.when(valid, year).otherwise(2000), F.when(valid, month).otherwise(1), F.lit(1))
-    return F.when(valid & day.between(1, F.dayofmonth(F.last_day(month_start))), F.date_add(month_start, day - 1))
+
+    def parts(text: Column) -> Column:
+        piece = F.split(text, _PARTS)
+        first = F.get(piece, 0)
+        month = F.when(text.rlike(_NUMERIC), first.try_cast("int")).when(
+            text.rlike(_WORDED), F.element_at(_month_lookup(), F.lower(first))
+        )
+        return F.struct(month.alias("month"), F.get(piece, 1).try_cast("int").alias("day"), F.get(piece, 2).alias("year"))
+
+    def date(p: Column) -> Column:
+        short, number = F.length(p["year"]) == 2, p["year"].try_cast("int")
+        year = number + F.when(short & (number >= CENTURY_PIVOT), 1900).when(short, 2000).otherwise(0)
+        valid = p["month"].between(1, 12) & year.between(1, 9999)
+        start = F.make_date(F.when(valid, year).otherwise(2000), F.when(valid, p["month"]).otherwise(1), F.lit(1))
+        return F.when(valid & p["day"].between(1, F.dayofmonth(F.last_day(start))), F.date_add(start, p["day"] - 1))
+
+    return F.get(F.transform(F.transform(F.array(s), parts), date), 0)
 
 
 def floor_month(c: Column | str) -> Column:

@@ -27,13 +27,10 @@ def count_by(df: DataFrame, keys: str | Sequence[str], name: str = "total") -> D
 def with_total(counts: DataFrame, count_col: str, name: str = "_total") -> DataFrame:
     """Add the sum of `count_col` over all rows of an aggregated table.
 
-    The one-row total is aggregated from the same counts and broadcast back on
-    a constant key: the counts' shuffle is planned once and reused by both
-    branches, and no window gathers the groups into one task however many
-    there are.
+    A window over the aggregated rows supplies it, so the input is planned once;
+    it gathers one row per group, not the records.
     """
-    total = counts.agg(F.sum(count_col).alias(name)).withColumn("_one", F.lit(1))
-    return counts.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one").drop("_one")
+    return counts.withColumn(name, F.sum(count_col).over(Window.partitionBy()))
 
 
 def share_by(

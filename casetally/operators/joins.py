@@ -9,20 +9,16 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 200_000
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, cache: bool = True) -> DataFrame:
+def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark `df` for broadcast after checking that it has at most `max_rows` rows.
 
     Lookups and per-file tables are small by design, but nothing stops a caller
     from passing a large one; past the limit the DataFrame is returned as is and
-    Spark plans a shuffle join (with adaptive skew handling) instead.  With
-    `cache` the rows are kept so the size check does not compute them twice;
-    tables derived from files that change between calls (streaming stages)
-    pass ``cache=False`` so that no earlier answer is reused.
+    Spark plans a shuffle join (with adaptive skew handling) instead.  Nothing is
+    cached: Spark finds cached plans by folder, so a later call would miss files
+    that have landed there since.
     """
-    if cache:
-        df = df.cache()
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
 def null_safe_left_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:

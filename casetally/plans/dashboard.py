@@ -9,9 +9,10 @@ rescanning the facts for each segment.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casetally.functions.numeric import percent, rate_per_100
@@ -104,14 +105,12 @@ def latest_month_counts(svc_monthly: DataFrame) -> DataFrame:
     """Timecards per (team, subresolution) in the greatest dashboard month,
     taken over all timecards whatever their team or codes.
 
-    The month maximum is read from the same (team, subresolution, month)
-    aggregate that supplies the counts, so both branches share one plan and
-    its shuffle; the one-row maximum is broadcast into a semi join.
+    A window over the aggregated rows finds the greatest month, so the
+    timecards are planned once.
     """
     by_month = svc_monthly.groupBy("team", "subresolution", "month").agg(_count("_n"))
-    last = by_month.agg(F.max("month").alias("_last"))
-    latest = by_month.join(F.broadcast(last), by_month["month"] == last["_last"], "left_semi")
-    return latest.drop("month")
+    last = F.max("month").over(Window.partitionBy())
+    return by_month.withColumn("_last", last).where(F.col("month") == F.col("_last")).drop("month", "_last")
 
 
 def top_subresolutions_last_month_from(svc_monthly: DataFrame, segment: str = ALL) -> DataFrame:
@@ -180,14 +179,15 @@ def _team_and_all(counts: DataFrame, keys: Sequence[str], measures: Sequence[str
     """Per-team aggregated rows plus their roll-up to All.
 
     Adds ``segment`` (the team, or All) and ``is_all``; a null team stays a
-    segment of its own with ``is_all`` false.
+    segment of its own with ``is_all`` false.  Every aggregated row counts once
+    for its team and once for All, so the input is planned once.
     """
-    teams = counts.select(
-        F.col("team").alias("segment"), F.lit(False).alias("is_all"), *keys, *measures
+    both = F.array(
+        F.struct(F.col("team").alias("segment"), F.lit(False).alias("is_all")),
+        F.struct(F.lit(ALL).alias("segment"), F.lit(True).alias("is_all")),
     )
-    rolled = counts.groupBy(*keys).agg(*[F.sum(m).cast("bigint").alias(m) for m in measures])
-    all_rows = rolled.select(F.lit(ALL).alias("segment"), F.lit(True).alias("is_all"), *keys, *measures)
-    return teams.unionByName(all_rows)
+    doubled = counts.select(F.inline(both), *keys, *measures)
+    return doubled.groupBy("segment", "is_all", *keys).agg(*[F.sum(m).cast("bigint").alias(m) for m in measures])
 
 
 def _segment_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -231,10 +231,9 @@ def top_subresolutions_by_segment(svc_monthly: DataFrame, segments: Sequence[str
     if segments is not None:
         counts = _dashboard_only(counts, segments)
     part = ["segment", "is_all"]
-    # Denominators come from a per-segment aggregate, so no window gathers a
-    # segment's codes (free-text codes can be many) into one task.
-    totals = counts.groupBy(*part).agg(F.sum("_n").alias("_base"))
-    shares = _segment_join(counts, totals, []).withColumn("percent", percent(F.col("_n"), F.col("_base")))
+    shares = counts.withColumn("_base", F.sum("_n").over(Window.partitionBy(*part))).withColumn(
+        "percent", percent(F.col("_n"), F.col("_base"))
+    )
     return top_n_with_ties(shares, "percent", TOP_SUBRESOLUTIONS, part).drop("_n", "_base")
 
 
@@ -283,19 +282,19 @@ def segment_dashboard_tables(d: SupportData, segments: Sequence[str] = DASHBOARD
     }
 
 
-def run_segment_dashboard(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
-    """Refresh the dashboard: read the sources once, write the volume,
-    averages, top sub-resolution and breakdown panels, return the ratio panel."""
-    d = SupportData.from_dir(spark, data_dir)
-    shared = [d.cases_monthly.persist(), d.svc_monthly.persist()]
-    try:
-        tables = segment_dashboard_tables(d)
-        out = output_dir.rstrip("/")
-        for name, df in tables.items():
-            write_table(df.coalesce(1), f"{out}/{name}")
-    finally:
-        for df in shared:
-            df.unpersist()
+def run_segment_dashboard(
+    spark: SparkSession, data_dir: str, output_dir: str, first_month: dt.date | None = None, until: dt.date | None = None
+) -> DataFrame:
+    """Refresh the dashboard: prepare the sources once, write the volume,
+    averages, top sub-resolution and breakdown panels, return the ratio panel.
+
+    `first_month` and `until` (itself outside) move the reporting window.
+    """
+    d = SupportData.from_dir(spark, data_dir).reporting(first_month, until)
+    out = output_dir.rstrip("/")
+    d.materialise(f"{out}/prepared", "cases_monthly", "svc_monthly")
+    for name, df in segment_dashboard_tables(d).items():
+        write_table(df.coalesce(1), f"{out}/{name}")
     return spark.read.parquet(f"{out}/monthly_ratio")
 
 
@@ -308,8 +307,11 @@ def segment_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_segment_dashboard(spark, data_dir, run_dir(spark, "segment_dashboard"))
 
 
-def monthly_ratio(spark: SparkSession, data_dir: str, segment: str = ALL) -> DataFrame:
-    d = SupportData.from_dir(spark, data_dir)
+def monthly_ratio(
+    spark: SparkSession, data_dir: str, segment: str = ALL, first_month: dt.date | None = None, until: dt.date | None = None
+) -> DataFrame:
+    """SVCs per 100 cases by month; `first_month` and `until` (itself outside) move the reporting window."""
+    d = SupportData.from_dir(spark, data_dir).reporting(first_month, until)
     return monthly_ratio_from(d.cases_monthly, d.svc_monthly, segment)
 
 

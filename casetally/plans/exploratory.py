@@ -85,16 +85,13 @@ def run_exploratory_report(spark: SparkSession, data_dir: str, output_dir: str)
     """Write every exploratory table under `output_dir` (the top sub-resolution
     counts and the scorecard also as CSV) and return the team SVC shares."""
     d = SupportData.from_dir(spark, data_dir)
-    shared = d.svc_enriched.persist()
-    try:
-        tables = exploratory_tables(d)
-        out = output_dir.rstrip("/")
-        for name, df in tables.items():
-            write_table(df.coalesce(1), f"{out}/{name}")
-        write_csv(tables["top_subresolution_counts"], f"{out}/top_subresolution_counts.csv", single_file=True)
-        write_csv(tables["team_scorecard"], f"{out}/team_scorecard.csv", single_file=True)
-    finally:
-        shared.unpersist()
+    out = output_dir.rstrip("/")
+    d.materialise(f"{out}/prepared", "svc_enriched")
+    tables = exploratory_tables(d)
+    for name, df in tables.items():
+        write_table(df.coalesce(1), f"{out}/{name}")
+    write_csv(tables["top_subresolution_counts"], f"{out}/top_subresolution_counts.csv", single_file=True)
+    write_csv(tables["team_scorecard"], f"{out}/team_scorecard.csv", single_file=True)
     return spark.read.parquet(f"{out}/svc_share_by_team")
 
 
@@ -116,8 +113,11 @@ def setup_fix_share_excluding(spark: SparkSession, data_dir: str) -> DataFrame:
     return setup_fix_share_excluding_from(SupportData.from_dir(spark, data_dir).svc_enriched)
 
 
-def top_subresolution_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_subresolution_counts_from(SupportData.from_dir(spark, data_dir).svc_enriched)
+def top_subresolution_counts(spark: SparkSession, data_dir: str, csv_path: str | None = None) -> DataFrame:
+    """The top sub-resolutions, also written as CSV to `csv_path` (default: a fresh folder under the work folder)."""
+    top = top_subresolution_counts_from(SupportData.from_dir(spark, data_dir).svc_enriched)
+    write_csv(top, csv_path or run_dir(spark, "top_subresolution_counts"), single_file=True)
+    return top
 
 
 def subresolution_counts_with_owner(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,11 +18,12 @@ from casetally.functions.dates import floor_month
 from casetally.operators.current import latest_export_rows
 from casetally.operators.joins import checked_broadcast, null_safe_left_join
 from casetally.sources.exports import CASES, TIMECARDS, ingest, read_table
+from casetally.sources.sinks import write_table
 from casetally.sources.lookups import resolution_owners, roster_teams, staff_start_dates
 
-# Dashboard window: months after this day and before the next one (August 2020 to June 2021).
-DASHBOARD_AFTER = dt.date(2020, 7, 31)
-DASHBOARD_BEFORE = dt.date(2021, 7, 1)
+# Months of the dashboard unless a caller sets others: August 2020 to June 2021.
+DASHBOARD_FIRST_MONTH = dt.date(2020, 8, 1)
+DASHBOARD_UNTIL = dt.date(2021, 7, 1)
 # Team report: timecards created after this day.
 ENRICHED_AFTER = dt.date(2020, 7, 31)
 # L2 workload report and case tables of the team report: records after this day.
@@ -59,6 +60,8 @@ class SupportData:
         self.staff_dates = staff_dates
         self.resolution_owners_raw = resolution_owners
         self._given: dict[str, DataFrame] = {}
+        #: Months of the dashboard: from `first_month` up to, but not including, `until`.
+        self.first_month, self.until = DASHBOARD_FIRST_MONTH, DASHBOARD_UNTIL
 
     @classmethod
     def from_current(
@@ -74,6 +77,22 @@ class SupportData:
         """Read the source tables stored as ``<data_dir>/<table>.parquet``."""
         return cls(spark, *(read_table(spark, data_dir, t) for t in SOURCE_TABLES))
 
+    def reporting(self, first_month: dt.date | None = None, until: dt.date | None = None) -> "SupportData":
+        """Set the months of the dashboard, before its tables are used; what isn't given stays."""
+        self.first_month, self.until = first_month or self.first_month, until or self.until
+        return self
+
+    def materialise(self, folder: str, *names: str) -> None:
+        """Write prepared tables below `folder` and use the written ones from now on.
+
+        Reports that read a table many times then don't compute it again, and a
+        lost executor costs a reread only.
+        """
+        for name in names:
+            table = getattr(self, name)
+            write_table(table, f"{folder}/{name}")
+            setattr(self, name, self.spark.read.schema(table.schema).parquet(f"{folder}/{name}"))
+
     # -- typed and current facts -------------------------------------------------
 
     @cached_property
@@ -131,7 +150,7 @@ class SupportData:
     def svc_monthly(self) -> DataFrame:
         """Dashboard timecards: rostered teams, month-floored, August 2020 to June 2021."""
         tc = self.timecard_current.withColumn("month", floor_month("date")).where(
-            in_window("month", DASHBOARD_AFTER, DASHBOARD_BEFORE)
+            (F.col("month") >= F.lit(self.first_month)) & (F.col("month") < F.lit(self.until))
         )
         return self._with_team(tc, require_team=True).select(
             "svc", "analyst", "resolution", "subresolution", "l2", "team", "month"
@@ -141,7 +160,7 @@ class SupportData:
     def cases_monthly(self) -> DataFrame:
         """Dashboard cases: rostered analysts (null team kept), month-floored, same window."""
         cases = self.case_current.withColumn("month", floor_month("date")).where(
-            in_window("month", DASHBOARD_AFTER, DASHBOARD_BEFORE)
+            (F.col("month") >= F.lit(self.first_month)) & (F.col("month") < F.lit(self.until))
         )
         return self._with_team(cases, require_team=False).select("case_number", "analyst", "team", "month")
 

@@ -132,7 +132,7 @@ def unowned_subresolutions_from(timecard_current: DataFrame, owners: DataFrame)
     covered = owners.where(F.col("owner").isNotNull()).select(F.col("subresolution").alias("_s")).distinct()
     counts = timecard_current.groupBy("subresolution").agg(F.count(F.lit(1)).alias("total"))
     return ordered(
-        counts.join(F.broadcast(covered), counts["subresolution"].eqNullSafe(covered["_s"]), "left_anti"),
+        counts.join(covered, counts["subresolution"].eqNullSafe(covered["_s"]), "left_anti"),
         "total",
         "subresolution",
     )

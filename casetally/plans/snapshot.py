@@ -80,20 +80,30 @@ def snapshot_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_snapshot_export(spark, data_dir, run_dir(spark, "snapshot_export"))
 
 
-def implementation_share_by_team(spark: SparkSession, data_dir: str) -> DataFrame:
-    return code_share_by_team_from(SupportData.from_dir(spark, data_dir).snapshot, IMPLEMENTATION)
+def _with_csv(shares: DataFrame, path: str, *ties: str) -> DataFrame:
+    """`shares`, also written to `path` as CSV with a leading row number, greatest share first."""
+    write_numbered_csv(shares, path, [F.col("per").desc(), *[F.col(c).asc_nulls_last() for c in ties]])
+    return shares
 
 
-def platform_admin_share_by_team(spark: SparkSession, data_dir: str) -> DataFrame:
-    return code_share_by_team_from(SupportData.from_dir(spark, data_dir).snapshot, PLATFORM_ADMIN)
+def implementation_share_by_team(spark: SparkSession, data_dir: str, csv_path: str | None = None) -> DataFrame:
+    shares = code_share_by_team_from(SupportData.from_dir(spark, data_dir).snapshot, IMPLEMENTATION)
+    return _with_csv(shares, csv_path or run_dir(spark, "implementation_share_by_team"), "team")
 
 
-def setup_fix_share_by_team(spark: SparkSession, data_dir: str) -> DataFrame:
-    return code_share_by_team_from(SupportData.from_dir(spark, data_dir).snapshot, SETUP_FIX)
+def platform_admin_share_by_team(spark: SparkSession, data_dir: str, csv_path: str | None = None) -> DataFrame:
+    shares = code_share_by_team_from(SupportData.from_dir(spark, data_dir).snapshot, PLATFORM_ADMIN)
+    return _with_csv(shares, csv_path or run_dir(spark, "platform_admin_share_by_team"), "team")
 
 
-def top_subresolution_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_subresolution_share_from(SupportData.from_dir(spark, data_dir).snapshot)
+def setup_fix_share_by_team(spark: SparkSession, data_dir: str, csv_path: str | None = None) -> DataFrame:
+    shares = code_share_by_team_from(SupportData.from_dir(spark, data_dir).snapshot, SETUP_FIX)
+    return _with_csv(shares, csv_path or run_dir(spark, "setup_fix_share_by_team"), "team")
+
+
+def top_subresolution_share(spark: SparkSession, data_dir: str, csv_path: str | None = None) -> DataFrame:
+    shares = top_subresolution_share_from(SupportData.from_dir(spark, data_dir).snapshot)
+    return _with_csv(shares, csv_path or run_dir(spark, "top_subresolution_share"), "subresolution", "owner")
 
 
 # -- reference SQL (DuckDB) for the tests ----------------------------------------------------

@@ -195,15 +195,10 @@ def run_team_report(spark: SparkSession, data_dir: str, output_dir: str) -> Data
     """Build the prepared inputs once, write every report table under
     `output_dir`, and return the scorecard."""
     d = SupportData.from_dir(spark, data_dir)
-    shared = [getattr(d, name).persist() for name in ("svc_enriched", "svc_coded", "cases_daily")]
-    try:
-        tables = team_report_tables(d)
-        out = output_dir.rstrip("/")
-        for name, df in tables.items():
-            write_table(df.coalesce(1), f"{out}/{name}")
-    finally:
-        for df in shared:
-            df.unpersist()
+    out = output_dir.rstrip("/")
+    d.materialise(f"{out}/prepared", "svc_enriched", "svc_coded", "cases_daily")
+    for name, df in team_report_tables(d).items():
+        write_table(df.coalesce(1), f"{out}/{name}")
     return spark.read.parquet(f"{out}/team_scorecard")
 
 
@@ -250,8 +245,8 @@ def ratio_by_month_number(spark: SparkSession, data_dir: str, segment: str = ALL
     return ratio_by_month_number_from(d.cases_daily, d.svc_enriched, segment)
 
 
-def subresolution_by_month_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    return subresolution_by_month_name_from(SupportData.from_dir(spark, data_dir).svc_enriched)
+def subresolution_by_month_name(spark: SparkSession, data_dir: str, months: Sequence[int] = REPORT_MONTHS) -> DataFrame:
+    return subresolution_by_month_name_from(SupportData.from_dir(spark, data_dir).svc_enriched, months)
 
 
 def team_subresolution_by_month(spark: SparkSession, data_dir: str, team: str = "Enterprise") -> DataFrame:

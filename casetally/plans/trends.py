@@ -210,8 +210,10 @@ def recent_not_coded(spark: SparkSession, data_dir: str) -> DataFrame:
     return recent_not_coded_from(SupportData.from_dir(spark, data_dir).svc_monthly)
 
 
-def quarterly_resolution_change(spark: SparkSession, data_dir: str, segment: str = ALL) -> DataFrame:
-    return quarterly_resolution_change_from(SupportData.from_dir(spark, data_dir).svc_monthly, segment)
+def quarterly_resolution_change(
+    spark: SparkSession, data_dir: str, segment: str = ALL, earlier: tuple[int, int] = (2021, 1), later: tuple[int, int] = (2021, 2)
+) -> DataFrame:
+    return quarterly_resolution_change_from(SupportData.from_dir(spark, data_dir).svc_monthly, segment, earlier, later)
 
 
 def analyst_monthly_ratio(spark: SparkSession, data_dir: str) -> DataFrame:

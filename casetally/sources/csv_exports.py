@@ -92,7 +92,7 @@ def read_export_csv(spark: SparkSession, path: str, kind: ExportKind) -> DataFra
     earlier = Window.partitionBy("export_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
     numbered = located.join(
-        checked_broadcast(blocks.select("export_file", "_block", "_first_id", "_offset"), cache=False),
+        checked_broadcast(blocks.select("export_file", "_block", "_first_id", "_offset")),
         ["export_file", "_block"],
     )
     epoch_ms = F.regexp_extract("export_file", _EPOCH_NAME, 1)
