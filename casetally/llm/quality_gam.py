@@ -25,7 +25,7 @@ from casetally.llm.text_blocks import TextBlock, shingle_hashes, text_blocks
 FEATURES = (
     "log_words", "word_length", "upper_share", "digit_share", "comma_stop_share", "exclamation_share", "bar_share",
     "symbol_share", "markup_share", "line_words", "same_as_last_share", "distinct_words", "distinct_runs", "long_words",
-)
+)
 _BYTES = np.arange(256)
 _CLASSES = [
     np.isin(_BYTES, list(chars))

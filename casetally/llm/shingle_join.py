@@ -107,7 +107,7 @@ def _fingerprints(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 rows.append(
                     (len(s), int(mixed.sum().view(np.int64)), int(np.bitwise_xor.reduce(mix(mixed)).view(np.int64)), s[:SKETCH].view(np.int64),
                      key.tobytes(), int((key[-1] ^ _TOP).view(np.int64)) if len(key) else 0)
-                )
+                )
             columns = [pa.array(c, t) for c, t in zip(zip(*rows), _FINGERPRINT)] if rows else [pa.array([], t) for t in _FINGERPRINT]
             yield pa.RecordBatch.from_arrays([b.column("id"), *columns], ["id", "n", "set_a", "set_b", "sketch", "first", "last"])
 

@@ -257,7 +257,7 @@ def write_token_shards(
             values = [
                 part, shard, int(doc_ids[0][0]), before, len(flat), np.concatenate(doc_ids), np.concatenate(lengths), encoder.terminals,
                 rules.tobytes(), rule_lengths(rules, encoder.terminals).tobytes(), symbols.tobytes(),
-            ]
+            ]
             return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(values, ARROW)], schema=ARROW)
 
         for b in batches:

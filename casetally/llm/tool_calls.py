@@ -14,7 +14,7 @@ from casetally.llm import tables
 TYPES = {
     "string": r"^STRING$", "integer": r"^BIGINT$", "number": r"^(BIGINT|DOUBLE|FLOAT|DECIMAL.*)$", "boolean": r"^BOOLEAN$",
     "array": r"^ARRAY.*", "object": r"^OBJECT.*", "null": r"^VOID$",
-}
+}
 
 
 def call_levels(calls: DataFrame) -> DataFrame:
@@ -111,12 +111,12 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
     message = F.concat(
         F.lit('{"arguments":'), arguments, F.lit(',"id":'), either(quoted("call_id")), F.lit(',"name":'), either(quoted("name")),
         F.lit(',"result":'), either(quoted("content")), F.lit("}"),
-    )
+    )
     columns = ["conv_id", "turn", "level", "call_id", "status", "errors", "message"]
     linked = linked.withColumns({"status": status, "errors": argument_errors(F.col("arguments"), F.col("parameters")), "message": message})
     lone = orphans.select(
         "conv_id", F.lit(None).cast(calls.schema["turn"].dataType).alias("turn"), F.lit(None).cast("int").alias("level"), "call_id",
         F.lit("orphan").alias("status"), F.array().cast("array<string>").alias("errors"),
         F.concat(F.lit('{"id":'), either(quoted("call_id")), F.lit(',"result":'), either(quoted("content")), F.lit("}")).alias("message"),
-    )
+    )
     return linked.select(columns).unionByName(lone)

@@ -89,7 +89,7 @@ def _matrix(column: pa.Array) -> np.ndarray:
 def nearest_neighbours(
     vectors: DataFrame, query_every: int = 50, k: int = 5, id_col: str = "vec_id", vector_col: str = "embedding",
     trees: int = 16, leaf: int = 256, sample_rows: int = 100_000, open_leaves: int = 300,
-) -> DataFrame:
+) -> DataFrame:
     """The `k` nearest other vectors, by cosine, of every vector whose id is divisible by `query_every`.
 
     Trees are grown on at most `sample_rows` vectors drawn by hash; all vectors
@@ -124,7 +124,7 @@ def nearest_neighbours(
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(np.full(len(found), t, np.int32)), pa.array(found[:, t]), b.column("id"), b.column("x"), pa.array([False] * len(found))],
                         ["tree", "leaf", "id", "x", "asks"],
-                    )
+                    )
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:

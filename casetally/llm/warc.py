@@ -37,7 +37,7 @@ def base32_sha1(payload: Column) -> Column:
 def write_warc(
     pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url", payload_col: str = "html",
     min_revisit_bytes: int = 0, date: str = "1970-01-01T00:00:00Z",
-) -> None:
+) -> None:
     """Write one record per page to archives in `path`.
 
     Of pages with equal payloads of at least `min_revisit_bytes` bytes, the one
@@ -67,7 +67,7 @@ def write_warc(
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest")),
         line("Content-Type", F.lit("application/http; msgtype=response")),
         F.lit("Content-Length: "), F.octet_length(block).cast("string"), F.lit(END), block,
-    )
+    )
     p.select(record.alias("value")).write.option("lineSep", END).text(path)
 
 
@@ -139,7 +139,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     fields = _parsed(F.col("value"))
     payload = fields.pop("payload")
     s = s.select("file", "block", "turn", F.octet_length("value").cast("long").alias("bytes"), *[v.alias(k) for k, v in fields.items()],
-                 F.octet_length(payload).cast("long").alias("payload_bytes"), base32_sha1(payload).alias("payload_digest"))
+                 F.octet_length(payload).cast("long").alias("payload_bytes"), base32_sha1(payload).alias("payload_digest"))
     s = tables.saved(s, "warc-candidates")
     size = F.col("bytes") + len(MAGIC)
     before = W.partitionBy("file").orderBy("block").rowsBetween(W.unboundedPreceding, -1)
@@ -176,7 +176,7 @@ def _rejoined(spark: SparkSession, path: str, segments: DataFrame, cut: DataFram
     fields = _parsed(F.col("value"))
     payload = fields.pop("payload")
     return text.select("file", F.col("start").alias("offset"), *[v.alias(k) for k, v in fields.items()],
-                       F.octet_length(payload).cast("long").alias("payload_bytes"), base32_sha1(payload).alias("payload_digest"))
+                       F.octet_length(payload).cast("long").alias("payload_bytes"), base32_sha1(payload).alias("payload_digest"))
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,7 +68,7 @@ def test_tool_calls(spark):
     calls = [
         ("c", 1, "b", "add", '{"y": 2, "x": 1.5}', ["a"]), ("c", 1, "a", "add", '{"x": "1"}', None), ("c", 1, "a", "add", '{"x": "1"}', None),
         ("c", 2, "e", "none", "{}", ["b"]), ("c", 3, "f", "add", "[1", ["g"]), ("c", 3, "g", "add", '{"x":1,"y":1,"z":1}', ["f"]), (None, 1, "a", "add", None, None),
-    ]
+    ]
     calls = spark.createDataFrame(calls, "conv_id string, turn int, call_id string, name string, arguments string, depends_on array<string>")
     results = spark.createDataFrame([("c", "a", 'say "1"'), ("c", "b", "3"), ("c", "b", "4"), ("c", "zz", None)], "conv_id string, call_id string, content string")
     schemas = spark.createDataFrame([("add", [("x", "number", True), ("y", "integer", True)])], "name string, parameters array<struct<name string, type string, required boolean>>")
@@ -76,7 +76,7 @@ def test_tool_calls(spark):
     found = {(r.conv_id, r.call_id): r for r in rows}
     assert len(rows) == 7 and {k[1]: (r.status, r.level) for k, r in found.items() if k[0]} == {
         "a": ("answered", 0), "b": ("answered", 1), "e": ("unanswered", 0), "f": ("cyclic", None), "g": ("cyclic", None), "zz": ("orphan", None),
-    }
+    }
     errors = {k[1]: r.errors for k, r in found.items() if k[0]}
     assert errors["a"] == ["x is no number", "missing y"] and errors["b"] == [] and errors["e"] == ["unknown tool"]
     assert errors["f"] == ["no JSON object"] and errors["g"] == ["unknown z"]
