@@ -24,7 +24,9 @@ from casetally.operators.aggregates import (
     top_n_with_ties,
     with_total,
 )
+from casetally.plans.ingest import run_csv_ingest
 from casetally.plans.prepared import SupportData, prepared_sql
+from casetally.sources.exports import CASES, TIMECARDS, read_table
 from casetally.sources.locations import run_dir
 from casetally.sources.sinks import write_table
 
@@ -290,12 +292,36 @@ def run_segment_dashboard(
 
     `first_month` and `until` (itself outside) move the reporting window.
     """
-    d = SupportData.from_dir(spark, data_dir).reporting(first_month, until)
+    return write_dashboard(SupportData.from_dir(spark, data_dir).reporting(first_month, until), output_dir)
+
+
+def write_dashboard(d: SupportData, output_dir: str) -> DataFrame:
+    """Write every dashboard panel of `d` under `output_dir`; return the ratio panel."""
     out = output_dir.rstrip("/")
     d.materialise(f"{out}/prepared", "cases_monthly", "svc_monthly")
     for name, df in segment_dashboard_tables(d).items():
         write_table(df.coalesce(1), f"{out}/{name}")
-    return spark.read.parquet(f"{out}/monthly_ratio")
+    return d.spark.read.parquet(f"{out}/monthly_ratio")
+
+
+def run_dashboard_from_csv(
+    spark: SparkSession,
+    timecard_files: DataFrame,
+    case_files: DataFrame,
+    roster: DataFrame,
+    output_dir: str,
+    first_month: dt.date | None = None,
+    until: dt.date | None = None,
+) -> DataFrame:
+    """Refresh the dashboard from raw CSV export files (``file_name`` and ``content``).
+
+    Besides the panels, `output_dir` gets each kind's records and the files
+    rejected for a missing column.
+    """
+    out = output_dir.rstrip("/")
+    timecards = run_csv_ingest(spark, timecard_files, TIMECARDS, f"{out}/timecards")
+    cases = run_csv_ingest(spark, case_files, CASES, f"{out}/support_cases")
+    return write_dashboard(SupportData(spark, timecards, cases, roster).reporting(first_month, until), out)
 
 
 # -- path-level entry points ---------------------------------------------------------
@@ -307,6 +333,14 @@ def segment_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_segment_dashboard(spark, data_dir, run_dir(spark, "segment_dashboard"))
 
 
+def dashboard_from_csv(
+    spark: SparkSession, data_dir: str, first_month: dt.date | None = None, until: dt.date | None = None
+) -> DataFrame:
+    """Refresh the dashboard from the raw CSV files into a fresh folder; return the monthly ratio panel."""
+    files = [read_table(spark, data_dir, name) for name in ("timecard_csv_files", "case_csv_files", "roster")]
+    return run_dashboard_from_csv(spark, *files, run_dir(spark, "dashboard_from_csv"), first_month, until)
+
+
 def monthly_ratio(
     spark: SparkSession, data_dir: str, segment: str = ALL, first_month: dt.date | None = None, until: dt.date | None = None
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casetally.operators.current import latest_export_rows
 from casetally.operators.joins import checked_broadcast
+from casetally.sources.csv_exports import parse_export_files, rejected_files
 from casetally.sources.exports import CASES, TIMECARDS, ExportKind, ingest, read_table
 from casetally.sources.locations import run_dir
 from casetally.sources.sinks import write_table
@@ -24,6 +25,15 @@ def run_ingest(spark: SparkSession, data_dir: str, output_dir: str) -> None:
     write_table(ingest(read_table(spark, data_dir, CASES.table), CASES), f"{out}/case_records")
 
 
+def run_csv_ingest(spark: SparkSession, files: DataFrame, kind: ExportKind, output_dir: str) -> DataFrame:
+    """Write the records of whole CSV export files, and the files rejected for
+    a missing column, under `output_dir`; return the records as written."""
+    out = output_dir.rstrip("/")
+    write_table(rejected_files(files, kind), f"{out}/rejected_files")
+    write_table(parse_export_files(files, kind), f"{out}/records")
+    return spark.read.parquet(f"{out}/records")
+
+
 def merge_current(stored: DataFrame | None, new_records: DataFrame, kind: ExportKind) -> DataFrame:
     """Upsert typed export records into a current table by id.
 
@@ -77,6 +87,18 @@ def case_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ingest_job(spark, data_dir, CASES, "case_export_ingest")
 
 
+def timecard_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the records of the raw timecard CSV files into a fresh folder and return them."""
+    files = read_table(spark, data_dir, "timecard_csv_files")
+    return run_csv_ingest(spark, files, TIMECARDS, run_dir(spark, "timecard_csv_ingest"))
+
+
+def case_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the records of the raw case CSV files into a fresh folder and return them."""
+    files = read_table(spark, data_dir, "case_csv_files")
+    return run_csv_ingest(spark, files, CASES, run_dir(spark, "case_csv_ingest"))
+
+
 def timecard_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert every timecard export into a new current table and return it."""
     return _current_job(spark, data_dir, TIMECARDS, "timecard_current")

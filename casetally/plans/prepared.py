@@ -17,6 +17,13 @@ from pyspark.sql import functions as F
 from casetally.functions.dates import floor_month
 from casetally.operators.current import latest_export_rows
 from casetally.operators.joins import checked_broadcast, null_safe_left_join
+from casetally.sources.csv_exports import (
+    OWNERS_CSV_HEADER,
+    ROSTER_CSV_HEADER,
+    STAFF_CSV_HEADER,
+    read_export_csv,
+    read_lookup_csv,
+)
 from casetally.sources.exports import CASES, TIMECARDS, ingest, read_table
 from casetally.sources.sinks import write_table
 from casetally.sources.lookups import resolution_owners, roster_teams, staff_start_dates
@@ -77,6 +84,26 @@ class SupportData:
         """Read the source tables stored as ``<data_dir>/<table>.parquet``."""
         return cls(spark, *(read_table(spark, data_dir, t) for t in SOURCE_TABLES))
 
+    @classmethod
+    def from_csv(
+        cls,
+        spark: SparkSession,
+        timecards: str,
+        support_cases: str,
+        roster: str,
+        staff_dates: str | None = None,
+        resolution_owners: str | None = None,
+    ) -> "SupportData":
+        """Read the CSV exports and lookups under the given paths (files, folders or globs)."""
+        return cls(
+            spark,
+            read_export_csv(spark, timecards, TIMECARDS),
+            read_export_csv(spark, support_cases, CASES),
+            read_lookup_csv(spark, roster, ROSTER_CSV_HEADER, "roster"),
+            staff_dates and read_lookup_csv(spark, staff_dates, STAFF_CSV_HEADER, "staff_dates"),
+            resolution_owners and read_lookup_csv(spark, resolution_owners, OWNERS_CSV_HEADER, "resolution_owners"),
+        )
+
     def reporting(self, first_month: dt.date | None = None, until: dt.date | None = None) -> "SupportData":
         """Set the months of the dashboard, before its tables are used; what isn't given stays."""
         self.first_month, self.until = first_month or self.first_month, until or self.until

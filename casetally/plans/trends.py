@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from casetally.functions.dates import floor_month, quarter_start
 from casetally.functions.numeric import percent, rate_per_100
 from casetally.operators.aggregates import ordered
-from casetally.operators.joins import checked_broadcast
+from casetally.operators.joins import checked_broadcast, null_safe_left_join
 from casetally.plans.dashboard import ALL, NOT_CODED, in_latest_month, select_segment
 from casetally.plans.prepared import SupportData, prepared_sql
 from casetally.plans.team_report import IMPLEMENTATION, team_scorecard_from
@@ -85,6 +85,27 @@ def analyst_monthly_ratio_from(case_current: DataFrame, timecard_current: DataFr
     ).orderBy("analyst", "month")
 
 
+def ratio_by_tenure_from(cases_monthly: DataFrame, svc_monthly: DataFrame, staff_start_dates: DataFrame) -> DataFrame:
+    """SVCs per 100 cases by the analysts' full years of service at the start of each month.
+
+    Years are null for analysts without a start date or who start later.  Rows
+    are counted per analyst and month before they meet the start dates.
+    """
+
+    def by_years(rows: DataFrame, *measures) -> DataFrame:
+        counts = rows.groupBy("analyst", "month").agg(F.count(F.lit(1)).alias("_n")).join(staff_start_dates, "analyst", "left")
+        full_years = F.floor(F.months_between("month", "startdate") / 12).cast("int")
+        years = F.when(F.col("startdate") <= F.col("month"), full_years).alias("years")
+        return counts.select(years, "analyst", "_n").groupBy("years").agg(*measures)
+
+    cases = by_years(cases_monthly, F.count_distinct("analyst").alias("analysts"), F.sum("_n").alias("total_cases"))
+    svcs = by_years(svc_monthly, F.sum("_n").alias("total_svcs"))
+    return null_safe_left_join(cases, svcs, "years").select(
+        "years", "analysts", "total_cases", "total_svcs",
+        rate_per_100(F.col("total_svcs"), F.col("total_cases")).alias("ratio"),
+    ).orderBy(F.col("years").asc_nulls_last())
+
+
 def assignee_monthly_counts_from(svc_coded: DataFrame) -> DataFrame:
     """Coded timecards per L2 assignee and month, with the share of the month."""
     counts = svc_coded.withColumn("month", floor_month("date")).groupBy("l2", "month").agg(F.count(F.lit(1)).alias("total"))
@@ -221,6 +242,11 @@ def analyst_monthly_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyst_monthly_ratio_from(d.case_current, d.timecard_current, d.roster_teams(False))
 
 
+def ratio_by_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = SupportData.from_dir(spark, data_dir)
+    return ratio_by_tenure_from(d.cases_monthly, d.svc_monthly, d.staff_start_dates)
+
+
 def assignee_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return assignee_monthly_counts_from(SupportData.from_dir(spark, data_dir).svc_coded)
 
@@ -278,6 +304,21 @@ s AS (SELECT analyst, CAST(date_trunc('month', date) AS DATE) AS month, count(*)
       WHERE analyst IN (SELECT analyst FROM rostered)
         AND date_trunc('month', date) BETWEEN DATE '2020-08-01' AND DATE '2021-06-01' GROUP BY 1, 2)""",
 )
+RATIO_BY_TENURE_SQL = prepared_sql(
+    """
+SELECT c.years, c.analysts, c.total_cases, s.total_svcs,
+       round_even(CAST(s.total_svcs AS DOUBLE) / c.total_cases * 100, 3) AS ratio
+FROM c LEFT JOIN s ON c.years IS NOT DISTINCT FROM s.years""",
+    """
+served AS (
+  SELECT analyst, month, startdate, CASE WHEN startdate <= month THEN
+    CAST(year(month) - year(startdate) - CASE WHEN (month(month), day(month)) < (month(startdate), day(startdate)) THEN 1 ELSE 0 END AS INT)
+    END AS years
+  FROM (SELECT DISTINCT month FROM cases_monthly UNION SELECT DISTINCT month FROM svc_monthly), staff_start_dates),
+c AS (SELECT years, count(DISTINCT analyst) AS analysts, count(*) AS total_cases
+      FROM cases_monthly LEFT JOIN served USING (analyst, month) GROUP BY years),
+s AS (SELECT years, count(*) AS total_svcs FROM svc_monthly LEFT JOIN served USING (analyst, month) GROUP BY years)""",
+)
 QUARTERLY_RESOLUTION_CHANGE_SQL = prepared_sql(
     """
 SELECT resolution, subresolution, earlier_total, later_total, later_total - earlier_total AS change
