@@ -33,7 +33,9 @@ from casetally.llm.text_blocks import mix, shingle_hashes, text_blocks
 #: The n-grams of most texts that are put last; any choice gives the same groups.
 COMMON = 200_000
 SKETCH = 8
-BLOCK_ENTRIES = 4_000_000
+BLOCK_ENTRIES = 2_000_000
+#: Pairs that a task makes at once, and those it holds before it counts them.
+PAIRS_AT_ONCE, PAIRS_HELD = 500_000, 2_000_000
 MEMBERS_PER_TASK_GROUP = 256
 #: Most rows of ids that are sent to all executors instead of shuffling the texts.
 BROADCAST_IDS = 200_000
@@ -177,30 +179,7 @@ def _candidates(rows: DataFrame, percent: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array([int(i)]), *[pa.array([v.tobytes()]) for v in values]], ["block", "keys", "owner", "facts"])
 
     def multiply(table: pa.Table) -> pa.Table:
-        parts, facts, before = [], [], 0
-        for r in table.to_pylist():
-            parts.append((np.frombuffer(r["keys"], np.uint64), np.frombuffer(r["owner"], np.uint32) + np.int64(before)))
-            facts.append(np.frombuffer(r["facts"], np.int64).reshape(len(FACTS), -1))
-            before += facts[-1].shape[1]
-        keys, owner = (np.concatenate(x) for x in zip(*parts))
-        ids, component, n, left, last = np.concatenate(facts, axis=1)
-        order = np.argsort(keys)
-        keys, owner = keys[order], owner[order]
-        edge = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1], [True]]))
-        of = component[owner]
-        mixed = np.minimum.reduceat(of, edge[:-1]) != np.maximum.reduceat(of, edge[:-1])
-        found, waiting, held = np.zeros((0, 3), np.int64), [], 0
-        for pairs in _pairs_by_column(owner, of, edge[:-1][mixed], edge[1:][mixed]):
-            waiting.append(pairs)
-            held += len(pairs)
-            if held > BLOCK_ENTRIES:
-                found, waiting, held = _summed([found, *waiting]), [], 0
-        x, y, shared = _summed([found, *waiting]).T
-        # All columns up to the smaller `last` are counted, so the rest is bounded by the set that ends there.
-        need = -(-percent * (n[x] + n[y]) // (100 + percent)) - np.where(last[x] <= last[y], left[x], left[y])
-        keep = (100 * np.minimum(n[x], n[y]) >= percent * np.maximum(n[x], n[y])) & (shared * blocks >= need)
-        x, y = ids[x[keep]], ids[y[keep]]
-        return pa.table({"a": np.minimum(x, y), "b": np.maximum(x, y), "shared": shared[keep], "need": need[keep]})
+        return _product(table, percent, blocks)
 
     rows = rows.withColumn("left", F.col("n") - F.octet_length("first") / 8).select("first", *[F.col(c).cast("long") for c in FACTS])
     cut_rows = rows.mapInArrow(cut, "block long, keys binary, owner binary, facts binary")
@@ -210,8 +189,54 @@ def _candidates(rows: DataFrame, percent: int) -> DataFrame:
     return sums.where(F.col("shared") + silent >= F.col("need")).select("a", "b")
 
 
-def _pairs_by_column(ids: np.ndarray, component: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[np.ndarray]:
-    """Pairs (smaller number, larger number, 1) of texts in different components, for columns that stand at starts to ends.
+def _product(table: pa.Table, percent: int, blocks: int) -> pa.Table:
+    """The pairs that one block of columns leaves possible: a, b, shared and need.
+
+    The block's entries are the large part of the memory, so they are read where
+    they lie, numbered by 32 bits, and dropped once they are in order.
+    """
+
+    def read(name: str, kind: type) -> list[np.ndarray]:
+        return [np.frombuffer(v.as_buffer(), kind) for v in table.column(name)]
+
+    facts = [f.reshape(len(FACTS), -1) for f in read("facts", np.int64)]
+    before = np.cumsum([0] + [f.shape[1] for f in facts])
+    keys = np.concatenate(read("keys", np.uint64))
+    owner = np.concatenate([o + np.uint32(n) for o, n in zip(read("owner", np.uint32), before)])
+    ids, component, n, left, last = np.concatenate(facts, axis=1)
+    order = np.argsort(keys)
+    keys, owner = keys[order], owner[order]
+    del order
+    edge = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1], [True]]))
+    del keys
+    of = np.unique(component, return_inverse=True)[1].astype(np.uint32)[owner]
+    mixed = np.minimum.reduceat(of, edge[:-1]) != np.maximum.reduceat(of, edge[:-1])
+    starts, ends = edge[:-1][mixed], edge[1:][mixed]
+    del edge, mixed
+
+    pairs, shared, waiting, held = np.zeros(0, np.uint64), np.zeros(0, np.int64), [], 0
+    for found in _pairs_by_column(owner, of, starts, ends):
+        waiting.append(found)
+        held += len(found)
+        if held > PAIRS_HELD + len(pairs):
+            pairs, shared = _counted(pairs, shared, waiting)
+            waiting, held = [], 0
+    pairs, shared = _counted(pairs, shared, waiting)
+    del owner, of
+    kept = []
+    for at in range(0, max(1, len(pairs)), PAIRS_AT_ONCE):
+        some, both = pairs[at : at + PAIRS_AT_ONCE], shared[at : at + PAIRS_AT_ONCE]
+        x, y = (some >> np.uint64(32)).astype(np.int64), (some & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        # All columns up to the smaller `last` are counted, so the rest is bounded by the set that ends there.
+        need = -(-percent * (n[x] + n[y]) // (100 + percent)) - np.where(last[x] <= last[y], left[x], left[y])
+        keep = (100 * np.minimum(n[x], n[y]) >= percent * np.maximum(n[x], n[y])) & (both * blocks >= need)
+        x, y = ids[x[keep]], ids[y[keep]]
+        kept.append(pa.table({"a": np.minimum(x, y), "b": np.maximum(x, y), "shared": both[keep], "need": need[keep]}))
+    return pa.concat_tables(kept)
+
+
+def _pairs_by_column(owner: np.ndarray, component: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[np.ndarray]:
+    """Pairs of texts in different components, for columns that stand at starts to ends.
 
     Short columns of equal length are paired at once, long ones one by one.
     """
@@ -219,37 +244,48 @@ def _pairs_by_column(ids: np.ndarray, component: np.ndarray, starts: np.ndarray,
     for n in np.unique(lengths[lengths <= 32]):
         i, j = np.triu_indices(n, 1)
         own = starts[lengths == n]
-        for at in range(0, len(own), 1 + 1_000_000 // len(i)):
-            first = own[at : at + 1 + 1_000_000 // len(i), None]
+        for at in range(0, len(own), 1 + PAIRS_AT_ONCE // len(i)):
+            first = own[at : at + 1 + PAIRS_AT_ONCE // len(i), None]
             x, y = (first + i).ravel(), (first + j).ravel()
             apart = component[x] != component[y]
-            x, y = ids[x[apart]], ids[y[apart]]
-            yield np.column_stack([np.minimum(x, y), np.maximum(x, y), np.ones(len(x), np.int64)])
+            yield _packed(owner[x[apart]], owner[y[apart]])
     for a, b in zip(starts[lengths > 32], ends[lengths > 32]):
-        yield _across(ids[a:b], component[a:b])
+        yield from _across(owner[a:b], component[a:b])
 
 
-def _across(ids: np.ndarray, component: np.ndarray) -> np.ndarray:
-    """Pairs (smaller id, larger id, 1) of texts in different components.
+def _across(owner: np.ndarray, component: np.ndarray) -> Iterator[np.ndarray]:
+    """Pairs of texts in different components.
 
     Texts of the largest component are paired with the others only, so the work
     isn't the square of its size.
     """
-    names, place, n = np.unique(component, return_inverse=True, return_counts=True)
-    rest = place != n.argmax()
-    x, y = np.flatnonzero(rest)[:, None], np.arange(len(ids))[None, :]
-    x, y = np.nonzero((place[x] != place[y]) & (~rest[y] | (x < y)))
-    x = np.flatnonzero(rest)[x]
-    return np.column_stack([np.minimum(ids[x], ids[y]), np.maximum(ids[x], ids[y]), np.ones(len(x), np.int64)])
-
-
-def _summed(pairs: list[np.ndarray]) -> np.ndarray:
-    every = np.concatenate(pairs)
-    if not len(every):
-        return every
-    every = every[np.lexsort((every[:, 1], every[:, 0]))]
-    edge = np.flatnonzero(np.concatenate([[True], (every[1:, :2] != every[:-1, :2]).any(axis=1)]))
-    return np.column_stack([every[edge, :2], np.add.reduceat(every[:, 2], edge)])
+    _, place, n = np.unique(component, return_inverse=True, return_counts=True)
+    rest, every = place != n.argmax(), np.arange(len(owner))
+    others, step = np.flatnonzero(rest), 1 + PAIRS_AT_ONCE // len(owner)
+    for at in range(0, len(others), step):
+        x = others[at : at + step, None]
+        i, y = np.nonzero((place[x] != place) & (~rest | (x < every)))
+        yield _packed(owner[x[i, 0]], owner[y])
+
+
+def _packed(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Pairs of 32-bit numbers as one number each, the smaller one in the upper half."""
+    return (np.minimum(x, y).astype(np.uint64) << np.uint64(32)) | np.maximum(x, y)
+
+
+def _counted(pairs: np.ndarray, counts: np.ndarray, more: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct pairs and their counts, with `more` pairs counted in."""
+    if not more:
+        return pairs, counts
+    new, n = np.unique(np.concatenate(more), return_counts=True)
+    if not len(pairs):
+        return new, n
+    at = np.minimum(np.searchsorted(pairs, new), len(pairs) - 1)
+    known = pairs[at] == new
+    counts[at[known]] += n[known]
+    fresh = ~known
+    place = np.searchsorted(pairs, new[fresh])
+    return np.insert(pairs, place, new[fresh]), np.insert(counts, place, n[fresh])
 
 
 def link_similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 75) -> DataFrame:
