@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_export_rows(records: DataFrame, key: str) -> DataFrame:
+def latest_export_rows(records: DataFrame, key: str, *then: str) -> DataFrame:
     """Keep, for each `key`, the rows from its most recent export file.
 
     The most recent file is the one with the greatest ``pulled_at`` among the
-    key's rows, the greater ``export_file`` name breaking ties.  All rows of the
+    key's rows, the greater ``export_file`` name breaking ties, and after it the
+    greatest values of the columns `then`.  All rows of the
     key in that file stay, so a record repeated inside one export stays
     repeated; rows from older exports are dropped.  A missing key is a key of
     its own.
@@ -22,13 +23,10 @@ def latest_export_rows(records: DataFrame, key: str) -> DataFrame:
     moves one row per key and task, and adaptive execution splits a skewed
     join partition.
     """
-    version = F.max(F.struct("pulled_at", "export_file")).alias("_v")
-    latest = records.groupBy(key).agg(version).select(
-        F.col(key).alias("_k"), F.col("_v.pulled_at").alias("_p"), F.col("_v.export_file").alias("_f")
-    )
-    match = (
-        records[key].eqNullSafe(latest["_k"])
-        & (records["pulled_at"] == latest["_p"])
-        & (records["export_file"] == latest["_f"])
-    )
+    version = ["pulled_at", "export_file", *then]
+    latest = records.groupBy(key).agg(F.max(F.struct(*version)).alias("_v"))
+    latest = latest.select(F.col(key).alias("_k"), *[F.col(f"_v.{c}").alias(f"_{c}") for c in version])
+    match = records[key].eqNullSafe(latest["_k"])
+    for c in version:
+        match &= records[c] == latest[f"_{c}"]
     return records.join(latest, match, "left_semi")

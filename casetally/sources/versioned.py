@@ -46,8 +46,8 @@ def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
     return None if v is None else spark.read.parquet(f"{table_dir.rstrip('/')}/v{v}")
 
 
-def commit(spark: SparkSession, table_dir: str, df: DataFrame) -> int:
-    """Write `df` as the next version and return its number."""
-    n = (current_version(spark, table_dir) or 0) + 1
+def commit(spark: SparkSession, table_dir: str, df: DataFrame, number: int | None = None) -> int:
+    """Write `df` as the next version, or as version `number`, and return its number."""
+    n = number or (current_version(spark, table_dir) or 0) + 1
     df.write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/v{n}")
     return n

@@ -8,8 +8,13 @@ micro-batch therefore
 1. stages its raw records under ``staged/batch=<id>`` (a replayed batch
    overwrites its own folder, so replays add nothing),
 2. finds the files touched by the batch that are now complete,
-3. drops those files' footers, types their records and upserts them into the
-   current table, written as a new version (see `casetally.sources.versioned`).
+3. drops those files' footers and writes their typed records under
+   ``applied/v<id + 1>``.
+
+So a batch writes what it brings, not the whole table.  The current table is
+each id's latest export among the applied records (`merged_table`).  After every
+`FOLD_AFTER` batches it is written out under ``merged``, and readers start from
+there.  An unfinished folder is ignored (see `casetally.sources.versioned`).
 
 A gapless prefix of a file looks complete; its last five records are then held
 back as a presumed footer and come in when the file is complete for real.
@@ -24,11 +29,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casetally.operators.current import latest_export_rows
 from casetally.operators.joins import checked_broadcast
-from casetally.plans.ingest import merge_current
 from casetally.sources.exports import CASES, TIMECARDS, ExportKind, ingest, require_columns
 from casetally.sources.locations import run_dir
-from casetally.sources.versioned import commit, file_system, read_current
+from casetally.sources.versioned import commit, committed_versions, current_version, file_system
+
+#: Batches whose records stay apart before they are folded into one table.
+FOLD_AFTER = 50
 
 
 def complete_files(staged: DataFrame) -> DataFrame:
@@ -41,7 +49,7 @@ def complete_files(staged: DataFrame) -> DataFrame:
 
 
 def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, work_dir: str, kind: ExportKind) -> None:
-    """Stage one micro-batch and upsert the export files it completes.
+    """Stage one micro-batch and apply the export files it completes.
 
     Staged records are partitioned by batch and export file, so the records
     of the files a batch touches are read back by partition pruning alone,
@@ -57,9 +65,32 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, work_dir:
     records = staged.join(done, "export_file", "left_semi")
     if records.isEmpty():
         return
-    table_dir = f"{work_dir}/current"
-    merged = merge_current(read_current(spark, table_dir), ingest(records, kind), kind)
-    commit(spark, table_dir, merged.select(*kind.output_columns))
+    number = batch_id + 1
+    commit(spark, f"{work_dir}/applied", ingest(records, kind).withColumn("applied", F.lit(number)), number)
+    if len(_unfolded(spark, work_dir)) >= FOLD_AFTER:
+        commit(spark, f"{work_dir}/merged", _latest(spark, work_dir, kind), number)
+
+
+def _unfolded(spark: SparkSession, work_dir: str) -> list[int]:
+    folded = current_version(spark, f"{work_dir}/merged") or 0
+    return [n for n in committed_versions(spark, f"{work_dir}/applied") if n > folded]
+
+
+def _latest(spark: SparkSession, work_dir: str, kind: ExportKind) -> DataFrame:
+    folded = current_version(spark, f"{work_dir}/merged")
+    paths = [f"{work_dir}/applied/v{n}" for n in _unfolded(spark, work_dir)]
+    if folded is not None:
+        paths.append(f"{work_dir}/merged/v{folded}")
+    if not paths:
+        types = {"date": "date", "line_no": "bigint", "pulled_at": "timestamp"}
+        return spark.createDataFrame([], ", ".join(f"{c} {types.get(c, 'string')}" for c in kind.output_columns))
+    # A file that grew is applied again whole, so its last application has all its records.
+    return latest_export_rows(spark.read.parquet(*paths), kind.key, "applied")
+
+
+def merged_table(spark: SparkSession, work_dir: str, kind: ExportKind) -> DataFrame:
+    """The current table that the merge in `work_dir` maintains; empty before a file is complete."""
+    return _latest(spark, work_dir, kind).select(*kind.output_columns)
 
 
 def start_merge(
@@ -71,7 +102,7 @@ def start_merge(
     on_commit=None,
 ):
     """Start the streaming merge of `source` (a streaming DataFrame of raw
-    export records) into ``<work_dir>/current``; returns the StreamingQuery."""
+    export records) in `work_dir`; returns the StreamingQuery.  `merged_table` reads the result."""
     require_columns(source, kind.required, kind.table)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
@@ -105,16 +136,7 @@ def run_stream_merge(spark: SparkSession, input_path: str, work_dir: str, kind:
     """Run the merge over everything under `input_path` and return the maintained table."""
     query = start_merge(spark, stream_source(spark, input_path, opts.pop("max_files_per_trigger", None)), work_dir, kind, **opts)
     query.awaitTermination()
-    current = read_current(spark, f"{work_dir}/current")
-    if current is None:
-        schema = ", ".join(f"{c} {t}" for c, t in _typed_schema(kind))
-        return spark.createDataFrame([], schema)
-    return current
-
-
-def _typed_schema(kind: ExportKind):
-    types = {"date": "date", "line_no": "bigint", "pulled_at": "timestamp"}
-    return [(c, types.get(c, "string")) for c in kind.output_columns]
+    return merged_table(spark, work_dir, kind)
 
 
 def timecard_stream_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,10 +4,10 @@ timecard export records stream in.
 Both fact streams feed their own streaming merge (`casetally.streaming.merge`),
 so re-pulled records replace older ones and footers are dropped once their
 file is complete.  After every micro-batch of either stream the monthly ratio
-is recomputed from the two current tables and the static roster and committed
+is recomputed from the two merged tables and the static roster and committed
 as a new version of ``<work_dir>/monthly_ratio``.  Re-pulls retract earlier
 counts, which an append-only streaming aggregation cannot express, hence the
-recomputation over the (compact) current tables.
+recomputation over the (compact) merged tables.
 """
 
 from __future__ import annotations
@@ -21,16 +21,14 @@ from casetally.plans.prepared import SupportData
 from casetally.sources.exports import CASES, TIMECARDS, read_table
 from casetally.sources.versioned import commit, read_current
 from casetally.sources.locations import run_dir
-from casetally.streaming.merge import start_merge, stream_source
+from casetally.streaming.merge import merged_table, start_merge, stream_source
 
 
 def refresh_ratio(spark: SparkSession, work_dir: str, roster: DataFrame) -> None:
-    """Recompute the ratio table from the current tables, once both exist."""
+    """Recompute the ratio table from the merged tables; it is empty until cases came in."""
     with _lock:
-        cases = read_current(spark, f"{work_dir}/cases/current")
-        cards = read_current(spark, f"{work_dir}/timecards/current")
-        if cases is None or cards is None:
-            return
+        cases = merged_table(spark, f"{work_dir}/cases", CASES)
+        cards = merged_table(spark, f"{work_dir}/timecards", TIMECARDS)
         d = SupportData.from_current(spark, cases, cards, roster)
         commit(spark, f"{work_dir}/monthly_ratio", monthly_ratio_series_from(d.cases_monthly, d.svc_monthly))
 
