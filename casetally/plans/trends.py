@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import UnsupportedOperationException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from casetally.functions.numeric import percent, rate_per_100
 from casetally.operators.aggregates import ordered
 from casetally.operators.joins import checked_broadcast, null_safe_left_join
 from casetally.plans.dashboard import ALL, NOT_CODED, in_latest_month, select_segment
-from casetally.plans.prepared import SupportData, prepared_sql
+from casetally.plans.prepared import DASHBOARD_FIRST_MONTH, DASHBOARD_UNTIL, SupportData, prepared_sql
 from casetally.plans.team_report import IMPLEMENTATION, team_scorecard_from
 
 
@@ -64,17 +65,19 @@ def quarterly_resolution_change_from(
     )
 
 
-def analyst_monthly_ratio_from(case_current: DataFrame, timecard_current: DataFrame, roster: DataFrame) -> DataFrame:
-    """SVCs per 100 cases per rostered analyst and month of the dashboard window.
+def analyst_monthly_ratio_from(
+    case_current: DataFrame, timecard_current: DataFrame, roster: DataFrame,
+    first_month: dt.date = DASHBOARD_FIRST_MONTH, until: dt.date = DASHBOARD_UNTIL,
+) -> DataFrame:
+    """SVCs per 100 cases per rostered analyst and month, from `first_month` up to, but not including, `until`.
 
     A record counts once however often its analyst is listed: the roster is
     reduced to distinct names and used as a semi-join filter.
     """
     names = checked_broadcast(roster.select("analyst").distinct())
-    lo, hi = dt.date(2020, 8, 1), dt.date(2021, 6, 1)
 
     def monthly(df: DataFrame, name: str) -> DataFrame:
-        rows = df.withColumn("month", floor_month("date")).where(F.col("month").between(F.lit(lo), F.lit(hi)))
+        rows = df.withColumn("month", floor_month("date")).where((F.col("month") >= F.lit(first_month)) & (F.col("month") < F.lit(until)))
         return rows.join(names, "analyst", "left_semi").groupBy("analyst", "month").agg(F.count(F.lit(1)).alias(name))
 
     cases = monthly(case_current, "total_cases")
@@ -165,24 +168,27 @@ def handoff_adjusted_ratio_from(cases_daily: DataFrame, svc_enriched: DataFrame)
     )
 
 
+def _analyst_months(d: SupportData) -> DataFrame:
+    return analyst_monthly_ratio_from(d.case_current, d.timecard_current, d.roster_teams(False), d.first_month, d.until)
+
+
 def volume_regression_rows(d: SupportData, level: str = "analyst") -> DataFrame:
     """Monthly rows of (unit, month, svcs, cases, tenure_months) for the regression.
 
     Units are rostered analysts (``level='analyst'``) or teams.  Months with
     cases but no timecards have 0 SVCs.  Tenure is months from the hire date
-    (mean over the team's analysts for teams); units without one drop out.
+    (mean over the team's analysts for teams); units without one drop out.  An
+    analyst has one row per month, on however many teams the roster lists them.
     """
-    cases = d.cases_monthly.where(F.col("team").isNotNull())
-    svcs = d.svc_monthly
-    unit = "analyst" if level == "analyst" else "team"
-    c = cases.groupBy("team", "analyst", "month").agg(F.count(F.lit(1)).alias("cases"))
-    s = svcs.groupBy("team", "analyst", "month").agg(F.count(F.lit(1)).alias("svcs"))
-    per_analyst = c.join(s, ["team", "analyst", "month"], "left").fillna(0, ["svcs"])
+    if level == "analyst":
+        counts = _analyst_months(d).select("analyst", "month", F.coalesce("total_svcs", F.lit(0)).alias("svcs"), F.col("total_cases").alias("cases"))
+    else:
+        c = d.cases_monthly.where(F.col("team").isNotNull()).groupBy("team", "analyst", "month").agg(F.count(F.lit(1)).alias("cases"))
+        s = d.svc_monthly.groupBy("team", "analyst", "month").agg(F.count(F.lit(1)).alias("svcs"))
+        counts = c.join(s, ["team", "analyst", "month"], "left").fillna(0, ["svcs"])
     start = d.staff_start_dates.where(F.col("startdate").isNotNull()).groupBy("analyst").agg(F.min("startdate").alias("startdate"))
-    with_tenure = per_analyst.join(start, "analyst", "inner").withColumn(
-        "tenure_months", F.months_between("month", "startdate")
-    )
-    if unit == "analyst":
+    with_tenure = counts.join(start, "analyst").withColumn("tenure_months", F.months_between("month", "startdate"))
+    if level == "analyst":
         return with_tenure.select(F.col("analyst").alias("unit"), "month", "svcs", "cases", "tenure_months")
     return with_tenure.groupBy("team", "month").agg(
         F.sum("svcs").alias("svcs"), F.sum("cases").alias("cases"), F.avg("tenure_months").alias("tenure_months")
@@ -209,7 +215,7 @@ def svc_volume_regression_from(d: SupportData, level: str = "analyst") -> DataFr
     estimates = list(model.coefficients) + [model.intercept]
     try:
         errors, tvalues = list(summary.coefficientStandardErrors), list(summary.tValues)
-    except Exception:
+    except UnsupportedOperationException:  # the inputs are collinear
         errors, tvalues = [None] * 3, [None] * 3
     result = [
         (level, t, float(e), None if se is None else float(se), None if tv is None else float(tv),
@@ -238,8 +244,7 @@ def quarterly_resolution_change(
 
 
 def analyst_monthly_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
-    d = SupportData.from_dir(spark, data_dir)
-    return analyst_monthly_ratio_from(d.case_current, d.timecard_current, d.roster_teams(False))
+    return _analyst_months(SupportData.from_dir(spark, data_dir))
 
 
 def ratio_by_tenure(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,3 +50,16 @@ def test_volume_regression_matches_least_squares(spark, medium_dir):
     fit = {r.term: r.estimate for r in trends.svc_volume_regression_from(d, "team").collect()}
     for term, value in zip(("cases", "tenure_months", "intercept"), beta):
         assert math.isclose(fit[term], value, rel_tol=1e-6, abs_tol=1e-6)
+
+
+def test_regression_rows_hold_an_analyst_once_a_month(spark, small_dir):
+    d = SupportData.from_dir(spark, small_dir)
+    assert not d.roster_teams(False).groupBy("analyst").count().where("count > 1").isEmpty()
+    assert trends.volume_regression_rows(d).groupBy("unit", "month").count().where("count > 1").isEmpty()
+
+
+def test_regression_on_collinear_inputs_has_no_standard_errors(spark, small_dir, monkeypatch):
+    rows = spark.createDataFrame([("a", float(i), i, float(i)) for i in range(9)], "unit string, svcs double, cases int, tenure_months double")
+    monkeypatch.setattr(trends, "volume_regression_rows", lambda d, level: rows)
+    fit = trends.svc_volume_regression_from(SupportData.from_dir(spark, small_dir)).collect()
+    assert len(fit) == 3 and all(r.std_error is None and r.t_value is None for r in fit)
