@@ -43,6 +43,14 @@ def test_boilerplate_lines_deplete_documents(documents, prose):
     assert kept == {0, 50, 51, 52, 53, 54}  # the line's first text, and a host where it is rare
 
 
+def test_boilerplate_of_a_large_host(documents, prose):
+    line = prose(1, 60)
+    rows = [(i, f"{line}\n{prose(i, 20)}", "a") for i in range(25)]
+    rows += [(100 + i, f"ka lo mi\n{prose(100 + i, 60)}", "a") for i in range(600)]  # a short line does whole texts no harm
+    kept = {r.doc_id for r in line_frequency.apply_line_rules(documents(rows)).where("kept").collect()}
+    assert kept == {0, *range(100, 700)}
+
+
 def test_apportionment_matches_awards_one_by_one(spark):
     r = random.Random(3)
     votes = [(g, p, float(r.choice([0, 1, 50, 700, 7000])) + r.random()) for g in range(6) for p in "abcdefg"]
