@@ -83,6 +83,7 @@ def mix_sources(
     block: int = 64,
     shard_words: int = 2_000_000,
     seed: int = 17,
+    turn_col: str | None = None,
 ) -> DataFrame:
     """How many words of every document the mix takes, repeats counted.
 
@@ -91,16 +92,16 @@ def mix_sources(
     and shard, where the quota ends, it is a multiple of size.  Missing and
     empty texts have size 0 and are not taken; missing sources are one source.
     The same rows and seed give the same mix, whatever their partitioning.
+    The seeded order is that of `turn_col`, by default the id.
     """
     sizes = docs.select(
         F.col(id_col).alias("_id"),
         F.col(source_col).cast("string").alias("source"),
         tables.word_count(F.col(text_col)).alias("size"),
+        F.xxhash64(F.col(turn_col or id_col), F.lit(seed)).alias("turn"),
     )
     key = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
-    sizes = tables.saved(
-        sizes.withColumns({"source_key": key, "turn": F.xxhash64(F.col("_id"), F.lit(seed))}), "sizes"
-    )
+    sizes = tables.saved(sizes.withColumn("source_key", key), "sizes")
     all_words = sizes.agg(F.sum("size")).first()[0] or 0
     sizes = sizes.withColumn("shard", F.pmod("turn", F.lit(all_words // shard_words + 1)))
     targets = source_targets(sizes, share, float(repeats))
@@ -110,7 +111,7 @@ def mix_sources(
     quotas = strata.join(apportion(strata.select("shard", "source_key", "votes"), "shard", "source_key", block), ["shard", "source_key"])
     words = F.least(F.col("quota") * block, repeats * F.col("stratum_size"))
     quotas = quotas.select("shard", "source_key", "source_size", "target", "stratum_size", words.alias("words"))
-    in_order = W.partitionBy("shard", "source_key").orderBy("turn", "_id", "size").rowsBetween(W.unboundedPreceding, -1)
+    in_order = W.partitionBy("shard", "source_key").orderBy("turn", "size", "_id").rowsBetween(W.unboundedPreceding, -1)
     rounds = F.when(F.col("stratum_size") > 0, F.floor(F.col("words") / F.col("stratum_size"))).otherwise(0)
     last = F.col("words") - rounds * F.col("stratum_size") - F.coalesce(F.sum("size").over(in_order), F.lit(0))
     taken = rounds * F.col("size") + F.greatest(F.least(last, F.col("size")), F.lit(0))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casetally.llm import language_id, piece_nbest, quality_gam, shingle_join, source_mixing
+from casetally.llm import language_id, piece_nbest, quality_gam, shingle_join, source_mixing, tables
 from casetally.sources.locations import run_dir
 
 
@@ -33,20 +33,37 @@ def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """`docs` with a number for each row in `_row`, since ids can be missing or repeated."""
+    return tables.saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of near-duplicate documents, keep the one with the smallest id."""
-    groups = shingle_join.link_similar_texts(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    """Of near-duplicate documents, keep one row: the one with the smallest id, a missing id coming last.
+
+    Different texts stay even if they have the same id or none.  Of rows
+    without words, one stays for each id.
+    """
+    rows = _numbered(docs)
+    groups = shingle_join.link_similar_texts(rows, "_row").join(rows.select("_row", "doc_id"), "_row")
+    wordless = F.col("n_shingles") == 0
+    group = F.when(wordless, F.col("doc_id")).otherwise(F.col("component_id"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_row")).alias("first")
+    kept = groups.groupBy(wordless.alias("wordless"), group.alias("group")).agg(first).select("first._row")
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources come near their target weights.
 
     Where a source's quota ends within a document, the document is taken if at
-    least half of it is.
+    least half of it is.  Rows with the same id, or none, count one by one.
     """
-    taken = source_mixing.mix_sources(docs).where("size > 0").select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("times"))
-    copies = docs.join(taken.where("times > 0"), "doc_id")
+    rows = _numbered(docs)
+    turns = rows.withColumn("_turn", F.coalesce("doc_id", F.xxhash64("text")))
+    taken = source_mixing.mix_sources(turns, "_row", turn_col="_turn").where("size > 0")
+    taken = taken.select("_row", F.round(F.col("taken") / F.col("size")).cast("int").alias("times"))
+    copies = rows.join(taken.where("times > 0"), "_row")
     return copies.withColumn("copy", F.explode(F.sequence(F.lit(1), "times"))).select(docs.columns)
 
 
