@@ -255,13 +255,21 @@ def decode_pieces(encoded: DataFrame, model: str, ids_col: str = "ids", text_col
     names, at = encoded.columns, encoded.columns.index(ids_col)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bytes_of = _segmenter(model).pieces.bytes_of
+        bytes_of = pa.array(_segmenter(model).pieces.bytes_of, pa.large_binary())
         for b in batches:
             for i in range(0, b.num_rows, 500):
                 part = b.slice(i, 500)
-                joined = (None if ids is None else b"".join(map(bytes_of.__getitem__, ids)) for ids in part.column(at).to_pylist())
+                ids = part.column(at)
+                # Taken pieces lie one behind the other, so each text is a range of their bytes.
+                _, ends, joined = bytes_of.take(ids.flatten()).buffers()
+                lengths = ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+                edge = np.frombuffer(ends, np.int64)[np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])].tolist()
+                joined = joined.to_pybytes() if joined else b""
                 # The first piece stands for a space that the text doesn't have.
-                texts = [j if j is None else j.removeprefix(b" ").decode(errors="replace") for j in joined]
+                texts = [
+                    joined[i:j].removeprefix(b" ").decode(errors="replace") if known else None
+                    for i, j, known in zip(edge[:-1], edge[1:], ids.is_valid().to_pylist())
+                ]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*names, text_col])
 
     return encoded.mapInArrow(decode, tables.extended(encoded, f"`{text_col}` string"))
@@ -272,9 +280,15 @@ def default_model() -> str:
 
 
 def document_segmentations(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
-    """The four best segmentations of every document: doc_id, rank, loss, n_pieces and a hash of the ids.
+    """The four best segmentations of every document, decoded again.
+
+    Returns doc_id, rank, loss, n_pieces, ids_hash and text_hash, the hash of the
+    decoded text.  It equals that of the document's text, or of an empty one if
+    that is missing, unless the model lacks pieces for some characters.
 
     `model` defaults to piece_bpe_32k.model in the folder named by TOKENIZER_DIR.
     """
-    found = segment_texts(spark.read.parquet(f"{data_dir}/documents.parquet"), model or default_model())
-    return found.select("doc_id", "rank", "loss", F.size("ids").alias("n_pieces"), F.xxhash64("ids").alias("ids_hash"))
+    model = model or default_model()
+    found = decode_pieces(segment_texts(spark.read.parquet(f"{data_dir}/documents.parquet"), model), model)
+    hashes = [F.xxhash64("ids").alias("ids_hash"), F.xxhash64("text").alias("text_hash")]
+    return found.select("doc_id", "rank", "loss", F.size("ids").alias("n_pieces"), *hashes)

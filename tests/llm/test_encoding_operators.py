@@ -114,6 +114,14 @@ def test_pieces_decode_to_the_text(documents, prose):
     assert all(other.decode(list(r.ids)) == r.text for r in found if r.doc_id == len(ODD))
 
 
+def test_segmented_documents_are_decoded(documents, prose, spark, tmp_path):
+    docs = documents([(i, t, "a") for i, t in enumerate([*ODD[:-1], prose(3, 400)])])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    expected = {r.doc_id: r.h for r in docs.selectExpr("doc_id", "xxhash64(coalesce(text, '')) h").collect()}
+    found = piece_nbest.document_segmentations(spark, str(tmp_path)).collect()
+    assert {r.doc_id for r in found} == set(expected) and all(r.text_hash == expected[r.doc_id] for r in found)
+
+
 def test_neighbours_match_brute_force(spark):
     r = np.random.default_rng(6)
     x = r.normal(size=(3000, 12)).astype(np.float32)
