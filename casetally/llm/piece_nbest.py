@@ -31,6 +31,8 @@ MARK = "▁"
 #: Characters without a piece cost so much more than the worst piece, as in SentencePiece.
 UNKNOWN_PENALTY = 10.0
 _BASE = np.uint64(0x9E3779B97F4A7C15)
+#: Words that a worker keeps the segmentations of: about 300 MB.
+REMEMBERED = 1_000_000
 #: A text's words: each with the spaces before it, and line ends by themselves.
 _WORDS = re.compile(r"\n| +[^ \n]*|[^ \n]+")
 
@@ -142,7 +144,7 @@ class Pieces:
 class Segmenter:
     """Segments texts and remembers words."""
 
-    def __init__(self, path: str, remembered: int = 1_000_000):
+    def __init__(self, path: str, remembered: int):
         self.pieces, self.remembered = Pieces(path), remembered
         self.runners_up = lru_cache(maxsize=200_000)(self._runners_up)
         self._forget()
@@ -213,21 +215,25 @@ class Segmenter:
 
 
 @lru_cache(maxsize=1)
-def _segmenter(path: str) -> Segmenter:
+def _segmenter(path: str, remembered: int = REMEMBERED) -> Segmenter:
     """One segmenter for all tasks that a Python worker runs."""
-    return Segmenter(path)
+    return Segmenter(path, remembered)
 
 
-def segment_texts(docs: DataFrame, model: str, n: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def segment_texts(
+    docs: DataFrame, model: str, n: int = 4, id_col: str = "doc_id", text_col: str = "text", remembered: int = REMEMBERED
+) -> DataFrame:
     """Up to `n` segmentations of every whole text: id, rank (from 1), loss and ids.
 
     loss is how far the score lies behind the best one's.  Equal scores come in
     a fixed order.  Missing and empty texts have one segmentation, without ids.
+    Each worker remembers up to `remembered` words, which changes its time and
+    memory but not the result.
     """
     docs = docs.select(F.col(id_col).alias(id_col), F.col(text_col).cast("string").alias("_text"))
 
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segmenter = _segmenter(model)
+        segmenter = _segmenter(model, remembered)
         for b in batches:
             for block in text_blocks(b.column(1)):
                 rows = np.arange(block.first_row, block.first_row + len(block.offsets) - 1)
