@@ -68,8 +68,11 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The piece ids of every document's best segmentation: doc_id and ids."""
-    return piece_nbest.segment_texts(docs, piece_nbest.default_model(), n=1).select("doc_id", "ids")
+    """The piece ids of every document's best segmentation: doc_id and ids.
+
+    Workers keep fewer words than usual, since they still hold memory from the earlier stages.
+    """
+    return piece_nbest.segment_texts(docs, piece_nbest.default_model(), n=1, remembered=250_000).select("doc_id", "ids")
 
 
 STAGES = [
