@@ -26,19 +26,10 @@ MONTH_NAMES = (
 # Two-digit years from this value up are read as 19xx, the rest as 20xx.
 CENTURY_PIVOT = 69
 
-_NUMERIC = r"^\d{1,2}/\d{1,2}/(\d{2}|\d{4})$"
-_WORDED = r"^[A-Za-z]+\s+\d{1,2},\s*\d{4}$"
-# Separators between the parts of either form: slashes, commas and white space.
-_PARTS = r"[/,\s]+"
-
-
-def _month_lookup() -> Column:
-    pairs = []
-    for number, name in enumerate(MONTH_NAMES, start=1):
-        pairs += [F.lit(name), F.lit(number)]
-        if name[:3] != name:
-            pairs += [F.lit(name[:3]), F.lit(number)]
-    return F.create_map(*pairs)
+_NUMERIC = r"^\d{1,2}/\d{1,2}/(\d{2}|(?!0000)\d{4})$"
+_LAST_CENTURY = rf"/({CENTURY_PIVOT}|[7-9]\d)$"
+_ABBREVIATIONS = "".join(name[:3] for name in MONTH_NAMES)
+_WORDED = rf"(?i)^({'|'.join(f'{name[:3]}({name[3:]})?' for name in MONTH_NAMES)})\s+\d{{1,2}},\s*(?!0000)\d{{4}}$"
 
 
 def parse_mdy(c: Column | str, cleaned: bool = False) -> Column:
@@ -50,32 +41,21 @@ def parse_mdy(c: Column | str, cleaned: bool = False) -> Column:
     four-digit year (``Mar 5, 2021``).  Any other text, and impossible days such
     as 2/30/2021 or 13/1/2021, give null instead of an error.
 
-    The text and its parts are bound to lambda variables, so the expression
-    reads its input once.  Filters on the date can then be pushed down to the
-    scan without copying the text cleaning many times.  Pass ``cleaned=True``
-    for a column already cleaned with `clean_text`.
+    The parts are put in the order year-month-day, which Spark's cast reads
+    without patterns.  All of it runs in generated code, and it is short enough
+    for filters on the date to carry copies of it to the scan.  Pass
+    ``cleaned=True`` for a column already cleaned with `clean_text`.
     """
     if cleaned:
         s = F.col(c) if isinstance(c, str) else c
     else:
         s = clean_text(c)
-
-    def parts(text: Column) -> Column:
-        piece = F.split(text, _PARTS)
-        first = F.get(piece, 0)
-        month = F.when(text.rlike(_NUMERIC), first.try_cast("int")).when(
-            text.rlike(_WORDED), F.element_at(_month_lookup(), F.lower(first))
-        )
-        return F.struct(month.alias("month"), F.get(piece, 1).try_cast("int").alias("day"), F.get(piece, 2).alias("year"))
-
-    def date(p: Column) -> Column:
-        short, number = F.length(p["year"]) == 2, p["year"].try_cast("int")
-        year = number + F.when(short & (number >= CENTURY_PIVOT), 1900).when(short, 2000).otherwise(0)
-        valid = p["month"].between(1, 12) & year.between(1, 9999)
-        start = F.make_date(F.when(valid, year).otherwise(2000), F.when(valid, p["month"]).otherwise(1), F.lit(1))
-        return F.when(valid & p["day"].between(1, F.dayofmonth(F.last_day(start))), F.date_add(start, p["day"] - 1))
-
-    return F.get(F.transform(F.transform(F.array(s), parts), date), 0)
+    century = F.when(s.rlike(_LAST_CENTURY), "19").otherwise("20")
+    year = F.substring(F.concat(century, F.substring_index(s, "/", -1)), -4, 4)
+    numeric = F.concat(year, F.lit("-"), F.translate(F.substring_index(s, "/", 2), "/", "-"))
+    month = ((F.position(F.lower(F.substring(s, 1, 3)), F.lit(_ABBREVIATIONS)) + 2) / 3).cast("int").cast("string")
+    worded = F.concat_ws("-", F.substring(s, -4, 4), month, F.regexp_extract(s, r"(\d{1,2}),", 1))
+    return F.when(s.rlike(_NUMERIC), numeric.try_cast("date")).when(s.rlike(_WORDED), worded.try_cast("date"))
 
 
 def floor_month(c: Column | str) -> Column:

@@ -144,7 +144,7 @@ class Pieces:
 class Segmenter:
     """Segments texts and remembers words."""
 
-    def __init__(self, path: str, remembered: int):
+    def __init__(self, path: str, remembered: int = REMEMBERED):
         self.pieces, self.remembered = Pieces(path), remembered
         self.runners_up = lru_cache(maxsize=200_000)(self._runners_up)
         self._forget()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_export_rows(records: DataFrame, key: str, *then: str) -> DataFrame:
+def latest_export_rows(records: DataFrame, key: str, *then: str, version: tuple[str, ...] = ("pulled_at", "export_file")) -> DataFrame:
     """Keep, for each `key`, the rows from its most recent export file.
 
     The most recent file is the one with the greatest ``pulled_at`` among the
@@ -16,6 +16,10 @@ def latest_export_rows(records: DataFrame, key: str, *then: str) -> DataFrame:
     repeated; rows from older exports are dropped.  A missing key is a key of
     its own.
 
+    Records that carry a number for each export file can name it as the only
+    `version`: its maximum is kept in place while rows are combined, where the
+    maximum of several columns makes Spark sort the rows of each task.
+
     The latest (pulled_at, export_file) per key is an aggregate, combined in
     each task before the shuffle, and the records are kept by a semi join on
     (key, pulled_at, export_file).  Unlike a window over the key, this stays
@@ -23,10 +27,13 @@ def latest_export_rows(records: DataFrame, key: str, *then: str) -> DataFrame:
     moves one row per key and task, and adaptive execution splits a skewed
     join partition.
     """
-    version = ["pulled_at", "export_file", *then]
-    latest = records.groupBy(key).agg(F.max(F.struct(*version)).alias("_v"))
-    latest = latest.select(F.col(key).alias("_k"), *[F.col(f"_v.{c}").alias(f"_{c}") for c in version])
+    version = (*version, *then)
+    if len(version) == 1:
+        latest = records.groupBy(key).agg(F.max(*version).alias(f"_{version[0]}")).withColumnRenamed(key, "_k")
+    else:
+        latest = records.groupBy(key).agg(F.max(F.struct(*version)).alias("_v"))
+        latest = latest.select(F.col(key).alias("_k"), *[F.col(f"_v.{c}").alias(f"_{c}") for c in version])
     match = records[key].eqNullSafe(latest["_k"])
     for c in version:
-        match &= records[c] == latest[f"_{c}"]
+        match &= records[c].eqNullSafe(latest[f"_{c}"])
     return records.join(latest, match, "left_semi")

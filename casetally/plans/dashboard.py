@@ -296,8 +296,13 @@ def run_segment_dashboard(
 
 
 def write_dashboard(d: SupportData, output_dir: str) -> DataFrame:
-    """Write every dashboard panel of `d` under `output_dir`; return the ratio panel."""
+    """Write every dashboard panel of `d` under `output_dir`; return the ratio panel.
+
+    Each source is read once: its typed copy under `output_dir` serves for the
+    footers, the latest exports and the panels.
+    """
     out = output_dir.rstrip("/")
+    d.materialise(f"{out}/prepared", "roster", "typed_cases", "typed_timecards")
     d.materialise(f"{out}/prepared", "cases_monthly", "svc_monthly")
     for name, df in segment_dashboard_tables(d).items():
         write_table(df.coalesce(1), f"{out}/{name}")

@@ -12,7 +12,7 @@ from casetally.operators.aggregates import count_by, ordered, share_by, top_n_wi
 from casetally.plans import team_report as tr
 from casetally.plans.prepared import SupportData, prepared_sql, share_sql
 from casetally.sources.locations import run_dir
-from casetally.sources.sinks import write_csv, write_table
+from casetally.sources.sinks import write_csv, write_once, write_table
 
 # Teams hidden from the Setup Fix share chart after the shares are taken.
 HIDDEN_FROM_FIX_CHART = ("Five Star", "Pune")
@@ -115,7 +115,7 @@ def setup_fix_share_excluding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_subresolution_counts(spark: SparkSession, data_dir: str, csv_path: str | None = None) -> DataFrame:
     """The top sub-resolutions, also written as CSV to `csv_path` (default: a fresh folder under the work folder)."""
-    top = top_subresolution_counts_from(SupportData.from_dir(spark, data_dir).svc_enriched)
+    top = write_once(top_subresolution_counts_from(SupportData.from_dir(spark, data_dir).svc_enriched).coalesce(1), "top-counts")
     write_csv(top, csv_path or run_dir(spark, "top_subresolution_counts"), single_file=True)
     return top
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from casetally.operators.current import latest_export_rows
 from casetally.operators.joins import checked_broadcast
 from casetally.sources.csv_exports import parse_export_files, rejected_files
-from casetally.sources.exports import CASES, TIMECARDS, ExportKind, ingest, read_table
+from casetally.sources.exports import CASES, TIMECARDS, ExportKind, drop_footers, ingest, read_table, typed_export
 from casetally.sources.locations import run_dir
 from casetally.sources.sinks import write_table
 from casetally.sources.versioned import commit, read_current
@@ -61,7 +61,11 @@ def upsert_export(spark: SparkSession, table_dir: str, raw_export: DataFrame, ki
     same export twice, or rerunning after a stop, yields the same table.
     Returns the committed version number.
     """
-    merged = merge_current(read_current(spark, table_dir), ingest(raw_export, kind), kind)
+    stored = read_current(spark, table_dir)
+    if stored is None:
+        merged = latest_export_rows(drop_footers(typed_export(raw_export, kind)), kind.key, version=("version",))
+    else:
+        merged = merge_current(stored, ingest(raw_export, kind), kind)
     return commit(spark, table_dir, merged.select(*kind.output_columns))
 
 

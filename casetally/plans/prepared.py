@@ -24,7 +24,7 @@ from casetally.sources.csv_exports import (
     read_export_csv,
     read_lookup_csv,
 )
-from casetally.sources.exports import CASES, TIMECARDS, ingest, read_table
+from casetally.sources.exports import CASES, TIMECARDS, ExportKind, drop_footers, read_table, typed_export
 from casetally.sources.sinks import write_table
 from casetally.sources.lookups import resolution_owners, roster_teams, staff_start_dates
 
@@ -123,28 +123,51 @@ class SupportData:
     # -- typed and current facts -------------------------------------------------
 
     @cached_property
+    def typed_timecards(self) -> DataFrame:
+        """Every timecard record, typed, report footers included."""
+        return typed_export(self.timecards, TIMECARDS)
+
+    @cached_property
+    def typed_cases(self) -> DataFrame:
+        """Every case record, typed, report footers included."""
+        return typed_export(self.support_cases, CASES)
+
+    @cached_property
+    def versioned_timecards(self) -> DataFrame:
+        """The timecard records with the ``version`` of their export file, a number that grows with the pull time."""
+        return drop_footers(self.typed_timecards)
+
+    @cached_property
+    def versioned_cases(self) -> DataFrame:
+        """The case records with the ``version`` of their export file."""
+        return drop_footers(self.typed_cases)
+
+    @property
     def timecard_records(self) -> DataFrame:
         """Every non-footer timecard record, typed."""
-        return ingest(self.timecards, TIMECARDS)
+        return self.versioned_timecards.select(*TIMECARDS.output_columns)
 
-    @cached_property
+    @property
     def case_records(self) -> DataFrame:
         """Every non-footer case record, typed."""
-        return ingest(self.support_cases, CASES)
+        return self.versioned_cases.select(*CASES.output_columns)
+
+    def _current(self, versioned: DataFrame, kind: ExportKind) -> DataFrame:
+        return latest_export_rows(versioned, kind.key, version=("version",)).select(*kind.output_columns)
 
     @cached_property
     def timecard_current(self) -> DataFrame:
         """Each timecard as its most recent export shows it."""
         if "timecard_current" in self._given:
             return self._given["timecard_current"]
-        return latest_export_rows(self.timecard_records, "svc")
+        return self._current(self.versioned_timecards, TIMECARDS)
 
     @cached_property
     def case_current(self) -> DataFrame:
         """Each case as its most recent export shows it."""
         if "case_current" in self._given:
             return self._given["case_current"]
-        return latest_export_rows(self.case_records, "case_number")
+        return self._current(self.versioned_cases, CASES)
 
     # -- lookups -------------------------------------------------------------------
 

@@ -16,7 +16,7 @@ from casetally.operators.aggregates import count_by, ordered, share_by, top_n_wi
 from casetally.plans.prepared import SupportData, prepared_sql, share_sql
 from casetally.plans.team_report import IMPLEMENTATION, PLATFORM_ADMIN, SETUP_FIX
 from casetally.sources.locations import run_dir
-from casetally.sources.sinks import write_csv, write_numbered_csv, write_table
+from casetally.sources.sinks import write_csv, write_numbered_csv, write_once, write_table
 
 TOP_SHARE_CODES = 15
 
@@ -82,6 +82,7 @@ def snapshot_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _with_csv(shares: DataFrame, path: str, *ties: str) -> DataFrame:
     """`shares`, also written to `path` as CSV with a leading row number, greatest share first."""
+    shares = write_once(shares.coalesce(1), "shares")
     write_numbered_csv(shares, path, [F.col("per").desc(), *[F.col(c).asc_nulls_last() for c in ties]])
     return shares
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casetally.functions.numeric import rate_per_100
@@ -159,12 +159,14 @@ def share_by_owner_from(rows: DataFrame) -> DataFrame:
 def top_subresolutions_max_month_from(svc_enriched: DataFrame, n: int = 10) -> DataFrame:
     """Top ten sub-resolutions by count in the greatest year and the greatest
     month number, the two maxima taken independently; ties kept."""
-    maxima = svc_enriched.agg(F.max(F.year("date")).alias("_y"), F.max(F.month("date")).alias("_m"))
-    coded = svc_enriched.where(F.col("subresolution").isNotNull())
-    rows = coded.join(
-        F.broadcast(maxima), (F.year(coded["date"]) == maxima["_y"]) & (F.month(coded["date"]) == maxima["_m"]), "left_semi"
+    by_month = svc_enriched.groupBy(F.year("date").alias("_y"), F.month("date").alias("_m"), "subresolution").agg(
+        F.count(F.lit(1)).alias("total")
     )
-    return ordered(top_n_with_ties(count_by(rows, "subresolution", "total"), "total", n), "total", "subresolution")
+    # The maxima are taken over the counts, so the timecards are planned once.
+    everything = Window.partitionBy()
+    latest = by_month.withColumns({"_last_y": F.max("_y").over(everything), "_last_m": F.max("_m").over(everything)})
+    rows = latest.where((F.col("_y") == F.col("_last_y")) & (F.col("_m") == F.col("_last_m")) & F.col("subresolution").isNotNull())
+    return ordered(top_n_with_ties(rows.select("subresolution", "total"), "total", n), "total", "subresolution")
 
 
 # -- the report job -----------------------------------------------------------------------

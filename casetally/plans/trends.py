@@ -18,6 +18,7 @@ from casetally.operators.joins import checked_broadcast, null_safe_left_join
 from casetally.plans.dashboard import ALL, NOT_CODED, in_latest_month, select_segment
 from casetally.plans.prepared import DASHBOARD_FIRST_MONTH, DASHBOARD_UNTIL, SupportData, prepared_sql
 from casetally.plans.team_report import IMPLEMENTATION, team_scorecard_from
+from casetally.sources.sinks import write_once
 
 
 
@@ -234,7 +235,8 @@ def not_coded_share_by_team(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recent_not_coded(spark: SparkSession, data_dir: str) -> DataFrame:
-    return recent_not_coded_from(SupportData.from_dir(spark, data_dir).svc_monthly)
+    """Uncoded timecards of the latest dashboard month; the prepared timecards are computed once and read twice."""
+    return recent_not_coded_from(write_once(SupportData.from_dir(spark, data_dir).svc_monthly, "svc-monthly"))
 
 
 def quarterly_resolution_change(

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casetally.functions.dates import parse_mdy
-from casetally.functions.text import clean_text
+from casetally.functions.text import clean_text, trim_space
 from casetally.operators.joins import checked_broadcast
+from casetally.sources.sinks import write_once
 
 # Number of trailing records in every export file that form the report footer.
 FOOTER_RECORDS = 5
@@ -109,46 +110,58 @@ def footer_cutoffs(raw: DataFrame) -> DataFrame:
     return last_lines.groupBy("export_file").agg(F.min("line_no").alias("footer_from"))
 
 
+def export_files(raw: DataFrame) -> DataFrame:
+    """One row per export file: ``export_file``, ``footer_from`` and ``version``.
+
+    Versions number the files by pull time, then name, so the latest of several
+    exports is the greatest number.  A missing pull time counts as the earliest.
+    """
+    pulled = raw.groupBy("export_file").agg(F.max("pulled_at").alias("_pulled"))
+    in_order = Window.partitionBy().orderBy(F.col("_pulled").asc_nulls_first(), "export_file")
+    return (
+        footer_cutoffs(raw).join(pulled, "export_file")
+        .select("export_file", "footer_from", F.row_number().over(in_order).cast("bigint").alias("version"))
+    )
+
+
 def drop_footers(raw: DataFrame) -> DataFrame:
-    """Drop the five-record report footer at the end of every export file.
+    """Drop the five-record report footer at the end of every export file; adds the file's ``version``.
 
-    The per-file cutoff table has one row per export file and is broadcast
+    The table of files is computed once, when this is called, and broadcast
     after its size is checked, so the fact rows are filtered where they are
     read, without a shuffle.
     """
-    cutoffs = checked_broadcast(footer_cutoffs(raw))
-    return (
-        raw.join(cutoffs, "export_file", "inner")
-        .where(F.col("line_no") < F.col("footer_from"))
-        .drop("footer_from")
-    )
+    files = checked_broadcast(write_once(export_files(raw), "export-files"))
+    return raw.join(files, "export_file", "inner").where(F.col("line_no") < F.col("footer_from")).drop("footer_from")
 
 
 def export_records(raw: DataFrame, kind: ExportKind) -> DataFrame:
     """Data records of the raw export table: columns checked, footers dropped, text untouched."""
     require_columns(raw, kind.required, kind.table)
-    return drop_footers(raw.select(*kind.required))
+    return drop_footers(raw.select(*kind.required)).drop("version")
 
 
 def typed_records(records: DataFrame, kind: ExportKind, keep_raw_date: bool = False) -> DataFrame:
     """Clean text and parse the date of export data records.
 
     Every string is trimmed, and empty strings and the text NA become null.
-    Rows whose date is missing or unreadable stay, with a null date.  The date
-    is parsed from the already cleaned text (a second projection that Spark
-    keeps separate, so the cleaning runs once per value).
+    Rows whose date is missing or unreadable stay, with a null date.
     """
-    cleaned = records.select(
-        *[clean_text(raw).alias(typed) for raw, typed in kind.text_columns],
-        clean_text(kind.raw_date).alias("raw_date"),
-        *EXPORT_METADATA,
-    )
-    out = [parse_mdy("raw_date", cleaned=True).alias("date") if name == "date" else F.col(name) for name in kind.output_columns]
+    typed = {name: clean_text(raw) for raw, name in kind.text_columns}
+    # Neither an empty text nor NA is a date, so trimming is enough.
+    typed["date"] = parse_mdy(trim_space(kind.raw_date), cleaned=True)
+    out = [typed.get(name, F.col(name)).alias(name) for name in kind.output_columns]
     if keep_raw_date:
-        out.append(F.col("raw_date"))
-    return cleaned.select(*out)
+        out.append(clean_text(kind.raw_date).alias("raw_date"))
+    return records.select(*out)
+
+
+def typed_export(raw: DataFrame, kind: ExportKind) -> DataFrame:
+    """Every record of the raw export table typed, report footers included."""
+    require_columns(raw, kind.required, kind.table)
+    return typed_records(raw.select(*kind.required), kind)
 
 
 def ingest(raw: DataFrame, kind: ExportKind) -> DataFrame:
     """Typed table of every non-footer export record; repeated ids and records all stay."""
-    return typed_records(export_records(raw, kind), kind)
+    return drop_footers(typed_export(raw, kind)).select(*kind.output_columns)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from casetally.sources.locations import run_dir
+
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write a Parquet table, replacing what was there.
@@ -18,6 +20,17 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
+def write_once(df: DataFrame, name: str) -> DataFrame:
+    """Write `df` into a fresh folder of the session's work folder and read it back.
+
+    What several steps of one call share is then computed once, and a later
+    call computes it anew.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write CSV with a header, quoting only where needed and missing values as NA.
 
