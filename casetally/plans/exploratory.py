@@ -82,9 +82,13 @@ def exploratory_tables(d: SupportData) -> dict[str, DataFrame]:
 
 
 def run_exploratory_report(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Write the exploratory report of the tables in `data_dir`; see `write_exploratory_report`."""
+    return write_exploratory_report(SupportData.from_dir(spark, data_dir), output_dir)
+
+
+def write_exploratory_report(d: SupportData, output_dir: str) -> DataFrame:
     """Write every exploratory table under `output_dir` (the top sub-resolution
     counts and the scorecard also as CSV) and return the team SVC shares."""
-    d = SupportData.from_dir(spark, data_dir)
     out = output_dir.rstrip("/")
     d.materialise(f"{out}/prepared", "svc_enriched")
     tables = exploratory_tables(d)
@@ -92,7 +96,7 @@ def run_exploratory_report(spark: SparkSession, data_dir: str, output_dir: str)
         write_table(df.coalesce(1), f"{out}/{name}")
     write_csv(tables["top_subresolution_counts"], f"{out}/top_subresolution_counts.csv", single_file=True)
     write_csv(tables["team_scorecard"], f"{out}/team_scorecard.csv", single_file=True)
-    return spark.read.parquet(f"{out}/svc_share_by_team")
+    return d.spark.read.parquet(f"{out}/svc_share_by_team")
 
 
 def exploratory_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,6 +55,11 @@ def snapshot_tables(d: SupportData, snap: DataFrame | None = None) -> dict[str,
 
 
 def run_snapshot_export(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Write the snapshot of the tables in `data_dir`; see `write_snapshot`."""
+    return write_snapshot(SupportData.from_dir(spark, data_dir), output_dir)
+
+
+def write_snapshot(d: SupportData, output_dir: str) -> DataFrame:
     """Write the snapshot as CSV (header, missing values as NA) and the four
     share summaries as numbered CSV files; return the snapshot.
 
@@ -63,10 +68,9 @@ def run_snapshot_export(spark: SparkSession, data_dir: str, output_dir: str) ->
     shuffle runs once, nothing large stays cached, and a lost executor costs a
     re-read of files rather than a rerun of the joins.
     """
-    d = SupportData.from_dir(spark, data_dir)
     out = output_dir.rstrip("/")
     write_table(d.snapshot, f"{out}/table")
-    snap = spark.read.parquet(f"{out}/table")
+    snap = d.spark.read.parquet(f"{out}/table")
     write_csv(snap, f"{out}/snapshot")
     for name, df in snapshot_tables(d, snap).items():
         order = [F.col("per").desc(), *[F.col(c).asc_nulls_last() for c in df.columns if c != "per"]]

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from casetally.functions.dates import floor_month
 from casetally.functions.numeric import rate_per_100
 from casetally.operators.aggregates import count_by, ordered, pivot_counts, row_total, share_by, top_n_with_ties
 from casetally.plans.dashboard import ALL, NOT_CODED, select_segment
@@ -169,6 +170,22 @@ def top_subresolutions_max_month_from(svc_enriched: DataFrame, n: int = 10) -> D
     return ordered(top_n_with_ties(rows.select("subresolution", "total"), "total", n), "total", "subresolution")
 
 
+def svc_subtotals_from(svc_enriched: DataFrame) -> DataFrame:
+    """Timecards by team, owning group and month, with the subtotal of every combination of these.
+
+    ``all_teams``, ``all_owners`` and ``all_months`` mark what is summed over,
+    which tells a subtotal from timecards without an owner.  The timecards are
+    counted once; the subtotals come from those counts.
+    """
+    levels = {"team": "all_teams", "owner": "all_owners", "month": "all_months"}
+    counts = svc_enriched.groupBy("team", "owner", floor_month("date").alias("month")).agg(F.count(F.lit(1)).alias("_n"))
+    summed_over = [(F.grouping(level) == 1).alias(name) for level, name in levels.items()]
+    subtotals = counts.cube(*levels).agg(*summed_over, F.sum("_n").alias("total"))
+    return subtotals.select(*levels, *levels.values(), "total").orderBy(
+        *[F.desc(name) for name in levels.values()], *[F.col(level).asc_nulls_last() for level in levels]
+    )
+
+
 # -- the report job -----------------------------------------------------------------------
 
 
@@ -194,14 +211,18 @@ def team_report_tables(d: SupportData) -> dict[str, DataFrame]:
 
 
 def run_team_report(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Write the team report of the tables in `data_dir`; see `write_team_report`."""
+    return write_team_report(SupportData.from_dir(spark, data_dir), output_dir)
+
+
+def write_team_report(d: SupportData, output_dir: str) -> DataFrame:
     """Build the prepared inputs once, write every report table under
     `output_dir`, and return the scorecard."""
-    d = SupportData.from_dir(spark, data_dir)
     out = output_dir.rstrip("/")
     d.materialise(f"{out}/prepared", "svc_enriched", "svc_coded", "cases_daily")
     for name, df in team_report_tables(d).items():
         write_table(df.coalesce(1), f"{out}/{name}")
-    return spark.read.parquet(f"{out}/team_scorecard")
+    return d.spark.read.parquet(f"{out}/team_scorecard")
 
 
 # -- path-level entry points ------------------------------------------------------------------
@@ -218,6 +239,10 @@ def team_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return team_scorecard_from(d.cases_daily, d.svc_enriched)
 
 
+def svc_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return svc_subtotals_from(SupportData.from_dir(spark, data_dir).svc_enriched)
+
+
 def case_share_by_team(spark: SparkSession, data_dir: str) -> DataFrame:
     return case_share_by_team_from(SupportData.from_dir(spark, data_dir).cases_daily)
 
@@ -352,3 +377,10 @@ counts AS (SELECT subresolution, count(*) AS total FROM svc_enriched
              AND month(date) = (SELECT max(month(date)) FROM svc_enriched)
            GROUP BY subresolution)""",
 )
+SVC_SUBTOTALS_SQL = prepared_sql(
+    """
+SELECT team, owner, month, grouping(team) = 1 AS all_teams, grouping(owner) = 1 AS all_owners, grouping(month) = 1 AS all_months,
+       count(*) AS total
+FROM (SELECT team, owner, CAST(date_trunc('month', date) AS DATE) AS month FROM svc_enriched)
+GROUP BY CUBE (team, owner, month)"""
+)

@@ -17,6 +17,13 @@ def excluded_groups(keep_tam: bool) -> tuple[str, ...]:
     return tuple(g for g in NON_REPORTING if not (keep_tam and g == "TAM"))
 
 
+def listed_analysts(roster: DataFrame) -> DataFrame:
+    """Every roster line as ``analyst`` (first and last name) and ``team``, non-reporting groups included."""
+    require_columns(roster, ("first", "last", "team"), "roster")
+    first, last, team = (clean_text(c) for c in ("first", "last", "team"))
+    return roster.select(full_name(first, last).alias("analyst"), team.alias("team"))
+
+
 def roster_teams(roster: DataFrame, keep_tam: bool = False) -> DataFrame:
     """Analyst-to-team lookup: ``analyst`` (first and last name) and ``team``.
 
@@ -24,12 +31,7 @@ def roster_teams(roster: DataFrame, keep_tam: bool = False) -> DataFrame:
     team stay, and repeated rows and names are kept: an analyst listed on two
     teams counts on both, as in the source reports.
     """
-    require_columns(roster, ("first", "last", "team"), "roster")
-    first, last, team = (clean_text(c) for c in ("first", "last", "team"))
-    return (
-        roster.select(full_name(first, last).alias("analyst"), team.alias("team"))
-        .where(not_in("team", excluded_groups(keep_tam)))
-    )
+    return listed_analysts(roster).where(not_in("team", excluded_groups(keep_tam)))
 
 
 def staff_start_dates(staff: DataFrame) -> DataFrame:
