@@ -86,7 +86,9 @@ def _parsed(text: Column) -> dict[str, Column]:
     """Header fields and payload of a record whose text begins after the version line."""
     header = F.substring_index(text, END, 1)
     named = lambda name: F.nullif(F.regexp_extract(header, rf"(?im)^{name}:[ \t]*([^\r\n]*)", 1), F.lit(""))
-    length = named("Content-Length").try_cast("long")
+    # No row holds a longer block, so a greater or negative length isn't that of a record.
+    length = named("Content-Length").try_cast("int").cast("long")
+    length = F.when(length >= 0, length)
     start = F.octet_length(header) + len(END)
     block = F.substring(text.cast("binary"), start + 1, length.cast("int"))
     http = F.octet_length(F.substring_index(block.cast("string"), END, 1)) + len(END)
@@ -189,7 +191,9 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     responses = records.where("record_type = 'response'")
     full = responses.select(F.col("page_id").alias("refers_to"), F.col("payload_bytes").alias("full_bytes"), F.col("payload_digest").alias("full_digest"))
-    revisits = records.where("record_type = 'revisit'").drop("payload_bytes", "payload_digest").join(full, "refers_to")
+    # A page that is listed twice has two responses; either one will do.
+    full = full.withColumn("stated_digest", F.col("full_digest")).distinct()
+    revisits = records.where("record_type = 'revisit'").drop("payload_bytes", "payload_digest").join(full, ["refers_to", "stated_digest"])
     revisits = revisits.withColumnsRenamed({"full_bytes": "payload_bytes", "full_digest": "payload_digest"})
     columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
     return responses.select(columns).unionByName(revisits.select(columns))
