@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 from casetally.llm import tables
 
 WEIGHTS = (3, 1, 2)
-#: Most blocks by which a source's award can differ from its exact share.
-SLACK = 3
 
 
 def source_targets(sizes: DataFrame, share: float, repeats: float, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
@@ -53,16 +51,23 @@ def source_targets(sizes: DataFrame, share: float, repeats: float, weights: tupl
 def apportion(votes: DataFrame, group: str, party: str, block: int) -> DataFrame:
     """Sainte-Laguë awards per `group`: `quota` blocks for each `party` by its `votes` (words wanted).
 
-    As many blocks are awarded as the group's votes hold, rounded.  An award
-    differs from a party's exact share by at most `SLACK`, so only the quotients
-    around that share compete and the number of rows doesn't depend on quotas.
+    As many blocks are awarded as the group's votes hold, rounded.  In the end
+    every party has votes / divisor blocks, rounded, for a divisor common to the
+    group.  As rounding moves each of n parties by at most half a block, the
+    divisor lies between votes / (blocks + n / 2) and votes / (blocks - n / 2) of
+    the group.  Only the quotients between these bounds compete: about two for
+    each party, however large the quotas are.
     """
     total = F.sum("votes").over(W.partitionBy(group))
     seats = F.round(total / block)
-    share = F.when(total > 0, F.col("votes") / total * seats).otherwise(0.0)
-    v = votes.withColumns({"seats": seats, "sure": F.greatest(F.floor(share) - SLACK, F.lit(0))})
+    rounding = F.count(F.when(F.col("votes") > 0, 1)).over(W.partitionBy(group)) / 2
+    awarded = lambda blocks: F.when(total > 0, F.col("votes") / total * blocks).otherwise(0.0)
+    # One block more on either side allows for the precision of the divisions.
+    v = votes.withColumns({
+        "seats": seats, "sure": F.greatest(F.floor(awarded(seats - rounding) - 0.5) - 1, F.lit(0)), "most": F.ceil(awarded(seats + rounding) + 0.5) + 1,
+    })
     v = v.withColumn("rest", F.col("seats") - F.sum("sure").over(W.partitionBy(group)))
-    bids = v.withColumn("bid", F.explode(F.sequence(F.lit(0), F.lit(2 * SLACK + 1))))
+    bids = v.withColumn("bid", F.explode(F.sequence(F.lit(0).cast("long"), F.col("most") - F.col("sure"))))
     quotient = F.col("votes") / (2 * (F.col("sure") + F.col("bid")) + 1)
     rank = F.row_number().over(W.partitionBy(group).orderBy(F.desc(quotient), party, "bid"))
     won = F.sum(F.when((F.col("rank") <= F.col("rest")) & (F.col("votes") > 0), 1).otherwise(0))
