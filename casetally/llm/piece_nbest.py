@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import heapq
 import os
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain, count
@@ -24,17 +23,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetally.llm import tables
-from casetally.llm.text_blocks import text_blocks
-from casetally.llm.token_shards import Places
+from casetally.llm.text_blocks import TextBlock, text_blocks
+from casetally.llm.word_store import Growing, WordPlaces, hash_words, stretches
 
 MARK = "▁"
 #: Characters without a piece cost so much more than the worst piece, as in SentencePiece.
 UNKNOWN_PENALTY = 10.0
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-#: Words that a worker keeps the segmentations of: about 300 MB.
+#: Words that a worker keeps the segmentations of: about 100 MB.
 REMEMBERED = 1_000_000
-#: A text's words: each with the spaces before it, and line ends by themselves.
-_WORDS = re.compile(r"\n| +[^ \n]*|[^ \n]+")
 
 
 class Pieces:
@@ -82,9 +79,11 @@ class Pieces:
         return [self.byte_ids.get(b, self.unknown) for b in character.encode()] if self.byte_ids else [self.unknown]
 
     def viterbi(self, words: list[str]) -> tuple[list[list[int]], np.ndarray]:
-        """For words of one length: the best ids, and how far the second best score lies behind (infinity: there is none)."""
+        """For words from the longest to the shortest: the best ids, and how far the second best score lies behind (infinity: there is none)."""
         m, n = len(words), len(words[0])
-        codes = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32).reshape(m, n).astype(np.uint64) + np.uint64(1)
+        sizes = np.fromiter(map(len, words), np.int64, m)
+        codes = np.zeros((m, n), np.uint64)
+        codes[np.arange(n) < sizes[:, None]] = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32) + np.uint64(1)
         hashes, powers = [np.zeros(m, np.uint64)], [np.uint64(1)]
         for j in range(n):
             hashes.append(hashes[-1] * _BASE + codes[:, j])
@@ -93,15 +92,16 @@ class Pieces:
         piece, length = np.full((n + 1, m), -1), np.ones((n + 1, m), np.int64)
         best[0] = 0
         for j in range(1, n + 1):
+            long_enough = np.searchsorted(-sizes, -j, "right")
             for k in range(1, min(j, self.longest) + 1):
-                keys = hashes[j] - hashes[j - k] * powers[k]
+                keys = hashes[j][:long_enough] - hashes[j - k][:long_enough] * powers[k]
                 rows = np.flatnonzero(self.maybe[self._slot(keys)])
                 at = np.minimum(np.searchsorted(self.keys, keys[rows]), len(self.keys) - 1)
                 known = self.keys[at] == keys[rows]
                 rows, at = rows[known], at[known]
                 ids, scores = self.key_ids[at], self.key_scores[at]
                 if k == 1:
-                    missing = np.setdiff1d(np.arange(m), rows, assume_unique=True)
+                    missing = np.setdiff1d(np.arange(long_enough), rows, assume_unique=True)
                     rows, ids = np.concatenate([rows, missing]), np.concatenate([ids, np.full(len(missing), -1)])
                     scores = np.concatenate([scores, np.full(len(missing), self.no_piece)])
                 first, next_best = best[j - k, rows] + scores, second[j - k, rows] + scores
@@ -109,7 +109,8 @@ class Pieces:
                 second[j, rows] = np.maximum(np.maximum(second[j, rows], next_best), np.minimum(best[j, rows], first))
                 best[j, rows] = np.maximum(best[j, rows], first)
                 piece[j, rows[better]], length[j, rows[better]] = ids[better], k
-        return [self._back(w, piece[:, i], length[:, i]) for i, w in enumerate(words)], best[n] - second[n]
+        every = np.arange(m)
+        return [self._back(w, piece[:, i], length[:, i]) for i, w in enumerate(words)], best[sizes, every] - second[sizes, every]
 
     def _back(self, word: str, piece: np.ndarray, length: np.ndarray) -> list[int]:
         out, j = [], len(word)
@@ -130,90 +131,104 @@ class Pieces:
                 elif i == j - 1:
                     ends[j].append((i, self.no_piece, tuple(self.spelled(part))))
             forward[j] = max(forward[i] + score for i, score, _ in ends[j])
+        # Scores this close tie; of those the path nearest to the word's start goes on, so ties don't fan out.
+        rank = lambda score: -round(score, 9)
         turn, found = count(), []
-        queue = [(-forward[-1], next(turn), 0.0, len(word), ())]
+        queue = [(rank(forward[-1]), len(word), next(turn), 0.0, None)]
         while queue and len(found) < n:
-            _, _, behind, j, ids = heapq.heappop(queue)
+            _, j, _, behind, path = heapq.heappop(queue)
             if not j:
-                found.append((behind, ids))
+                ids = []
+                while path:
+                    own, path = path
+                    ids += own
+                found.append((behind, tuple(ids)))
             for i, score, own in ends[j]:
-                heapq.heappush(queue, (-(forward[i] + score + behind), next(turn), score + behind, i, own + ids))
-        return found
+                heapq.heappush(queue, (rank(forward[i] + score + behind), i, next(turn), score + behind, (own, path)))
+        return sorted(found, key=lambda f: -f[0])
 
 
 class Segmenter:
-    """Segments texts and remembers words."""
+    """Segments texts and remembers words, which it tells apart by 64-bit hashes."""
 
     def __init__(self, path: str, remembered: int = REMEMBERED):
         self.pieces, self.remembered = Pieces(path), remembered
-        self.runners_up = lru_cache(maxsize=200_000)(self._runners_up)
+        self.n_best = lru_cache(maxsize=20_000)(self.pieces.n_best)
         self._forget()
 
     def _forget(self) -> None:
-        self.place, self.ids = Places(), np.zeros(0, np.int32)
-        self.starts, self.lengths, self.gaps = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
-
-    def _learn(self) -> None:
-        new, self.place.new = self.place.new, []
-        by_length: dict[int, list[int]] = {}
-        for i, w in enumerate(new):
-            by_length.setdefault(len(w), []).append(i)
+        self.places, self.ids = WordPlaces(), Growing(np.int32)
+        self.starts, self.lengths, self.gaps = Growing(np.int64), Growing(np.int32), Growing(np.float64)
+
+    def _learn(self, new: list[str]) -> None:
         ids, gaps = [[]] * len(new), np.zeros(len(new))
-        for n, rows in by_length.items():
-            if n > 64:
-                for i in rows:
-                    two = self.pieces.n_best(new[i], 2)
-                    ids[i], gaps[i] = two[0][1], two[0][0] - two[1][0] if len(two) > 1 else np.inf
-                continue
-            for at in range(0, len(rows), 20_000):
-                part = rows[at : at + 20_000]
-                found, gaps[part] = self.pieces.viterbi([new[i] for i in part])
-                for i, one in zip(part, found):
-                    ids[i] = one
+        order = sorted(range(len(new)), key=lambda i: -len(new[i]))
+        long = sum(len(w) > 64 for w in new)
+        for i in order[:long]:
+            two = self.pieces.n_best(new[i], 2)
+            ids[i], gaps[i] = two[0][1], two[0][0] - two[1][0] if len(two) > 1 else np.inf
+        for at in range(long, len(order), 5000):
+            part = order[at : at + 5000]
+            found, gaps[part] = self.pieces.viterbi([new[i] for i in part])
+            for i, one in zip(part, found):
+                ids[i] = one
         lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
-        self.lengths, self.gaps = np.concatenate([self.lengths, lengths]), np.concatenate([self.gaps, gaps])
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), np.int32, int(lengths.sum()))])
-
-    def _runners_up(self, word: str, n: int) -> list[tuple[float, tuple[int, ...]]]:
-        """Up to `n` (loss, ids) of a word besides the segmentation that is remembered for it."""
-        at = self.place[word]
-        own = tuple(self.ids[self.starts[at] : self.starts[at] + self.lengths[at]].tolist())
-        found = self.pieces.n_best(word, n + 1)
-        return [(found[0][0] - score, ids) for score, ids in found if ids != own][:n]
-
-    def segment(self, texts: list[str], n: int) -> Iterator[list[tuple[float, np.ndarray]]]:
+        self.starts.extend(self.ids.used + np.cumsum(lengths) - lengths)
+        self.lengths.extend(lengths)
+        self.gaps.extend(gaps)
+        self.ids.extend(np.fromiter(chain.from_iterable(ids), np.int32, int(lengths.sum())))
+
+    def segment(self, block: TextBlock, n: int) -> Iterator[list[tuple[float, np.ndarray]]]:
         """For each text up to `n` pairs of loss against the best score and ids, best first."""
-        if len(self.place) > self.remembered:
+        if self.lengths.used > self.remembered:
             self._forget()
-            self.runners_up.cache_clear()
-        split = [_WORDS.findall(" " + t) if t else [] for t in texts]
-        last = np.cumsum([0, *map(len, split)])
-        places = np.fromiter(map(self.place.__getitem__, chain.from_iterable(split)), np.int64, last[-1])
-        self._learn()
-        for words, i, j in zip(split, last[:-1], last[1:]):
+        block, starts = _spaced(block)
+        ends = np.append(starts[1:], len(block.data))
+        places, new = self.places.find(hash_words(block, starts, ends, fold=False), self.lengths.used)
+        raw = block.data.tobytes()
+        self._learn([raw[i:j].decode() for i, j in zip(starts[new].tolist(), ends[new].tolist())])
+        last = np.searchsorted(starts, block.offsets)
+        for i, j in zip(last[:-1], last[1:]):
             at = places[i:j]
-            lengths = self.lengths[at]
-            ends = np.cumsum(lengths)
-            ids = self.ids[np.repeat(self.starts[at] - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)]
+            lengths = self.lengths.values[at]
+            ids = stretches(self.ids.values, self.starts.values[at], lengths)
             out = [(0.0, ids)]
             if n > 1 and len(at):
                 # Only the n - 1 words that lose least can differ in the n best segmentations.
-                gaps = self.gaps[at]
+                gaps, after = self.gaps.values[at], np.cumsum(lengths)
                 near = np.argpartition(gaps, n - 2)[: n - 1] if len(at) >= n else np.arange(len(at))
                 mixes: list[tuple[float, tuple]] = [(0.0, ())]
                 for w in sorted(near[np.isfinite(gaps[near])].tolist()):
-                    others = [(loss + more, (*changed, (w, own))) for more, own in self.runners_up(words[w], n - 1) for loss, changed in mixes]
+                    found = self.n_best(raw[starts[i + w] : ends[i + w]].decode(), n)
+                    best = tuple(ids[after[w] - lengths[w] : after[w]].tolist())
+                    runners_up = [(found[0][0] - score, own) for score, own in found if own != best][: n - 1]
+                    others = [(loss + more, (*changed, (w, own))) for more, own in runners_up for loss, changed in mixes]
                     mixes = sorted([*mixes, *others], key=lambda x: x[0])[:n]
                 for loss, changed in mixes[1:]:
                     parts, done = [], 0
                     for w, own in changed:
-                        parts += [ids[done : ends[w] - lengths[w]], np.array(own, np.int32)]
-                        done = ends[w]
+                        parts += [ids[done : after[w] - lengths[w]], np.array(own, np.int32)]
+                        done = after[w]
                     out.append((loss, np.concatenate([*parts, ids[done:]])))
             yield out
 
 
+def _spaced(block: TextBlock) -> tuple[TextBlock, np.ndarray]:
+    """The texts with a space before each that isn't empty, and where their words start.
+
+    A word has the spaces before it, and a line end is a word by itself.
+    """
+    filled = np.diff(block.offsets) > 0
+    data = np.insert(block.data, block.offsets[:-1][filled], ord(" "))
+    offsets = block.offsets + np.concatenate([[0], np.cumsum(filled)])
+    space, line_end = data == ord(" "), data == ord("\n")
+    begins = line_end | space
+    begins[1:] &= line_end[1:] | ~space[:-1]
+    begins[1:] |= line_end[:-1] & ~space[1:]
+    begins[offsets[:-1][filled]] = True
+    return TextBlock(block.first_row, data, offsets), np.flatnonzero(begins)
+
+
 @lru_cache(maxsize=1)
 def _segmenter(path: str, remembered: int = REMEMBERED) -> Segmenter:
     """One segmenter for all tasks that a Python worker runs."""
@@ -237,8 +252,7 @@ def segment_texts(
         for b in batches:
             for block in text_blocks(b.column(1)):
                 rows = np.arange(block.first_row, block.first_row + len(block.offsets) - 1)
-                texts = [t or "" for t in b.column(1).slice(block.first_row, len(rows)).to_pylist()]
-                found = list(segmenter.segment(texts, n))
+                found = list(segmenter.segment(block, n))
                 own, flat = np.repeat(rows, [len(f) for f in found]), [x for f in found for x in f]
                 ranks = np.concatenate([np.arange(1, len(f) + 1, dtype=np.int32) for f in found])
                 ids = pa.ListArray.from_arrays(

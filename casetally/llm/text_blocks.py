@@ -12,6 +12,7 @@ BLOCK_BYTES = 1 << 20
 _SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 #: A random 64-bit number for each byte, the same for A-Z and a-z.
 _BYTE_CODES = np.random.default_rng(20).integers(0, 2**64, 256, dtype=np.uint64)
+_EXACT_CODES = _BYTE_CODES.copy()
 _BYTE_CODES[65:91] = _BYTE_CODES[97:123]
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
@@ -64,14 +65,14 @@ class TextBlock:
         ends = np.flatnonzero(inside & ~after[1:]) + 1
         return starts, ends, np.searchsorted(starts, self.offsets)
 
-    def word_hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """A 64-bit hash of each word, in which A-Z count as a-z.
+    def word_hashes(self, starts: np.ndarray, ends: np.ndarray, fold: bool = True) -> np.ndarray:
+        """A 64-bit hash of each word, in which A-Z count as a-z unless `fold` is off.
 
         Differences of one running sum give the hash of any byte range, so the
         cost doesn't depend on the number of words.
         """
         total = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum(_BYTE_CODES[self.data] * _power(_BASE, len(self.data))[: len(self.data)], out=total[1:])
+        np.cumsum((_BYTE_CODES if fold else _EXACT_CODES)[self.data] * _power(_BASE, len(self.data))[: len(self.data)], out=total[1:])
         return mix((total[ends] - total[starts]) * _power(_INVERSE, len(self.data))[starts])
 
 

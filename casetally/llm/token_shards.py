@@ -37,7 +37,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from casetally.llm.text_blocks import text_blocks
+from casetally.llm.text_blocks import TextBlock, text_blocks
+from casetally.llm.word_store import Growing, WordPlaces, hash_words, stretches
 from casetally.sources.locations import run_dir
 
 SHARD_IDS = 2_000_000
@@ -47,17 +48,8 @@ SCHEMA = (
 )
 
 
-class Places(dict):
-    """Numbers words in the order in which they are first looked up; `new` lists those not encoded yet."""
-
-    def __init__(self):
-        super().__init__()
-        self.new: list[bytes] = []
-
-    def __missing__(self, word: bytes) -> int:
-        self.new.append(word)
-        self[word] = n = len(self)
-        return n
+_LETTER = np.array([chr(i).isalpha() and i < 128 for i in range(256)])
+_MARK = np.array([32 < i < 127 and not chr(i).isalnum() for i in range(256)])
 
 
 class WordEncoder:
@@ -65,7 +57,10 @@ class WordEncoder:
 
     For tokenizers that drop white space, ignore case and never join letters
     with the marks after them.  For those the result equals that of the whole
-    text, at a fraction of the time, since most words of a corpus repeat.
+    text, at a fraction of the time, since most words of a corpus repeat.  Marks
+    behind a word count as a word of their own.
+
+    Words are told apart by 64-bit hashes.
     """
 
     def __init__(self, path: str, remembered: int = 1_500_000):
@@ -80,75 +75,71 @@ class WordEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.place = Places()
-        self.starts, self.lengths, self.ids, self.used = np.zeros(1024, np.int64), np.zeros(1024, np.int64), np.zeros(4096, np.uint32), 0
+        self.places = WordPlaces()
+        self.starts, self.lengths, self.ids = Growing(np.int64), Growing(np.int64), Growing(np.uint32)
 
-    def _learn(self) -> None:
-        """Encode the words that were looked up for the first time.
+    def _learn(self, words: list[bytes]) -> None:
+        """Encode and store words.
 
-        One that ends in a single mark after a letter is its body and the mark.
+        Those of letters go through the tokenizer together and are told apart by their last tokens.
         """
-        new, self.place.new = self.place.new, []
-        marked = [w for w in new if len(w) > 1 and w[-1:] in b".,;:!?" and w[-2:-1].isalpha()]
-        for w in marked:
-            self.place[w[:-1]], self.place[w[-1:]]
-        self._encode([*set(new).difference(marked), *self.place.new])
-        self.place.new = []
-        self._store(marked, *self._gather(np.array([[self.place[w[:-1]], self.place[w[-1:]]] for w in marked], np.int64).ravel()), 2)
-
-    def _encode(self, words: list[bytes]) -> None:
-        """Words of letters go through the tokenizer together and are told apart by their last tokens."""
         texts = [w.decode() for w in words]
         letters = [i for i, t in enumerate(texts) if t.isalpha()]
         runs = [letters[i : i + 500] for i in range(0, len(letters), 500)]
         joined = self.tokenizer.encode_batch_fast([" ".join(texts[i] for i in run) for run in runs], add_special_tokens=False)
         alone = [i for i, t in enumerate(texts) if not t.isalpha()]
+        order, found, lengths = [], [], []
         for run, e in zip(runs, joined):
             ids = np.array(e.ids, np.uint32)
             ends = np.flatnonzero(self.ends_word[ids]) + 1
             if len(ends) == len(run):
-                self._store([words[i] for i in run], ids, np.diff(ends, prepend=0))
+                order += run
+                found.append(ids)
+                lengths.append(np.diff(ends, prepend=0))
             else:
                 alone += run
         single = [e.ids for e in self.tokenizer.encode_batch_fast([texts[i] for i in alone], add_special_tokens=False)]
-        flat = np.fromiter((x for ids in single for x in ids), np.uint32)
-        self._store([words[i] for i in alone], flat, np.fromiter(map(len, single), np.int64, len(single)))
-
-    def _store(self, words: list[bytes], ids: np.ndarray, lengths: np.ndarray, parts: int = 1) -> None:
-        """Keep the ids of words; with `parts`, so many neighbouring lengths make up a word."""
-        if not words:
-            return
-        lengths = lengths.reshape(-1, parts).sum(axis=1)
-        while len(self.place) > len(self.starts):
-            self.starts, self.lengths = (np.concatenate([x, np.zeros_like(x)]) for x in (self.starts, self.lengths))
-        while self.used + len(ids) > len(self.ids):
-            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-        at = np.fromiter(map(self.place.__getitem__, words), np.int64, len(words))
-        self.lengths[at] = lengths
-        self.starts[at] = self.used + np.cumsum(lengths) - lengths
-        self.ids[self.used : self.used + len(ids)] = ids
-        self.used += len(ids)
-
-    def _gather(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of the words at these places, one after the other, and how many each has."""
-        lengths = self.lengths[at]
-        after = np.cumsum(lengths)
-        shift = np.repeat(self.starts[at] - after + lengths, lengths)
-        shift += np.arange(len(shift))
-        return self.ids[shift], lengths
-
-    def encode(self, texts: list[bytes], end: int) -> tuple[np.ndarray, np.ndarray]:
+        found.append(np.fromiter(chain.from_iterable(single), np.uint32))
+        lengths.append(np.fromiter(map(len, single), np.int64, len(single)))
+        size = np.concatenate(lengths)
+        in_order = np.argsort(np.array(order + alone, np.int64))
+        self.starts.extend((self.ids.used + np.cumsum(size) - size)[in_order])
+        self.lengths.extend(size[in_order])
+        self.ids.extend(np.concatenate(found))
+
+    def _words(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Start, end and hash of each word, and the number of words before each text."""
+        data, (starts, ends, _) = block.data, block.words()
+        # Strings of special tokens count only as they are written, so their words stay whole.
+        special = np.flatnonzero((data[:-1] == ord("<")) & (data[1:] == ord("|")))
+        special = np.unique(np.searchsorted(starts, special, "right") - 1)
+        cut = np.zeros(len(data) + 1, bool)
+        cut[1:-1] = _LETTER[data[:-1]] & _MARK[data[1:]]
+        cut[block.offsets] = False
+        for i in special:
+            cut[starts[i] : ends[i]] = False
+        special = starts[special]
+        cuts = np.flatnonzero(cut)
+        cut[starts] = True
+        starts = np.flatnonzero(cut)
+        cut[:] = False
+        cut[ends], cut[cuts] = True, True
+        ends = np.flatnonzero(cut)
+        hashes = hash_words(block, starts, ends, fold=True, as_written=np.searchsorted(starts, special).tolist())
+        return starts, ends, hashes, np.searchsorted(starts, block.offsets)
+
+    def encode(self, block: TextBlock, end: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids, each text followed by `end`, and the number of ids of each text."""
-        # Strings of special tokens count only as they are written.
-        split = [(t if b"<|" in t else t.lower()).split() for t in texts]
-        if len(self.place) > self.remembered:
+        if self.lengths.used > self.remembered:
             self._forget()
-        last = np.cumsum([0, *map(len, split)])
-        at = np.fromiter(map(self.place.__getitem__, chain.from_iterable(split)), np.int64, last[-1])
-        self._learn()
-        ids, lengths = self._gather(at)
+        starts, ends, hashes, last = self._words(block)
+        at, new = self.places.find(hashes, self.lengths.used)
+        raw = block.data.tobytes()
+        self._learn([raw[i:j] for i, j in zip(starts[new].tolist(), ends[new].tolist())])
+        lengths = self.lengths.values[at]
+        ids = stretches(self.ids.values, self.starts.values[at], lengths)
         counts = np.diff(np.concatenate([[0], np.cumsum(lengths)])[last])
-        out = np.full(len(ids) + len(texts), end, np.uint32)
+        out = np.full(len(ids) + len(counts), end, np.uint32)
         own = np.ones(len(out), bool)
         own[np.cumsum(counts + 1) - 1] = False
         out[own] = ids
@@ -161,18 +152,22 @@ def _encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
-def repair(ids: np.ndarray, terminals: int, rounds: int = 3, per_round: int = 8192, least: int = 8) -> tuple[np.ndarray, np.ndarray]:
+def repair(ids: np.ndarray, terminals: int, per_round: int = 8192, least: int = 8) -> tuple[np.ndarray, np.ndarray]:
     """The shortened sequence and the rules (pairs of symbols) that restore it.
 
     Each round replaces up to `per_round` of the most frequent pairs that occur
-    `least` times or more; where occurrences overlap, every other one.
+    `least` times or more; where occurrences overlap, every other one.  The last
+    round leaves no such pair.
     """
+    slot = lambda x: (x * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)
     symbols, rules = ids.astype(np.uint32), np.zeros((0, 2), np.uint32)
-    for _ in range(rounds):
-        if len(symbols) < 2 * least:
-            break
+    while len(symbols) >= 2 * least:
         pairs = (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:]
-        ordered = np.sort(pairs)
+        slots = slot(pairs).astype(np.int64)
+        # Pairs that share a slot with few others can't be frequent.
+        ordered = np.sort(pairs[(np.bincount(slots, minlength=1 << 20) >= least)[slots]])
+        if not len(ordered):
+            break
         edge = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1], [True]]))
         counts = np.diff(edge)
         often = np.flatnonzero(counts >= least)
@@ -181,9 +176,8 @@ def repair(ids: np.ndarray, terminals: int, rounds: int = 3, per_round: int = 81
         often = often[np.argsort(-counts[often], kind="stable")[:per_round]]
         chosen = np.sort(ordered[edge[often]])
         maybe = np.zeros(1 << 20, bool)
-        slot = lambda x: (x * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)
         maybe[slot(chosen)] = True
-        at = np.flatnonzero(maybe[slot(pairs)])
+        at = np.flatnonzero(maybe[slots])
         rule = np.minimum(np.searchsorted(chosen, pairs[at]), len(chosen) - 1)
         hit = chosen[rule] == pairs[at]
         at, rule = at[hit], rule[hit]
@@ -242,7 +236,7 @@ def write_token_shards(
 
     `tokenizer` must suit `WordEncoder`.  Each text is followed by the id `end`;
     a missing text counts as empty.  Rows with a repeated id are all written,
-    in the order of their texts.  No rows give an empty shard set.
+    in the order of their texts, and those without an id come first.  No rows give an empty shard set.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     in_order = rows.repartitionByRange("id").sortWithinPartitions("id", "text")
@@ -254,17 +248,17 @@ def write_token_shards(
         def row() -> pa.RecordBatch:
             flat = np.concatenate(ids)
             symbols, rules = repair(flat, encoder.terminals)
+            listed = pa.concat_arrays(doc_ids).to_pylist()
             values = [
-                part, shard, int(doc_ids[0][0]), before, len(flat), np.concatenate(doc_ids), np.concatenate(lengths), encoder.terminals,
+                part, shard, listed[0], before, len(flat), listed, np.concatenate(lengths), encoder.terminals,
                 rules.tobytes(), rule_lengths(rules, encoder.terminals).tobytes(), symbols.tobytes(),
             ]
             return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(values, ARROW)], schema=ARROW)
 
         for b in batches:
             for block in text_blocks(b.column("text")):
-                raw, o = block.data.tobytes(), block.offsets
-                found, n = encoder.encode([raw[i:j] for i, j in zip(o[:-1], o[1:])], end)
-                doc_ids.append(b.column("id").slice(block.first_row, len(n)).to_numpy())
+                found, n = encoder.encode(block, end)
+                doc_ids.append(b.column("id").slice(block.first_row, len(n)))
                 ids.append(found)
                 lengths.append(n)
                 if sum(map(len, ids)) >= shard_ids:
@@ -306,7 +300,7 @@ def read_token_shards(spark: SparkSession, path: str, with_ids: bool = True) ->
                 ends = np.cumsum(s["doc_lengths"])
                 starts = ends - s["doc_lengths"]
                 sums = [zlib.crc32(ids[i:j]) for i, j in zip(starts, ends)]
-                columns = [np.full(len(ends), s["part"], np.int32), np.array(s["doc_ids"]), s["ids_before"] + starts, ends - starts, np.array(sums, np.int64)]
+                columns = [np.full(len(ends), s["part"], np.int32), pa.array(s["doc_ids"], pa.int64()), s["ids_before"] + starts, ends - starts, np.array(sums, np.int64)]
                 columns = [pa.array(c) for c in columns]
                 if with_ids:
                     columns.append(pa.ListArray.from_arrays(pa.array(np.append(starts, len(ids)), pa.int32()), pa.array(ids.astype(np.int32))))

@@ -7,13 +7,16 @@ import hashlib
 import json
 import os
 import zlib
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import sentencepiece
 from tokenizers import Tokenizer
 
 from casetally.llm import piece_nbest, token_shards, tool_calls, vector_forest, warc
 from casetally.llm.components import components
+from casetally.llm.text_blocks import text_blocks
 
 ODD = [None, "", " ", "Don't stop... it's 4.5!", "İstanbul é é <|endoftext|> <|ENDOFTEXT|>", "a b\x1cc \n\n x", "x" * 3000]
 
@@ -31,6 +34,28 @@ def test_token_shards_round_trip(documents, prose, spark, tmp_path):
         start += len(ids)
 
 
+def test_token_shards_of_rows_without_an_id(documents, spark, tmp_path):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    rows = [(None, "b c", "a"), (None, None, "a"), (4, "Word(s), it's", "a"), (4, "Word(s), it's", "a"), (-2, "x", "a")]
+    token_shards.write_token_shards(documents(rows), str(tmp_path / "s"), path)
+    found = token_shards.read_token_shards(spark, str(tmp_path / "s")).orderBy("start").collect()
+    assert [r.doc_id for r in found] == [None, None, -2, 4, 4] and [r.n_tokens for r in found][:3] == [1, 3, 2]
+    assert list(found[-1].ids) == [*Tokenizer.from_file(path).encode("Word(s), it's", add_special_tokens=False).ids, 1]
+
+
+def test_no_frequent_pair_is_left():
+    passage = np.random.default_rng(1).integers(0, 1000, 700).astype(np.uint32)
+    symbols, rules = token_shards.repair(np.tile(passage, 300), 1000)
+    assert (token_shards.expand(symbols, rules, 1000) == np.tile(passage, 300)).all()
+    assert max(Counter(zip(symbols.tolist(), symbols[1:].tolist())).values()) < 8
+
+
+def test_long_words_of_equal_letters_are_segmented():
+    pieces = piece_nbest.Segmenter(piece_nbest.default_model()).pieces
+    found = pieces.n_best("a" * 5000, 4)
+    assert len({ids for _, ids in found}) == 4 and all(b"".join(pieces.bytes_of[i] for i in ids) == b"a" * 5000 for _, ids in found)
+
+
 def test_grammar_restores_any_range():
     ids = np.random.default_rng(4).integers(0, 6, 5000).astype(np.uint32)
     ids[100:400] = 3
@@ -99,7 +124,7 @@ def test_segmentations_match_enumeration():
     for text in ("hello wor", "a  b\nc ", "çé😀 xx", " a", "x"):
         scores = {ids: s for s, ids in every(" " + text)}
         best = sorted(scores.values(), reverse=True)
-        (found,) = segmenter.segment([text], 6)
+        (found,) = segmenter.segment(next(text_blocks(pa.array([text]))), 6)
         assert [loss for loss, _ in found] == [best[0] - s for s in best[:6]]
         assert len({tuple(ids) for _, ids in found}) == len(found)
         assert all(best[0] - scores[tuple(ids.tolist())] == loss for loss, ids in found)
