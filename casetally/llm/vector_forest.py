@@ -98,13 +98,13 @@ def nearest_neighbours(
     fall as the table grows.  Of equal vectors, the k + 1 with the smallest ids
     stand for all, which loses no neighbour, so copies don't crowd a leaf.
     Missing and zero vectors and those with missing or non-finite components
-    take no part, nor do those of another length than most.
+    take no part, nor do those of another length than most and rows without an id.
     Returns query_id, rank (from 1), vec_id and score; ties go to the smaller id.
     """
     spark = vectors.sparkSession
     v = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("x"))
     sound = ~F.exists("x", lambda c: c.isNull() | F.isnan(c) | (F.abs(c) == float("inf"))) & F.exists("x", lambda c: c != 0)
-    v = tables.saved(v.where(F.col("x").isNotNull() & sound), "vectors")
+    v = tables.saved(v.where(F.col("id").isNotNull() & F.col("x").isNotNull() & sound), "vectors")
     usual = v.groupBy(F.size("x").alias("n")).count().orderBy(F.desc("count"), "n").first()
     kind = "query_id long, rank int, vec_id long, score double"
     if usual is None:

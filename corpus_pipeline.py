@@ -8,20 +8,30 @@ of `documents`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetally.llm import language_id, piece_nbest, quality_gam, shingle_join, source_mixing, tables
 from casetally.sources.locations import run_dir
 
 
+def _set_aside(docs: DataFrame, *used: str) -> tuple[DataFrame, list[Column]]:
+    """`docs` with all but the `used` columns renamed, so that none clashes with a column that a stage adds.
+
+    The second value selects the columns of `docs` again.
+    """
+    others = {name: f"_column_{i}" for i, name in enumerate(docs.columns) if name not in used}
+    return docs.withColumnsRenamed(others), [F.col(others.get(name, name)).alias(name) for name in docs.columns]
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects; without labels it rejects none."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     model = quality_gam.fit_quality(docs, labels)
     if not model.edges:
         return docs
-    return quality_gam.score_quality(docs, model).where("predicted = 1").select(docs.columns)
+    rows, given = _set_aside(docs, "text")
+    return quality_gam.score_quality(rows, model).where("predicted = 1").select(given)
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -29,8 +39,9 @@ def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
     model = language_id.fit_languages(docs)
     if not model.languages:
         return docs
-    found = language_id.identify_languages(docs, model).where(F.col("lang_pred") != language_id.UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    rows, given = _set_aside(docs, "text", "lang")
+    found = language_id.identify_languages(rows, model).where(F.col("lang_pred") != language_id.UNKNOWN)
+    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(given)
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
@@ -44,13 +55,14 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
     Different texts stay even if they have the same id or none.  Of rows
     without words, one stays for each id.
     """
-    rows = _numbered(docs)
+    rows, given = _set_aside(docs, "doc_id", "text")
+    rows = _numbered(rows)
     groups = shingle_join.link_similar_texts(rows, "_row").join(rows.select("_row", "doc_id"), "_row")
     wordless = F.col("n_shingles") == 0
     group = F.when(wordless, F.col("doc_id")).otherwise(F.col("component_id"))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_row")).alias("first")
     kept = groups.groupBy(wordless.alias("wordless"), group.alias("group")).agg(first).select("first._row")
-    return rows.join(kept, "_row", "left_semi").select(docs.columns)
+    return rows.join(kept, "_row", "left_semi").select(given)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -59,12 +71,14 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     Where a source's quota ends within a document, the document is taken if at
     least half of it is.  Rows with the same id, or none, count one by one.
     """
-    rows = _numbered(docs)
+    rows, given = _set_aside(docs, "doc_id", "text", "source")
+    rows = _numbered(rows)
     turns = rows.withColumn("_turn", F.coalesce("doc_id", F.xxhash64("text")))
     taken = source_mixing.mix_sources(turns, "_row", turn_col="_turn").where("size > 0")
     taken = taken.select("_row", F.round(F.col("taken") / F.col("size")).cast("int").alias("times"))
     copies = rows.join(taken.where("times > 0"), "_row")
-    return copies.withColumn("copy", F.explode(F.sequence(F.lit(1), "times"))).select(docs.columns)
+    repeated = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1), "times")))
+    return repeated.select(given)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

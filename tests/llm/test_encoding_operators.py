@@ -152,7 +152,7 @@ def test_neighbours_match_brute_force(spark):
     x = r.normal(size=(3000, 12)).astype(np.float32)
     x[500:1500] = x[500]  # a vector that a third of the rows share
     odd = [None, [0.0] * 12, [float("nan")] * 12, [None] * 12, [1.0]]
-    rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(3000 + 50 * i, v) for i, v in enumerate(odd)]
+    rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(3000 + 50 * i, v) for i, v in enumerate(odd)] + [(None, x[0].tolist())]
     found = vector_forest.nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), open_leaves=60).collect()
     u = x.astype(float) / np.linalg.norm(x.astype(float), axis=1, keepdims=True)
     hits = 0
