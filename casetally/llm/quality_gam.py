@@ -163,12 +163,12 @@ def fit_quality(
 ) -> AdditiveModel:
     """Learn `label_col` (0 or 1) of `labels` from at most `rows` of the labelled documents, drawn by hash.
 
-    Missing labels teach nothing.  Features are computed where the texts are;
-    only they reach the driver.
+    Missing labels teach nothing.  The drawn labels go to the texts, which stay
+    where they are read; only their features reach the driver.
     """
     marked = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("_id"), F.col(label_col).cast("double").alias("label"))
     marked = marked.orderBy(F.xxhash64("_id"), "_id", "label").limit(rows)
-    texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).cast("string").alias("text")).join(marked, "_id")
+    texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).cast("string").alias("text")).join(F.broadcast(marked), "_id")
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
