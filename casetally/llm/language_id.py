@@ -112,23 +112,27 @@ def fit_languages(
     lang_col: str = "lang",
     per_language: int = 400,
     landmarks_per_language: int = 32,
-    usual_chars: int = 20_000,
     alphabet: int = 64,
     ridge: float = 0.01,
 ) -> LanguageModel:
-    """Fit on at most `per_language` texts of each language, drawn by hash.
+    """Fit on at most `per_language` different texts of each language, those with the smallest hashes.
 
-    Texts of up to `usual_chars` characters are drawn first; every text is used
-    whole.  Kernel rows are computed where the texts are; only those rows and
-    the landmark texts reach the driver.  Rows without text or language teach
-    nothing; without any such row the model knows no language.
+    Every text is used whole, and copies count once.  Kernel rows are computed
+    where the texts are; only those rows and the landmark texts reach the
+    driver.  Rows without text or language teach nothing; without any such row
+    the model knows no language.
     """
-    drawn = W.partitionBy("lang").orderBy(F.length("text") > usual_chars, F.xxhash64("text"))
     sample = labelled.select(F.col(text_col).cast("string").alias("text"), F.col(lang_col).cast("string").alias("lang"))
     sample = sample.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sample = tables.saved(
-        sample.withColumn("turn", F.row_number().over(drawn)).where(F.col("turn") <= per_language), "languages"
-    )
+    sample = sample.withColumn("hash", F.xxhash64("text"))
+    # Hashes are spread evenly, so about twice the texts needed lie below this limit, however many a language has.
+    # The model holds landmarks for every language, so a row for each is small.
+    share = F.least(F.lit(1.0), 2.0 * (per_language + 50) / F.approx_count_distinct("hash"))
+    limits = F.broadcast(sample.groupBy("lang").agg(((share * 2 - 1) * 2.0**63).alias("limit")))
+    sample = sample.join(limits, "lang").where(F.col("hash") <= F.col("limit")).dropDuplicates(["lang", "hash"])
+    turn = F.row_number().over(W.partitionBy("lang").orderBy("hash"))
+    sample = sample.select("lang", "text", turn.alias("turn")).where(F.col("turn") <= per_language)
+    sample = tables.saved(sample, "languages")
     chosen = sample.where(F.col("turn") <= landmarks_per_language).orderBy("lang", "turn").collect()
     if not chosen:
         return LanguageModel([], None, None)
