@@ -10,6 +10,7 @@ hold is ranked by exact cosine.
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -89,13 +90,15 @@ def _matrix(column: pa.Array) -> np.ndarray:
 def nearest_neighbours(
     vectors: DataFrame, query_every: int = 50, k: int = 5, id_col: str = "vec_id", vector_col: str = "embedding",
     trees: int = 16, leaf: int = 256, sample_rows: int = 100_000, open_leaves: int = 300,
+    block_rows: int = 20_000,
 ) -> DataFrame:
     """The `k` nearest other vectors, by cosine, of every vector whose id is divisible by `query_every`.
 
     Trees are grown on at most `sample_rows` vectors drawn by hash; all vectors
     are filed and searched.  The bounded sample also bounds the number of leaves,
     so that `open_leaves` is a fixed share of a large table, and recall doesn't
-    fall as the table grows.  Of equal vectors, the k + 1 with the smallest ids
+    fall as the table grows.  Leaves grow instead, and one task compares about
+    `block_rows` of a leaf's vectors with as many of its queries.  Of equal vectors, the k + 1 with the smallest ids
     stand for all, which loses no neighbour, so copies don't crowd a leaf.
     Missing and zero vectors and those with missing or non-finite components
     take no part, nor do those of another length than most and rows without an id.
@@ -114,17 +117,36 @@ def nearest_neighbours(
     index = v.withColumn("copy", copy).where(F.col("copy") <= k + 1).select("id", "x")
     drawn = v.orderBy(F.xxhash64("id"), "id").limit(sample_rows).select("x").toPandas()
     unit = lambda x: x / np.linalg.norm(x / np.abs(x).max(axis=1, keepdims=True), axis=1, keepdims=True) / np.abs(x).max(axis=1, keepdims=True)
-    forest = spark.sparkContext.broadcast(Forest.grow(np.unique(unit(np.stack(drawn["x"])), axis=0), trees, leaf))
+    sample = np.unique(unit(np.stack(drawn["x"])), axis=0)
+    grown = Forest.grow(sample, trees, leaf)
+    forest = spark.sparkContext.broadcast(grown)
+    # A leaf holds at most `leaf` of the sample, and so about that share of the table.
+    asking = F.col("id") % query_every == 0
+    size = v.agg(F.count("*").alias("held"), F.count_if(asking).alias("asked")).first()
+    all_leaves = sum(int((c[:, 0] < 0).sum()) for c in grown.child)
+    held_parts = math.ceil(size["held"] * min(1, leaf / len(sample)) / block_rows)
+    asked_parts = max(1, math.ceil(size["asked"] * min(1, open_leaves / all_leaves) / block_rows))
+
+    def part(ids: pa.Array, parts: int) -> np.ndarray:
+        """A part for each id, the same whenever a task runs again."""
+        return ((ids.to_numpy().astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(33)).astype(np.int64) % parts
+
+    def blocks(b: pa.RecordBatch, tree: np.ndarray, leaf_of: np.ndarray, asks: bool) -> Iterator[pa.RecordBatch]:
+        """The rows once for each part of the other side that they meet in their leaf."""
+        own = part(b.column("id"), asked_parts if asks else held_parts)
+        for other in range(held_parts if asks else asked_parts):
+            block = other * asked_parts + own if asks else own * asked_parts + other
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(tree.astype(np.int32)), pa.array(leaf_of), pa.array(block), b.column("id"), b.column("x"), pa.array(np.full(len(own), asks))],
+                ["tree", "leaf", "block", "id", "x", "asks"],
+            )
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             if b.num_rows:
                 found = forest.value.leaves(unit(_matrix(b.column("x"))))
                 for t in range(trees):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(found), t, np.int32)), pa.array(found[:, t]), b.column("id"), b.column("x"), pa.array([False] * len(found))],
-                        ["tree", "leaf", "id", "x", "asks"],
-                    )
+                    yield from blocks(b, np.full(len(found), t), found[:, t], asks=False)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -132,14 +154,10 @@ def nearest_neighbours(
                 opened = [forest.value.search(q, open_leaves) for q in unit(_matrix(b.column("x")))]
                 row = np.repeat(np.arange(len(opened)), [len(o) for o in opened])
                 tree, leaf_of = np.array([p for o in opened for p in o]).T
-                part = b.take(pa.array(row))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(tree.astype(np.int32)), pa.array(leaf_of), part.column("id"), part.column("x"), pa.array([True] * len(row))],
-                    ["tree", "leaf", "id", "x", "asks"],
-                )
-
-    filed = f"tree int, leaf long, id long, x {v.schema['x'].dataType.simpleString()}, asks boolean"
-    queries = v.where(F.col("id") % query_every == 0)
+                yield from blocks(b.take(pa.array(row)), tree, leaf_of, asks=True)
+
+    filed = f"tree int, leaf long, block long, id long, x {v.schema['x'].dataType.simpleString()}, asks boolean"
+    queries = v.where(asking)
     both = index.mapInArrow(file, filed).unionByName(queries.mapInArrow(ask, filed))
 
     def rank(table: pa.Table) -> pa.Table:
@@ -157,7 +175,7 @@ def nearest_neighbours(
         query, found = (np.concatenate([np.zeros(0, np.int64), *p]) for p in parts[:2])
         return pa.table({"query_id": query, "vec_id": found, "near": np.concatenate([np.zeros(0), *parts[2]])})
 
-    near = both.groupBy("tree", "leaf").applyInArrow(rank, "query_id long, vec_id long, near double")
+    near = both.groupBy("tree", "leaf", "block").applyInArrow(rank, "query_id long, vec_id long, near double")
     near = near.groupBy("query_id", "vec_id").agg(F.max("near").alias("near"))
     # All that tie with the k-th stay until the exact score settles their order.
     kth = F.nth_value("near", k).over(W.partitionBy("query_id").orderBy(F.desc("near")).rowsBetween(W.unboundedPreceding, W.unboundedFollowing))
