@@ -5,8 +5,9 @@ with its transpose holds the overlap of every pair of texts.  Three things keep
 the exact join from computing all of it:
 
 * Texts with equal sets are one row, and texts that share one of their smallest
-  n-gram hashes are compared with the smallest of them first.  That links most
-  copies; what is linked already needs no further comparison.
+  n-gram hashes are compared with one of them first: the one with the fewest
+  n-grams of its own, most likely the original that the others were made from.
+  That links most copies; what is linked already needs no further comparison.
 * Of each row only the first columns count, in an order that puts the n-grams
   of many texts last.  Two sets that overlap enough share one of these.
 * The product is computed in blocks of columns.  Overlaps add up over blocks,
@@ -82,14 +83,15 @@ def _common_shingles(docs: DataFrame, words: int) -> np.ndarray:
 
 
 def _fingerprints(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Per text: n (n-grams), set_a and set_b (hashes of the set), sketch, and the first columns of its row.
+    """Per text: n (n-grams), set_a and set_b (hashes of the set), sketch, rare, and the first columns of its row.
 
+    `rare` counts the n-grams that aren't among the common ones.
     `first` holds the sorted column keys and `last` the largest of them.  A key
     is an n-gram's hash without its lowest bit, behind a bit for common ones.
     Keys and `last` are stored so that signed comparison keeps their order.
     """
     common = docs.sparkSession.sparkContext.broadcast(_common_shingles(docs, words))
-    kind = "id long, n long, set_a long, set_b long, sketch array<long>, first binary, last long"
+    kind = "id long, n long, set_a long, set_b long, sketch array<long>, rare long, first binary, last long"
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         often = common.value
@@ -104,19 +106,20 @@ def _fingerprints(docs: DataFrame, words: int, percent: int) -> DataFrame:
                     at = at[often[np.minimum(np.searchsorted(often, s[at]), len(often) - 1)] == s[at]]
                     key[at] |= _TOP
                     key.sort()
+                rare = len(s) - np.count_nonzero(key & _TOP)
                 key = key[: len(s) - -(-percent * len(s) // 100) + 1] if len(s) else key
                 mixed = mix(s)
                 rows.append(
-                    (len(s), int(mixed.sum().view(np.int64)), int(np.bitwise_xor.reduce(mix(mixed)).view(np.int64)), s[:SKETCH].view(np.int64),
+                    (len(s), int(mixed.sum().view(np.int64)), int(np.bitwise_xor.reduce(mix(mixed)).view(np.int64)), s[:SKETCH].view(np.int64), rare,
                      key.tobytes(), int((key[-1] ^ _TOP).view(np.int64)) if len(key) else 0)
                 )
             columns = [pa.array(c, t) for c, t in zip(zip(*rows), _FINGERPRINT)] if rows else [pa.array([], t) for t in _FINGERPRINT]
-            yield pa.RecordBatch.from_arrays([b.column("id"), *columns], ["id", "n", "set_a", "set_b", "sketch", "first", "last"])
+            yield pa.RecordBatch.from_arrays([b.column("id"), *columns], ["id", "n", "set_a", "set_b", "sketch", "rare", "first", "last"])
 
     return docs.mapInArrow(describe, kind)
 
 
-_FINGERPRINT = [pa.int64()] * 3 + [pa.list_(pa.int64()), pa.binary(), pa.int64()]
+_FINGERPRINT = [pa.int64()] * 3 + [pa.list_(pa.int64()), pa.int64(), pa.binary(), pa.int64()]
 
 
 def _similar(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -302,9 +305,10 @@ def link_similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     same = ["n", "set_a", "set_b"]
     sets = tables.saved(prints.where("n > 0").groupBy(*same).agg(F.min("id").alias("id")), "sets")
 
-    # Texts with equal small hashes, each with the smallest of them.
-    sketched = sets.join(prints.select("id", *same, "sketch"), ["id", *same]).select("id", "n", F.explode("sketch").alias("hash"))
-    leaders = sketched.groupBy("hash").agg(F.min(F.struct("id", "n")).alias("leader"))
+    # Texts with equal small hashes, each with the one that has the least of its own.
+    sketched = sets.join(prints.select("id", *same, "sketch", "rare"), ["id", *same])
+    sketched = sketched.select("id", "n", "rare", F.explode("sketch").alias("hash"))
+    leaders = sketched.groupBy("hash").agg(F.min(F.struct("rare", (-F.col("n")).alias("shorter"), "id", "n")).alias("leader"))
     near = sketched.join(leaders, "hash").select(F.col("id").alias("a"), "n", "leader.id", F.col("leader.n").alias("m"))
     fits = lambda n, m: F.least(n, m) * 100 >= percent * F.greatest(n, m)
     near = near.withColumnRenamed("id", "b").where((F.col("a") != F.col("b")) & fits(F.col("n"), F.col("m")))

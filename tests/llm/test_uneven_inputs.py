@@ -1,10 +1,11 @@
-"""Boilerplate that repeats within texts, tables loaded twice, impossible record lengths and uneven sources."""
+"""Boilerplate that repeats within texts, tables loaded twice, impossible record lengths, uneven sources and large groups of copies."""
 
 from __future__ import annotations
 
 import heapq
+import random
 
-from casetally.llm import line_frequency, source_mixing, warc
+from casetally.llm import line_frequency, shingle_join, source_mixing, warc
 
 
 def test_boilerplate_counts_wherever_it_stands(spark, documents, prose):
@@ -55,3 +56,19 @@ def test_one_large_source_beside_many_small_ones(spark):
     found = source_mixing.apportion(spark.createDataFrame(rows, "g string, p string, votes double"), "g", "p", 64).collect()
     for g, votes in groups.items():
         assert {r["p"]: r["quota"] for r in found if r["g"] == g} == _awards(votes, round(sum(votes.values()) / 64)), g
+
+
+def test_changed_copies_are_compared_with_their_original(spark, documents, prose, monkeypatch):
+    """Each copy is near the original only, which has the largest id, so hardly a pair of copies needs a comparison."""
+    original, r = prose(1, 200).split(), random.Random(3)
+    rows = [(1000, " ".join(original), "a")]
+    for i in range(300):
+        words = list(original)
+        for at in r.sample(range(8), 4):
+            words[25 * at + 12] = f"new{i}at{at}"
+        rows.append((i, " ".join(words), "a"))
+    pairs, candidates = [], shingle_join._candidates
+    monkeypatch.setattr(shingle_join, "_candidates", lambda *given: pairs.append(candidates(*given)) or pairs[0])
+    found = shingle_join.link_similar_texts(documents(rows)).collect()
+    assert {x.component_id for x in found} == {0} and len(found) == 301
+    assert pairs[0].count() < 300
