@@ -9,10 +9,15 @@ the exact join from computing all of it:
   n-grams of its own, most likely the original that the others were made from.
   That links most copies; what is linked already needs no further comparison.
 * Of each row only the first columns count, in an order that puts the n-grams
-  of many texts last.  Two sets that overlap enough share one of these.
-* The product is computed in blocks of columns.  Overlaps add up over blocks,
-  and a pair is dropped when the columns left out can't make up for what it
-  lacks, by the sizes of its sets.
+  of many texts last, the most frequent at the very end.  Two sets that overlap
+  enough share one of these.
+* Columns that only linked texts share are left out, and so are pairs whose
+  parities differ in too many bits.  A parity tells whether an odd number of a
+  set's n-grams falls on a bit, so each differing bit stands for at least one
+  n-gram that the sets don't share.
+
+Both steps on columns run in blocks of columns of bounded size.  What a block
+tells of a pair doesn't depend on the number of blocks.
 
 The pairs that remain are compared on their whole texts.  N-grams are compared
 by 64-bit hashes.
@@ -34,15 +39,15 @@ from casetally.llm.text_blocks import mix, shingle_hashes, text_blocks
 #: The n-grams of most texts that are put last; any choice gives the same groups.
 COMMON = 200_000
 SKETCH = 8
-BLOCK_ENTRIES = 2_000_000
-#: Pairs that a task makes at once, and those it holds before it counts them.
-PAIRS_AT_ONCE, PAIRS_HELD = 500_000, 2_000_000
+BLOCK_ENTRIES = 1_000_000
+#: Pairs that a task makes at once, and those it holds before it returns them.
+PAIRS_AT_ONCE, PAIRS_HELD = 200_000, 1_000_000
+#: Numbers that a task reads at once to compare parities.
+PARITIES_AT_ONCE = 2_000_000
 MEMBERS_PER_TASK_GROUP = 256
 #: Most rows of ids that are sent to all executors instead of shuffling the texts.
 BROADCAST_IDS = 200_000
 _TOP = np.uint64(1 << 63)
-#: What the product knows of each text; left counts the n-grams that aren't among its first columns.
-FACTS = ("id", "component", "n", "left", "last")
 
 
 def _sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -55,8 +60,8 @@ def _sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
             yield found[np.concatenate([[True], found[1:] != found[:-1]])] if len(found) > 1 else found
 
 
-def _common_shingles(docs: DataFrame, words: int) -> np.ndarray:
-    """Hashes of up to `COMMON` n-grams that most texts hold, sorted."""
+def _common_shingles(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of up to `COMMON` n-grams that most texts hold, sorted, and the rank of each; the most frequent has the highest."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
@@ -79,22 +84,22 @@ def _common_shingles(docs: DataFrame, words: int) -> np.ndarray:
 
     counts = docs.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
     found = counts.orderBy(F.desc("n"), "shingle").limit(COMMON).toPandas()["shingle"]
-    return np.sort(found.to_numpy(np.int64).view(np.uint64))
+    hashes = found.to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(hashes)
+    return hashes[order], (len(hashes) - order).astype(np.uint64)
 
 
 def _fingerprints(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Per text: n (n-grams), set_a and set_b (hashes of the set), sketch, rare, and the first columns of its row.
+    """Per text: n (n-grams), set_a and set_b (hashes of the set), sketch, rare, the first columns of its row, and the parity.
 
     `rare` counts the n-grams that aren't among the common ones.
-    `first` holds the sorted column keys and `last` the largest of them.  A key
-    is an n-gram's hash without its lowest bit, behind a bit for common ones.
-    Keys and `last` are stored so that signed comparison keeps their order.
+    `first` holds the sorted column keys: an n-gram's hash without its lowest
+    bit, or for a common one its rank behind a bit.
     """
     common = docs.sparkSession.sparkContext.broadcast(_common_shingles(docs, words))
-    kind = "id long, n long, set_a long, set_b long, sketch array<long>, rare long, first binary, last long"
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        often = common.value
+        often, rank = common.value
         maybe = np.zeros(1 << 22, bool)
         maybe[often >> np.uint64(42)] = True
         for b in batches:
@@ -103,23 +108,67 @@ def _fingerprints(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 key = s >> np.uint64(1)
                 at = np.flatnonzero(maybe[s >> np.uint64(42)])
                 if len(at) and len(often):
-                    at = at[often[np.minimum(np.searchsorted(often, s[at]), len(often) - 1)] == s[at]]
-                    key[at] |= _TOP
+                    place = np.minimum(np.searchsorted(often, s[at]), len(often) - 1)
+                    known = often[place] == s[at]
+                    key[at[known]] = rank[place[known]] | _TOP
                     key.sort()
                 rare = len(s) - np.count_nonzero(key & _TOP)
                 key = key[: len(s) - -(-percent * len(s) // 100) + 1] if len(s) else key
                 mixed = mix(s)
                 rows.append(
                     (len(s), int(mixed.sum().view(np.int64)), int(np.bitwise_xor.reduce(mix(mixed)).view(np.int64)), s[:SKETCH].view(np.int64), rare,
-                     key.tobytes(), int((key[-1] ^ _TOP).view(np.int64)) if len(key) else 0)
+                     key.view(np.int64).copy(), _parity(mixed))
                 )
-            columns = [pa.array(c, t) for c, t in zip(zip(*rows), _FINGERPRINT)] if rows else [pa.array([], t) for t in _FINGERPRINT]
-            yield pa.RecordBatch.from_arrays([b.column("id"), *columns], ["id", "n", "set_a", "set_b", "sketch", "rare", "first", "last"])
+            columns = [pa.array(c, t) for c, t in zip(zip(*rows), _FINGERPRINT.values())] if rows else [pa.array([], t) for t in _FINGERPRINT.values()]
+            yield pa.RecordBatch.from_arrays([b.column("id"), *columns], ["id", *_FINGERPRINT])
+
+    return docs.mapInArrow(describe, "id long, n long, set_a long, set_b long, sketch array<long>, rare long, first array<long>, parity binary")
+
+
+_FINGERPRINT = {
+    **dict.fromkeys(("n", "set_a", "set_b"), pa.int64()), "sketch": pa.list_(pa.int64()), "rare": pa.int64(), "first": pa.list_(pa.int64()), "parity": pa.binary(),
+}
+
+
+def _bits(n: np.ndarray) -> np.ndarray:
+    """The bits in the parity of a set of n: a power of two from 64 on, and at least n."""
+    return 2 ** np.ceil(np.log2(np.maximum(n, 64))).astype(np.int64)
 
-    return docs.mapInArrow(describe, kind)
 
+def _parity(hashes: np.ndarray) -> bytes:
+    """For each bit, whether an odd number of hashes falls on it."""
+    bits = int(_bits(np.array(len(hashes))))
+    counts = np.bincount((hashes & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
+    return np.packbits((counts & 1).astype(np.uint8)).tobytes()
 
-_FINGERPRINT = [pa.int64()] * 3 + [pa.list_(pa.int64()), pa.int64(), pa.binary(), pa.int64()]
+
+class _Parities:
+    """The parities of texts with `n` n-grams each, one after the other in `values`; a longer one is folded to the length of a shorter one."""
+
+    def __init__(self, n: np.ndarray, values: np.ndarray):
+        self.bits, self.of = _bits(n), {}
+        start = np.cumsum(self.bits // 64) - self.bits // 64
+        rows, longer = np.zeros(0, np.int64), np.zeros((0, 0), np.uint64)
+        width = int(self.bits.max(initial=64)) // 64
+        while width:
+            own = np.flatnonzero(self.bits == 64 * width)
+            folded = longer[:, :width] ^ longer[:, width:] if len(rows) else np.zeros((0, width), np.uint64)
+            rows, longer = np.concatenate([own, rows]), np.concatenate([values[start[own, None] + np.arange(width)], folded])
+            place = np.zeros(len(n), np.int32)
+            place[rows] = np.arange(len(rows))
+            self.of[64 * width] = place, longer
+            width //= 2
+
+    def apart(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        """In how many bits the parities of the texts x and y differ."""
+        bits, out = np.minimum(self.bits[x], self.bits[y]), np.zeros(len(x), np.int64)
+        for width in np.unique(bits).tolist():
+            place, parity = self.of[width]
+            same, step = np.flatnonzero(bits == width), 1 + PARITIES_AT_ONCE * 64 // width
+            for at in range(0, len(same), step):
+                some = same[at : at + step]
+                out[some] = np.bitwise_count(parity[place[x[some]]] ^ parity[place[y[some]]]).sum(axis=1, dtype=np.int64)
+        return out
 
 
 def _similar(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -155,87 +204,96 @@ def _similar(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Dat
     return tables.saved(texts.select("b", "part", "member", "id", "text").mapInArrow(compare, "a long, b long"), "similar")
 
 
-def _candidates(rows: DataFrame, percent: int) -> DataFrame:
-    """Pairs a < b of texts in different components that may overlap enough, by their first columns.
+def _by_column(rows: DataFrame, facts: tuple[str, ...]) -> DataFrame:
+    """The entries of `rows` in blocks of columns: block, keys, owner, facts and parity.
 
-    `rows` has id, component, n, first and last.  Tasks cut their rows by
-    columns, and each block of columns is multiplied in one task.  A pair needs
-    a certain overlap there, since the columns left out can't hold more than the
-    smaller rest.  One block at least holds its share of that; blocks that hold
-    less report nothing, and count as just below their share in the sum.
+    `rows` has the column keys of each text in `first`, and its parity, which may
+    be empty.  `facts` names columns of whole numbers.  They and the parity
+    travel once for all entries of a text in a block; `owner` says which text
+    each key belongs to.
     """
-    entries = rows.agg(F.sum(F.octet_length("first") / 8)).first()[0] or 0
+    entries = rows.agg(F.sum(F.size("first"))).first()[0] or 0
     blocks = int(entries) // BLOCK_ENTRIES + 1
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            first = b.column("first").to_pylist()
-            keys = np.frombuffer(b"".join(first), np.uint64)
-            owner = np.repeat(np.arange(len(first)), [len(f) // 8 for f in first])
+            first, parity = b.column("first"), b.column("parity").to_pylist()
+            keys = first.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+            owner = np.repeat(np.arange(len(first)), first.value_lengths().to_numpy(zero_copy_only=False))
+            known = np.stack([b.column(c).to_numpy(zero_copy_only=False) for c in facts], axis=1)
             block = (mix(keys) % np.uint64(blocks)).astype(np.int64)
             order = np.argsort(block, kind="stable")
             edge = np.searchsorted(block[order], np.arange(blocks + 1))
-            facts = np.array([b.column(c).to_numpy() for c in FACTS])
             for i in np.flatnonzero(np.diff(edge)):
                 own, short = np.unique(owner[order[edge[i] : edge[i + 1]]], return_inverse=True)
-                values = [keys[order[edge[i] : edge[i + 1]]], short.astype(np.uint32), facts[:, own]]
-                yield pa.RecordBatch.from_arrays([pa.array([int(i)]), *[pa.array([v.tobytes()]) for v in values]], ["block", "keys", "owner", "facts"])
-
-    def multiply(table: pa.Table) -> pa.Table:
-        return _product(table, percent, blocks)
-
-    rows = rows.withColumn("left", F.col("n") - F.octet_length("first") / 8).select("first", *[F.col(c).cast("long") for c in FACTS])
-    cut_rows = rows.mapInArrow(cut, "block long, keys binary, owner binary, facts binary")
-    products = cut_rows.groupBy("block").applyInArrow(multiply, "a long, b long, shared long, need long")
-    sums = products.groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.count("*").alias("n"), F.max("need").alias("need"))
-    silent = F.greatest(F.ceil(F.col("need") / blocks) - 1, F.lit(0)) * (blocks - F.col("n"))
-    return sums.where(F.col("shared") + silent >= F.col("need")).select("a", "b")
+                values = [v.tobytes() for v in (keys[order[edge[i] : edge[i + 1]]], short.astype(np.uint32), known[own])]
+                values.append(b"".join([parity[j] for j in own]))
+                yield pa.RecordBatch.from_arrays([pa.array([int(i)]), *[pa.array([v], pa.binary()) for v in values]], ["block", "keys", "owner", "facts", "parity"])
+
+    return rows.select("first", "parity", *facts).mapInArrow(cut, "block long, keys binary, owner binary, facts binary, parity binary")
+
+
+def _columns(batches: Iterator[pa.RecordBatch], n_facts: int) -> tuple[np.ndarray, ...]:
+    """One block: keys in order, the owner of each, facts by owner, parities, and where columns of texts that aren't linked start and end."""
+    keys, owner, facts, parity, before = [], [], [], [], 0
+    for batch in batches:
+        for k, o, f, p in zip(*(batch.column(c) for c in ("keys", "owner", "facts", "parity"))):
+            keys.append(np.frombuffer(k.as_buffer(), np.uint64))
+            owner.append(np.frombuffer(o.as_buffer(), np.uint32) + np.uint32(before))
+            facts.append(np.frombuffer(f.as_buffer(), np.int64).reshape(-1, n_facts))
+            parity.append(np.frombuffer(p.as_buffer(), np.uint64))
+            before += len(facts[-1])
+    keys, owner, facts, parity = map(np.concatenate, (keys, owner, facts, parity))
+    order = np.argsort(keys)
+    keys, owner = keys[order], owner[order]
+    edge = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1], [True]]))
+    component = facts[:, 1][owner]
+    mixed = np.minimum.reduceat(component, edge[:-1]) != np.maximum.reduceat(component, edge[:-1])
+    return keys, owner, facts, parity, edge[:-1][mixed], edge[1:][mixed]
 
 
-def _product(table: pa.Table, percent: int, blocks: int) -> pa.Table:
-    """The pairs that one block of columns leaves possible: a, b, shared and need.
+def _candidates(rows: DataFrame, percent: int) -> DataFrame:
+    """Pairs a < b of texts in different components that may overlap enough, by their first columns.
 
-    The block's entries are the large part of the memory, so they are read where
-    they lie, numbered by 32 bits, and dropped once they are in order.
+    `rows` has id, component, n, first and parity.
     """
 
-    def read(name: str, kind: type) -> list[np.ndarray]:
-        return [np.frombuffer(v.as_buffer(), kind) for v in table.column(name)]
-
-    facts = [f.reshape(len(FACTS), -1) for f in read("facts", np.int64)]
-    before = np.cumsum([0] + [f.shape[1] for f in facts])
-    keys = np.concatenate(read("keys", np.uint64))
-    owner = np.concatenate([o + np.uint32(n) for o, n in zip(read("owner", np.uint32), before)])
-    ids, component, n, left, last = np.concatenate(facts, axis=1)
-    order = np.argsort(keys)
-    keys, owner = keys[order], owner[order]
-    del order
-    edge = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1], [True]]))
-    del keys
-    of = np.unique(component, return_inverse=True)[1].astype(np.uint32)[owner]
-    mixed = np.minimum.reduceat(of, edge[:-1]) != np.maximum.reduceat(of, edge[:-1])
-    starts, ends = edge[:-1][mixed], edge[1:][mixed]
-    del edge, mixed
-
-    pairs, shared, waiting, held = np.zeros(0, np.uint64), np.zeros(0, np.int64), [], 0
-    for found in _pairs_by_column(owner, of, starts, ends):
-        waiting.append(found)
-        held += len(found)
-        if held > PAIRS_HELD + len(pairs):
-            pairs, shared = _counted(pairs, shared, waiting)
-            waiting, held = [], 0
-    pairs, shared = _counted(pairs, shared, waiting)
-    del owner, of
-    kept = []
-    for at in range(0, max(1, len(pairs)), PAIRS_AT_ONCE):
-        some, both = pairs[at : at + PAIRS_AT_ONCE], shared[at : at + PAIRS_AT_ONCE]
-        x, y = (some >> np.uint64(32)).astype(np.int64), (some & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        # All columns up to the smaller `last` are counted, so the rest is bounded by the set that ends there.
-        need = -(-percent * (n[x] + n[y]) // (100 + percent)) - np.where(last[x] <= last[y], left[x], left[y])
-        keep = (100 * np.minimum(n[x], n[y]) >= percent * np.maximum(n[x], n[y])) & (both * blocks >= need)
-        x, y = ids[x[keep]], ids[y[keep]]
-        kept.append(pa.table({"a": np.minimum(x, y), "b": np.maximum(x, y), "shared": both[keep], "need": need[keep]}))
-    return pa.concat_tables(kept)
+    def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, owner, facts, _, starts, ends = _columns(batches, 2)
+        inside = np.zeros(len(keys) + 1, np.int8)
+        inside[starts] += 1
+        inside[ends] -= 1
+        at = np.flatnonzero(np.cumsum(inside[:-1]))
+        yield pa.RecordBatch.from_arrays([pa.array(facts[owner[at], 0]), pa.array(keys[at].view(np.int64))], ["id", "key"])
+
+    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _, owner, facts, parity, starts, ends = _columns(batches, 3)
+        ids, n, parities = facts[:, 0], facts[:, 2], _Parities(facts[:, 2], parity)
+        component = np.unique(facts[:, 1], return_inverse=True)[1].astype(np.uint32)[owner]
+        held, n_held = [], 0
+
+        def found() -> pa.RecordBatch:
+            pairs = np.unique(np.concatenate(held)) if held else np.zeros(0, np.uint64)
+            x, y = ids[_upper(pairs)], ids[_lower(pairs)]
+            return pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))], ["a", "b"])
+
+        for pairs in _pairs_by_column(owner, component, starts, ends):
+            pairs = np.unique(pairs)
+            x, y = _upper(pairs), _lower(pairs)
+            fits = 100 * np.minimum(n[x], n[y]) >= percent * np.maximum(n[x], n[y])
+            pairs, x, y = pairs[fits], x[fits], y[fits]
+            both = n[x] + n[y]
+            held.append(pairs[parities.apart(x, y) <= both - 2 * -(-percent * both // (100 + percent))])
+            n_held += len(held[-1])
+            if n_held > PAIRS_HELD:
+                yield found()
+                held, n_held = [], 0
+        yield found()
+
+    columns = tables.saved(_by_column(rows.withColumn("parity", F.lit(b"")), ("id", "component")).groupBy("block").applyInArrow(shared, "id long, key long"), "shared")
+    columns = columns.groupBy("id").agg(F.collect_list("key").alias("first"))
+    rows = tables.saved(rows.drop("first").join(columns, "id"), "columns")
+    return _by_column(rows, ("id", "component", "n")).groupBy("block").applyInArrow(pair, "a long, b long").distinct()
 
 
 def _pairs_by_column(owner: np.ndarray, component: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[np.ndarray]:
@@ -276,19 +334,12 @@ def _packed(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return (np.minimum(x, y).astype(np.uint64) << np.uint64(32)) | np.maximum(x, y)
 
 
-def _counted(pairs: np.ndarray, counts: np.ndarray, more: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct pairs and their counts, with `more` pairs counted in."""
-    if not more:
-        return pairs, counts
-    new, n = np.unique(np.concatenate(more), return_counts=True)
-    if not len(pairs):
-        return new, n
-    at = np.minimum(np.searchsorted(pairs, new), len(pairs) - 1)
-    known = pairs[at] == new
-    counts[at[known]] += n[known]
-    fresh = ~known
-    place = np.searchsorted(pairs, new[fresh])
-    return np.insert(pairs, place, new[fresh]), np.insert(counts, place, n[fresh])
+def _upper(pairs: np.ndarray) -> np.ndarray:
+    return (pairs >> np.uint64(32)).astype(np.int64)
+
+
+def _lower(pairs: np.ndarray) -> np.ndarray:
+    return (pairs & np.uint64(0xFFFFFFFF)).astype(np.int64)
 
 
 def link_similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 75) -> DataFrame:
@@ -318,7 +369,7 @@ def link_similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     )
 
     # What still links texts of different components.
-    rows = tables.saved(prints.select("id", *same, "first", "last").join(sets, ["id", *same]), "rows")
+    rows = tables.saved(prints.select("id", *same, "first", "parity").join(sets, ["id", *same]), "rows")
     links = _similar(_candidates(rows, percent).where("a <> b"), docs, words, percent)
     of = sets.select("id", "component")
     joined = links.join(of.toDF("a", "from"), "a").join(of.toDF("b", "to"), "b").select("from", "to")

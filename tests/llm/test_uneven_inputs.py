@@ -72,3 +72,20 @@ def test_changed_copies_are_compared_with_their_original(spark, documents, prose
     found = shingle_join.link_similar_texts(documents(rows)).collect()
     assert {x.component_id for x in found} == {0} and len(found) == 301
     assert pairs[0].count() < 300
+
+
+def test_more_blocks_leave_no_more_pairs_to_compare(documents, monkeypatch):
+    # Made up: every 2 neighbours share 60 of their 140 words, every 10th text has a near copy.
+    def text(i):
+        return " ".join([f"w{i // 2}x{j}" for j in range(60)] + [f"v{i}x{j}" for j in range(80)])
+
+    rows = [(i, text(i), "a") for i in range(200)] + [(1000 + i, f"{text(i)} end{i}", "a") for i in range(0, 200, 10)]
+    # Without small hashes no copies are linked before the search for pairs.
+    monkeypatch.setattr(shingle_join, "SKETCH", 0)
+    candidates, counts = shingle_join._candidates, []
+    monkeypatch.setattr(shingle_join, "_candidates", lambda *given: counts.append((found := candidates(*given)).count()) or found)
+    for entries in (1_000_000, 3000):
+        monkeypatch.setattr(shingle_join, "BLOCK_ENTRIES", entries)
+        groups = {r.doc_id: r.component_id for r in shingle_join.link_similar_texts(documents(rows)).collect()}
+        assert groups == {i: i % 1000 for i, _, _ in rows}
+    assert counts == [20, 20]
