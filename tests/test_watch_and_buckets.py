@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from casetally.plans import buckets
 from casetally.sources.exports import TIMECARDS
+from casetally.sources.locations import work_root
 from casetally.streaming import watch
 from exports import TIMECARD_SCHEMA, timecard_export
 
@@ -63,3 +64,10 @@ def test_upsert_rewrites_only_touched_buckets(spark, tmp_path):
     assert {os.path.dirname(f) for f in before ^ files()} == {os.path.dirname(f) for f in before - files()}
     assert len({os.path.dirname(f) for f in before ^ files()}) == 1
     assert buckets.upsert_buckets(spark, table, frame(first[:0]), TIMECARDS, 16) == []
+
+
+def test_a_new_table_is_written_without_copies_beside_it(spark, tmp_path):
+    copies = lambda: {name for name in os.listdir(work_root(spark)) if name.startswith("bucket-")}
+    before, rows = copies(), spark.createDataFrame(_records(300, 0, "a"), TIMECARD_SCHEMA)
+    assert len(buckets.upsert_buckets(spark, str(tmp_path / "table"), rows, TIMECARDS, 4)) == 4
+    assert copies() == before
