@@ -1,7 +1,7 @@
 """N-gram Jaccard join: groups of texts whose sets of word n-grams overlap enough.
 
 Think of a matrix with a row per text and a column per n-gram.  Its product
-with its transpose holds the overlap of every pair of texts.  Three things keep
+with its transpose holds the overlap of every pair of texts.  Four things keep
 the exact join from computing all of it:
 
 * Texts with equal sets are one row, and texts that share one of their smallest
@@ -11,8 +11,10 @@ the exact join from computing all of it:
 * Of each row only the first columns count, in an order that puts the n-grams
   of many texts last, the most frequent at the very end.  Two sets that overlap
   enough share one of these.
-* Columns that only linked texts share are left out, and so are pairs whose
-  parities differ in too many bits.  A parity tells whether an odd number of a
+* Columns that only linked texts share are left out, and so are entries
+  without another text of fitting size in their column.  The later a column
+  stands in a row, the less of the row is left to overlap.
+* Pairs whose parities differ in too many bits are left out.  A parity tells whether an odd number of a
   set's n-grams falls on a bit, so each differing bit stands for at least one
   n-gram that the sets don't share.
 
@@ -39,7 +41,10 @@ from casetally.llm.text_blocks import mix, shingle_hashes, text_blocks
 #: The n-grams of most texts that are put last; any choice gives the same groups.
 COMMON = 200_000
 SKETCH = 8
-BLOCK_ENTRIES = 1_000_000
+#: Most entries of a block of columns, and most bytes, since each text brings its facts and parity along.
+BLOCK_ENTRIES, BLOCK_BYTES = 1_000_000, 32 << 20
+#: Texts whose sets are held at once.
+TEXTS_AT_ONCE = 1000
 #: Pairs that a task makes at once, and those it holds before it returns them.
 PAIRS_AT_ONCE, PAIRS_HELD = 200_000, 1_000_000
 #: Numbers that a task reads at once to compare parities.
@@ -50,6 +55,13 @@ BROADCAST_IDS = 200_000
 _TOP = np.uint64(1 << 63)
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of `TEXTS_AT_ONCE` rows."""
+    for b in batches:
+        for at in range(0, b.num_rows, TEXTS_AT_ONCE):
+            yield b.slice(at, TEXTS_AT_ONCE)
+
+
 def _sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
     """The sorted distinct n-gram hashes of each text."""
     for block in text_blocks(column):
@@ -65,6 +77,7 @@ def _common_shingles(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarra
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
+        n_held = 0
 
         def often() -> pa.RecordBatch:
             every = np.sort(np.concatenate(held))
@@ -76,9 +89,11 @@ def _common_shingles(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarra
         for b in batches:
             for one in _sets(b.column("text"), words):
                 held.append(one)
-                if len(held) % 1000 == 0 and sum(map(len, held)) > BLOCK_ENTRIES:
+                n_held += len(one)
+                if n_held > BLOCK_ENTRIES:
                     yield often()
                     held.clear()
+                    n_held = 0
         if held:
             yield often()
 
@@ -102,7 +117,7 @@ def _fingerprints(docs: DataFrame, words: int, percent: int) -> DataFrame:
         often, rank = common.value
         maybe = np.zeros(1 << 22, bool)
         maybe[often >> np.uint64(42)] = True
-        for b in batches:
+        for b in _slices(batches):
             rows = []
             for s in _sets(b.column("text"), words):
                 key = s >> np.uint64(1)
@@ -205,51 +220,79 @@ def _similar(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Dat
 
 
 def _by_column(rows: DataFrame, facts: tuple[str, ...]) -> DataFrame:
-    """The entries of `rows` in blocks of columns: block, keys, owner, facts and parity.
+    """The entries of `rows` in blocks of columns: block, keys, places, counts, facts and parity.
 
     `rows` has the column keys of each text in `first`, and its parity, which may
     be empty.  `facts` names columns of whole numbers.  They and the parity
-    travel once for all entries of a text in a block; `owner` says which text
-    each key belongs to.
+    travel once for all entries of a text in a block; `counts` says how many keys
+    each text has there, and `places` how many 256ths of the text's keys precede a key.
+    Inside a block 32 bits tell keys apart; two that are taken for one only
+    bring more pairs to compare.
     """
-    entries = rows.agg(F.sum(F.size("first"))).first()[0] or 0
-    blocks = int(entries) // BLOCK_ENTRIES + 1
+    n = F.size("first").cast("long")
+    size = n * (F.octet_length("parity") + 8 * len(facts) + 13)
+    entries, held = rows.agg(F.sum(n), F.sum(size)).first()
+    blocks = max((entries or 0) // BLOCK_ENTRIES, (held or 0) // BLOCK_BYTES) + 1
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             first, parity = b.column("first"), b.column("parity").to_pylist()
             keys = first.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
-            owner = np.repeat(np.arange(len(first)), first.value_lengths().to_numpy(zero_copy_only=False))
+            lengths = first.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+            owner = np.repeat(np.arange(len(first)), lengths)
+            place = np.arange(len(keys)) - (np.cumsum(lengths) - lengths)[owner]
+            place = (256 * place // lengths[owner]).astype(np.uint8)
             known = np.stack([b.column(c).to_numpy(zero_copy_only=False) for c in facts], axis=1)
-            block = (mix(keys) % np.uint64(blocks)).astype(np.int64)
+            keys = mix(keys)
+            block, keys = (keys % np.uint64(blocks)).astype(np.int64), (keys >> np.uint64(32)).astype(np.uint32)
             order = np.argsort(block, kind="stable")
             edge = np.searchsorted(block[order], np.arange(blocks + 1))
             for i in np.flatnonzero(np.diff(edge)):
-                own, short = np.unique(owner[order[edge[i] : edge[i + 1]]], return_inverse=True)
-                values = [v.tobytes() for v in (keys[order[edge[i] : edge[i + 1]]], short.astype(np.uint32), known[own])]
+                at = order[edge[i] : edge[i + 1]]
+                own, counts = np.unique(owner[at], return_counts=True)
+                values = [v.tobytes() for v in (keys[at], place[at], counts.astype(np.uint32), known[own])]
                 values.append(b"".join([parity[j] for j in own]))
-                yield pa.RecordBatch.from_arrays([pa.array([int(i)]), *[pa.array([v], pa.binary()) for v in values]], ["block", "keys", "owner", "facts", "parity"])
+                yield pa.RecordBatch.from_arrays([pa.array([int(i)]), *[pa.array([v], pa.binary()) for v in values]], ["block", *_BLOCK])
+
+    return rows.select("first", "parity", *facts).mapInArrow(cut, "block long, " + ", ".join(f"{c} binary" for c in _BLOCK))
+
 
-    return rows.select("first", "parity", *facts).mapInArrow(cut, "block long, keys binary, owner binary, facts binary, parity binary")
+_BLOCK = ("keys", "places", "counts", "facts", "parity")
 
 
 def _columns(batches: Iterator[pa.RecordBatch], n_facts: int) -> tuple[np.ndarray, ...]:
-    """One block: keys in order, the owner of each, facts by owner, parities, and where columns of texts that aren't linked start and end."""
-    keys, owner, facts, parity, before = [], [], [], [], 0
+    """One block: keys in order, unique over all blocks, the place and owner of each, facts by owner, parities, and where columns of texts that aren't linked start and end."""
+    keys, places, counts, facts, parity = [], [], [], [], []
     for batch in batches:
-        for k, o, f, p in zip(*(batch.column(c) for c in ("keys", "owner", "facts", "parity"))):
-            keys.append(np.frombuffer(k.as_buffer(), np.uint64))
-            owner.append(np.frombuffer(o.as_buffer(), np.uint32) + np.uint32(before))
+        for k, at, c, f, p in zip(*(batch.column(name) for name in _BLOCK)):
+            keys.append(np.frombuffer(k.as_buffer(), np.uint32))
+            places.append(np.frombuffer(at.as_buffer(), np.uint8))
+            counts.append(np.frombuffer(c.as_buffer(), np.uint32))
             facts.append(np.frombuffer(f.as_buffer(), np.int64).reshape(-1, n_facts))
             parity.append(np.frombuffer(p.as_buffer(), np.uint64))
-            before += len(facts[-1])
-    keys, owner, facts, parity = map(np.concatenate, (keys, owner, facts, parity))
+    keys, places, counts, facts, parity = map(np.concatenate, (keys, places, counts, facts, parity))
+    owner = np.repeat(np.arange(len(counts), dtype=np.uint32), counts)
     order = np.argsort(keys)
-    keys, owner = keys[order], owner[order]
+    keys, places, owner = keys[order].astype(np.int64), places[order], owner[order]
     edge = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1], [True]]))
     component = facts[:, 1][owner]
     mixed = np.minimum.reduceat(component, edge[:-1]) != np.maximum.reduceat(component, edge[:-1])
-    return keys, owner, facts, parity, edge[:-1][mixed], edge[1:][mixed]
+    return keys + (batch.column("block")[0].as_py() << 32), places, owner, facts, parity, edge[:-1][mixed], edge[1:][mixed]
+
+
+def _fitting(column: np.ndarray, n: np.ndarray, places: np.ndarray, percent: int) -> np.ndarray:
+    """Which entries may be the first that their text shares with another one of the same column.
+
+    `n` is the size of the entry's set.  What precedes the entry isn't shared
+    then, so only the rest of the set can overlap, which limits the size of the other set.
+    """
+    least = -(-percent * n // 100)
+    before = -(-places.astype(np.int64) * (n - least + 1) // 256)
+    most = (100 + percent) * (n - before) // percent - n
+    width = int(n.max(initial=0)) + 1
+    sizes = np.sort(column * width + n)
+    up_to = np.searchsorted(sizes, column * width + np.minimum(most, width - 1), "right")
+    return up_to - np.searchsorted(sizes, column * width + least) > (n <= most)
 
 
 def _candidates(rows: DataFrame, percent: int) -> DataFrame:
@@ -259,15 +302,14 @@ def _candidates(rows: DataFrame, percent: int) -> DataFrame:
     """
 
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, owner, facts, _, starts, ends = _columns(batches, 2)
-        inside = np.zeros(len(keys) + 1, np.int8)
-        inside[starts] += 1
-        inside[ends] -= 1
-        at = np.flatnonzero(np.cumsum(inside[:-1]))
-        yield pa.RecordBatch.from_arrays([pa.array(facts[owner[at], 0]), pa.array(keys[at].view(np.int64))], ["id", "key"])
+        keys, places, owner, facts, _, starts, ends = _columns(batches, 3)
+        column = np.repeat(np.arange(len(starts)), ends - starts)
+        at = np.arange(len(column)) + (starts - np.cumsum(ends - starts) + ends - starts)[column]
+        at = at[_fitting(column, facts[owner[at], 2], places[at], percent)]
+        yield pa.RecordBatch.from_arrays([pa.array(facts[owner[at], 0]), pa.array(keys[at])], ["id", "key"])
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, owner, facts, parity, starts, ends = _columns(batches, 3)
+        _, _, owner, facts, parity, starts, ends = _columns(batches, 3)
         ids, n, parities = facts[:, 0], facts[:, 2], _Parities(facts[:, 2], parity)
         component = np.unique(facts[:, 1], return_inverse=True)[1].astype(np.uint32)[owner]
         held, n_held = [], 0
@@ -290,7 +332,7 @@ def _candidates(rows: DataFrame, percent: int) -> DataFrame:
                 held, n_held = [], 0
         yield found()
 
-    columns = tables.saved(_by_column(rows.withColumn("parity", F.lit(b"")), ("id", "component")).groupBy("block").applyInArrow(shared, "id long, key long"), "shared")
+    columns = tables.saved(_by_column(rows.withColumn("parity", F.lit(b"")), ("id", "component", "n")).groupBy("block").applyInArrow(shared, "id long, key long"), "shared")
     columns = columns.groupBy("id").agg(F.collect_list("key").alias("first"))
     rows = tables.saved(rows.drop("first").join(columns, "id"), "columns")
     return _by_column(rows, ("id", "component", "n")).groupBy("block").applyInArrow(pair, "a long, b long").distinct()

@@ -89,3 +89,12 @@ def test_more_blocks_leave_no_more_pairs_to_compare(documents, monkeypatch):
         groups = {r.doc_id: r.component_id for r in shingle_join.link_similar_texts(documents(rows)).collect()}
         assert groups == {i: i % 1000 for i, _, _ in rows}
     assert counts == [20, 20]
+
+
+def test_blocks_of_long_texts_stay_small(spark, monkeypatch):
+    """Every text brings its parity into each block, so long parities need more blocks, not larger ones."""
+    monkeypatch.setattr(shingle_join, "BLOCK_BYTES", 1 << 20, raising=False)
+    rows = [(i, [i * 10 + j for j in range(10)], bytes(1024)) for i in range(2000)]
+    blocks = shingle_join._by_column(spark.createDataFrame(rows, "id long, first array<long>, parity binary"), ("id",))
+    held = [r[1] for r in blocks.selectExpr("block", "length(parity) AS size").groupBy("block").sum("size").collect()]
+    assert len(held) > 1 and max(held) < 1 << 20
