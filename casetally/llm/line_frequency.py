@@ -62,6 +62,14 @@ def text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
     )
 
 
+def _without(lines: str, places: str) -> Column:
+    """The text of the array column `lines` without those at `places`, which ascend from 0."""
+    # What stands between a removed line and the next one stays.
+    before = F.concat(F.array(F.lit(-1)), F.col(places))
+    between = F.transform(before, lambda x, i: F.slice(F.col(lines), x + 2, F.coalesce(F.get(F.col(places), i), F.size(lines)) - x - 1))
+    return F.array_join(F.flatten(between), "\n")
+
+
 def apply_line_rules(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -83,13 +91,13 @@ def apply_line_rules(
     lines and fail the single-text rules.  Lines are compared by 64-bit hash.
     Every row gets the result of its own text, also with a repeated or missing id.
     Returns id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
-    base_failed, n_boilerplate_chars, kept.
+    base_failed, n_boilerplate_chars, kept and clean_text, the text without its
+    boilerplate lines.
     """
     host = F.coalesce(F.concat(F.lit("="), F.col(host_col).cast("string")), F.lit(""))
     text = F.col(text_col).cast("string")
     docs = docs.select(F.col(id_col).alias("_id"), text.alias("_text"), host.alias("_host"), F.xxhash64(text).alias("_text_hash"))
-    worded = F.filter(F.split(F.lower("_text"), "\n"), lambda line: line.rlike(tables.WORD))
-    lines = docs.select("_id", "_host", "_text_hash", F.posexplode(worded).alias("place", "line"))
+    lines = docs.select("_id", "_host", "_text_hash", F.posexplode(F.split(F.lower("_text"), "\n")).alias("place", "line")).where(F.col("line").rlike(tables.WORD))
     lines = tables.saved(
         lines.select("_id", "_host", "_text_hash", "place", F.xxhash64("_host", F.trim("line")).alias("line_hash"), F.length("line").alias("chars")),
         "lines",
@@ -99,24 +107,24 @@ def apply_line_rules(
         F.count("*").alias("texts"), F.min_by("_text_hash", F.struct(F.col("first_id").isNull(), "first_id", "_text_hash")).alias("first_text")
     )
     boilerplate = per_line.where(F.col("texts") >= min_texts).select("line_hash", "first_text")
-    # Summed for each text over all of its rows, then divided by their number.
     text_key = ["_host", "_text_hash"]
     removed = lines.join(tables.saved(boilerplate, "boilerplate"), "line_hash").where(F.col("_text_hash") != F.col("first_text"))
-    removed = removed.groupBy(text_key).agg(F.sum("chars").alias("chars"))
-    copies = lines.where("place = 0").groupBy(text_key).agg(F.count("*").alias("copies"))
-    removed = removed.join(copies, text_key).select(*text_key, (F.col("chars") / F.col("copies")).cast("long").alias("n_boilerplate_chars"))
+    # Copies of a text have the same lines at the same places.
+    removed = removed.groupBy(*text_key, "place").agg(F.first("chars").alias("chars"))
+    removed = removed.groupBy(text_key).agg(F.sum("chars").alias("n_boilerplate_chars"), F.sort_array(F.collect_list("place")).alias("_places"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    measures = text_measures(docs, "_text").withColumns({"base_failed": failed, "_chars": F.length("_text")}).drop("_text")
-    left = F.col("_chars") - F.col("n_boilerplate_chars")
-    return (
-        measures.join(removed, text_key, "left")
-        .fillna(0, ["n_boilerplate_chars"])
-        .withColumn("kept", ~F.col("base_failed") & (left >= min_left * F.col("_chars")))
-        .drop("_chars", *text_key)
-        .withColumnRenamed("_id", id_col)
+    cleaned = docs.join(tables.saved(removed, "removed"), text_key, "left").fillna(0, ["n_boilerplate_chars"])
+    cleaned = cleaned.withColumn("_all_lines", F.when(F.col("_places").isNotNull(), F.split("_text", "\n")))
+    cleaned = cleaned.withColumn("clean_text", F.when(F.col("_places").isNull(), F.col("_text")).otherwise(_without("_all_lines", "_places"))).drop("_all_lines")
+    chars = F.length("_text")
+    enough = chars - F.col("n_boilerplate_chars") >= min_left * chars
+    return text_measures(cleaned, "_text").withColumn("base_failed", failed).select(
+        F.col("_id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+        "n_boilerplate_chars", (~F.col("base_failed") & enough).alias("kept"), "clean_text",
     )
 
 
 def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measures and verdicts of every document, with `source` as its host."""
-    return apply_line_rules(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    """Measures and verdicts of every document, with `source` as its host, and the CRC-32 of what is left of its text."""
+    rules = apply_line_rules(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    return rules.withColumn("clean_crc32", F.crc32(F.col("clean_text").cast("binary"))).drop("clean_text")

@@ -18,6 +18,14 @@ def test_boilerplate_counts_wherever_it_stands(spark, documents, prose):
     assert sorted(map(tuple, once + once)) == sorted(map(tuple, twice))
 
 
+def test_boilerplate_lines_are_taken_out_of_the_text(documents, prose):
+    menu = prose(0, 12)
+    rows = [(i, "\n".join([menu.upper(), prose(i, 60), "", f" {menu}", prose(-i, 30), menu]), "host") for i in range(1, 31)]
+    rows += [(40, f"{menu}\n", "host"), (41, None, "host"), (42, menu, "other")]
+    found = {r["doc_id"]: r["clean_text"] for r in line_frequency.apply_line_rules(documents(rows)).collect()}
+    assert found == {1: rows[0][1], **{i: f"{prose(i, 60)}\n\n{prose(-i, 30)}" for i in range(2, 31)}, 40: "", 41: None, 42: menu}
+
+
 def test_quoted_record_with_an_impossible_length(spark, tmp_path):
     """The payloads quote version lines with made-up lengths."""
     quotes = [f"a {warc.MAGIC}Content-Length: {n}\r\n\r\nb" for n in ("9223372036854775807", "99999999999999999999", "-7", "3000000000")]
