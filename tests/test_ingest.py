@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from casetally.plans.ingest import merge_current, upsert_export
-from casetally.sources.exports import TIMECARDS, ingest
+from casetally.sources.exports import TIMECARDS, file_ends, footer_cutoffs, ingest
 from casetally.sources.versioned import committed_versions, read_current
 from exports import TIMECARD_SCHEMA, timecard_export
 
@@ -54,3 +54,12 @@ def test_upsert_is_idempotent_and_order_free(spark, tmp_path):
     assert got == [("SVC-1", "Referred", "r2.csv"), ("SVC-2", "Referred", "r1.csv"), ("SVC-2", "Referred", "r1.csv")]
     batch = merge_current(None, ingest(older.unionByName(newer), TIMECARDS), TIMECARDS)
     assert _rows(batch) == _rows(read_current(spark, table))
+
+
+def test_only_file_ends_are_ranked_for_footers(spark):
+    """Without gaps five lines of a file are ranked; gaps and short files keep their true footers."""
+    lines = {"even": range(1, 1001), "gaps": [1, 2, 3, 10, 20, 30, 31, 40], "fives": range(5, 100, 5), "short": [1, 2, 3]}
+    raw = spark.createDataFrame([(f, n) for f, found in lines.items() for n in found] + [("even", 1000)], "export_file string, line_no long")
+    ranked = {r["export_file"]: r["count"] for r in file_ends(raw).groupBy("export_file").count().collect()}
+    assert ranked["even"] == 6
+    assert {r.export_file: r.footer_from for r in footer_cutoffs(raw).collect()} == {"even": 996, "gaps": 10, "fives": 75, "short": 1}
