@@ -51,8 +51,19 @@ def _count(name: str) -> Column:
 
 def monthly_ratio_series_from(cases_monthly: DataFrame, svc_monthly: DataFrame, segment: str = ALL) -> DataFrame:
     """SVCs per 100 cases per month with cases; SVC count and ratio null for months without SVCs."""
-    cases = select_segment(cases_monthly, segment).groupBy("month").agg(_count("total_cases"))
-    svcs = select_segment(svc_monthly, segment).groupBy("month").agg(_count("total_svcs"))
+    return ratio_of_counts(
+        monthly_counts(select_segment(cases_monthly, segment), "total_cases"),
+        monthly_counts(select_segment(svc_monthly, segment), "total_svcs"),
+    )
+
+
+def monthly_counts(records: DataFrame, name: str) -> DataFrame:
+    """Number of records per month, as column `name`."""
+    return records.groupBy("month").agg(_count(name))
+
+
+def ratio_of_counts(cases: DataFrame, svcs: DataFrame) -> DataFrame:
+    """The monthly ratio from the `monthly_counts` ``total_cases`` and ``total_svcs``."""
     return (
         cases.join(svcs, "month", "left")
         .select("month", "total_cases", "total_svcs", rate_per_100(F.col("total_svcs"), F.col("total_cases")).alias("ratio"))
