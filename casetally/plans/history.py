@@ -61,6 +61,14 @@ def timecard_versions(sightings: DataFrame) -> DataFrame:
     )
 
 
+def stored_versions(sightings: DataFrame) -> DataFrame:
+    """Versions of each timecard from stored sightings, in which an export can be repeated.
+
+    Both steps work within a timecard, so its sightings are brought together once for both.
+    """
+    return timecard_versions(timecard_sightings(sightings.repartition("svc")))
+
+
 def add_to_history(spark: SparkSession, table_dir: str, raw_exports: DataFrame) -> DataFrame:
     """Add timecard exports (footers still attached) to the stored history and return it.
 
@@ -70,7 +78,7 @@ def add_to_history(spark: SparkSession, table_dir: str, raw_exports: DataFrame)
     sightings = f"{table_dir.rstrip('/')}/sightings"
     timecard_sightings(ingest(raw_exports, TIMECARDS)).write.mode("append").parquet(sightings)
     history = f"{table_dir.rstrip('/')}/history"
-    commit(spark, history, timecard_versions(timecard_sightings(spark.read.parquet(sightings))))
+    commit(spark, history, stored_versions(spark.read.parquet(sightings)))
     return read_current(spark, history)
 
 

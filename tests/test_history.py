@@ -5,7 +5,8 @@ from __future__ import annotations
 import datetime as dt
 from itertools import permutations
 
-from casetally.plans.history import add_to_history
+from casetally.plans.history import add_to_history, stored_versions, timecard_sightings
+from casetally.sources.exports import TIMECARDS, typed_export
 from exports import TIMECARD_SCHEMA, timecard_export
 
 
@@ -28,3 +29,12 @@ def test_history_does_not_depend_on_the_order_of_exports(spark, tmp_path):
             history = add_to_history(spark, str(tmp_path / str(n)), export)
         rows = history.orderBy("version").select("version", "subresolution", "valid_from", "valid_to", "exports").collect()
         assert [tuple(r) for r in rows] == expected
+
+
+def test_versions_move_the_stored_sightings_once(spark, tmp_path):
+    """A made-up export; its stored sightings are dealt by timecard once for all steps."""
+    export = timecard_export("r.csv", dt.datetime(2021, 3, 1), [("SVC-1", "Ada Voss", "Solved", "Setup Fix", "3/1/2021")])
+    sightings = timecard_sightings(typed_export(spark.createDataFrame(export, TIMECARD_SCHEMA), TIMECARDS))
+    sightings.write.parquet(str(tmp_path / "sightings"))
+    versions = stored_versions(spark.read.parquet(str(tmp_path / "sightings")))
+    assert versions._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
