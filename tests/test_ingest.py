@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from casetally.operators.current import latest_export_rows
 from casetally.plans.ingest import merge_current, upsert_export
 from casetally.sources.exports import TIMECARDS, file_ends, footer_cutoffs, ingest
 from casetally.sources.versioned import committed_versions, read_current
@@ -63,3 +64,13 @@ def test_only_file_ends_are_ranked_for_footers(spark):
     ranked = {r["export_file"]: r["count"] for r in file_ends(raw).groupBy("export_file").count().collect()}
     assert ranked["even"] == 6
     assert {r.export_file: r.footer_from for r in footer_cutoffs(raw).collect()} == {"even": 996, "gaps": 10, "fives": 75, "short": 1}
+
+
+def test_latest_rows_by_file_number(spark):
+    """Repeated records and missing ids stay as their latest file has them."""
+    rows = [("a", 1, 1), ("a", 3, 2), ("a", 3, 2), ("b", 2, 3), ("b", 2, 4), (None, 1, 5), (None, 2, 6), (None, 2, 7), ("", 1, 8), ("c", 3, 9)]
+    latest = {}
+    for key, version, _ in rows:
+        latest[key] = max(version, latest.get(key, 0))
+    found = latest_export_rows(spark.createDataFrame(rows, "id string, version long, line long"), "id", version=("version",))
+    assert sorted(map(tuple, found.collect()), key=str) == sorted((r for r in rows if r[1] == latest[r[0]]), key=str)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from casetally.plans import trends
 from casetally.plans.prepared import SupportData
@@ -63,3 +64,17 @@ def test_regression_on_collinear_inputs_has_no_standard_errors(spark, small_dir,
     monkeypatch.setattr(trends, "volume_regression_rows", lambda d, level: rows)
     fit = trends.svc_volume_regression_from(SupportData.from_dir(spark, small_dir)).collect()
     assert len(fit) == 3 and all(r.std_error is None and r.t_value is None for r in fit)
+
+
+def test_regression_computes_its_rows_once(spark, small_dir, monkeypatch):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(x):
+        computed.add(1)
+        return x
+
+    counted = F.udf(count, "double").asNondeterministic()  # so that a filter doesn't copy it
+    rows = spark.createDataFrame([("a", float(i * i % 7), i, float(i % 4)) for i in range(20)], "unit string, svcs double, cases int, tenure_months double")
+    monkeypatch.setattr(trends, "volume_regression_rows", lambda d, level: rows.withColumn("svcs", counted("svcs")))
+    assert trends.svc_volume_regression_from(SupportData.from_dir(spark, small_dir)).first().n == 20
+    assert computed.value == 20
