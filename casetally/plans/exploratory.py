@@ -87,15 +87,15 @@ def run_exploratory_report(spark: SparkSession, data_dir: str, output_dir: str)
 
 
 def write_exploratory_report(d: SupportData, output_dir: str) -> DataFrame:
-    """Write every exploratory table under `output_dir` (the top sub-resolution
-    counts and the scorecard also as CSV) and return the team SVC shares."""
+    """Build the prepared inputs once, write every exploratory table under
+    `output_dir` (the top sub-resolution counts and the scorecard also as CSV)
+    and return the team SVC shares."""
     out = output_dir.rstrip("/")
-    d.materialise(f"{out}/prepared", "svc_enriched")
-    tables = exploratory_tables(d)
-    for name, df in tables.items():
+    d.materialise(f"{out}/prepared", "team_timecards", "svc_enriched", "svc_coded", "cases_daily")
+    for name, df in exploratory_tables(d).items():
         write_table(df.coalesce(1), f"{out}/{name}")
-    write_csv(tables["top_subresolution_counts"], f"{out}/top_subresolution_counts.csv", single_file=True)
-    write_csv(tables["team_scorecard"], f"{out}/team_scorecard.csv", single_file=True)
+    for name in ("top_subresolution_counts", "team_scorecard"):
+        write_csv(d.spark.read.parquet(f"{out}/{name}"), f"{out}/{name}.csv", single_file=True)
     return d.spark.read.parquet(f"{out}/svc_share_by_team")
 
 

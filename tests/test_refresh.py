@@ -55,3 +55,10 @@ def test_date_filters_keep_the_plan_small(spark, small_dir):
     """The date parser reads its input once, however often a filter on the date is pushed down."""
     plan = team_report.team_scorecard(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("make_date") <= 16
+
+
+def test_exploratory_tables_read_the_prepared_ones(spark, small_dir, tmp_path):
+    d = SupportData.from_dir(spark, small_dir)
+    exploratory.write_exploratory_report(d, str(tmp_path))
+    assert all(str(tmp_path) in f for table in (d.svc_enriched, d.svc_coded, d.cases_daily) for f in table.inputFiles())
+    assert _csv(tmp_path / "team_scorecard.csv")[0][:2] == ["team", "total_cases"]
