@@ -62,3 +62,9 @@ def test_exploratory_tables_read_the_prepared_ones(spark, small_dir, tmp_path):
     exploratory.write_exploratory_report(d, str(tmp_path))
     assert all(str(tmp_path) in f for table in (d.svc_enriched, d.svc_coded, d.cases_daily) for f in table.inputFiles())
     assert _csv(tmp_path / "team_scorecard.csv")[0][:2] == ["team", "total_cases"]
+
+
+def test_team_report_computes_team_timecards_once(spark, small_dir, tmp_path):
+    d = SupportData.from_dir(spark, small_dir)
+    team_report.write_team_report(d, str(tmp_path))
+    assert all(str(tmp_path) in f for f in d.team_timecards.inputFiles())
