@@ -68,3 +68,14 @@ def test_team_report_computes_team_timecards_once(spark, small_dir, tmp_path):
     d = SupportData.from_dir(spark, small_dir)
     team_report.write_team_report(d, str(tmp_path))
     assert all(str(tmp_path) in f for f in d.team_timecards.inputFiles())
+
+
+def test_snapshot_moves_its_rows_once(spark, small_dir):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as for tables too large to broadcast
+    try:
+        plan = SupportData.from_dir(spark, small_dir).snapshot._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    moved = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert moved and not any("owner#" in line for line in moved)
