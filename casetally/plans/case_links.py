@@ -6,7 +6,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from casetally.operators.joins import checked_broadcast
 from casetally.plans.prepared import SupportData, prepared_sql
+from casetally.sources.sinks import write_once
+
+# Largest number of analysts' days to send to every executor, about three years of 1,000 analysts.
+BROADCAST_DAYS = 1_000_000
 
 
 def timecard_latest_case_from(timecard_current: DataFrame, case_current: DataFrame) -> DataFrame:
@@ -17,7 +22,8 @@ def timecard_latest_case_from(timecard_current: DataFrame, case_current: DataFra
 
     Both tables are reduced to one row per analyst and day before they meet.  In
     that sorted union the last case is carried forward, so even an analyst with
-    a tenth of all records makes only as many rows as there are days.
+    a tenth of all records makes only as many rows as there are days.  The
+    timecards stay where they are when these rows are few enough to broadcast.
     """
     dated = ["analyst", "date"]
     known = lambda df: df.dropna(subset=dated)
@@ -27,15 +33,17 @@ def timecard_latest_case_from(timecard_current: DataFrame, case_current: DataFra
     days = cases.select(*dated, case).unionByName(asked, allowMissingColumns=True)
     carried = F.last("case", ignorenulls=True).over(Window.partitionBy("analyst").orderBy("date"))
     found = days.withColumn("case", carried).where("asked").select(*dated, "case.*")
+    found = checked_broadcast(write_once(found, "latest-cases"), BROADCAST_DAYS)
     return timecard_current.join(found, dated, "left").select(
         "export_file", "line_no", "svc", "analyst", "date", "case_number", "case_date", F.date_diff("date", "case_date").alias("days")
     )
 
 
 def timecard_latest_case(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every current timecard with its analyst's latest case at that time."""
+    """Every current timecard with its analyst's latest case at that time; the timecards are computed once and read twice."""
     d = SupportData.from_dir(spark, data_dir)
-    return timecard_latest_case_from(d.timecard_current, d.case_current)
+    timecards = write_once(d.timecard_current.select("export_file", "line_no", "svc", "analyst", "date"), "current-timecards")
+    return timecard_latest_case_from(timecards, d.case_current)
 
 
 # -- reference SQL (DuckDB) for the tests ----------------------------------------------------

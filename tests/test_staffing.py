@@ -133,3 +133,8 @@ def test_reports_from_csv_write_every_table(spark, small_dir, tmp_path):
     for path in ("snapshot/snapshot", "snapshot/top_subresolution_share", "exploratory_report/share_by_resolution"):
         assert (tmp_path / path / "_SUCCESS").exists()
     assert spark.read.parquet(str(tmp_path / "timecards/rejected_files")).count() > 0
+
+
+def test_timecards_stay_in_place_when_linked(spark, small_dir):
+    plan = case_links.timecard_latest_case(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
