@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetally.llm import tables
+from casetally.operators.joins import checked_broadcast
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -113,7 +114,8 @@ def apply_line_rules(
     removed = removed.groupBy(*text_key, "place").agg(F.first("chars").alias("chars"))
     removed = removed.groupBy(text_key).agg(F.sum("chars").alias("n_boilerplate_chars"), F.sort_array(F.collect_list("place")).alias("_places"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    cleaned = docs.join(tables.saved(removed, "removed"), text_key, "left").fillna(0, ["n_boilerplate_chars"])
+    # Whole texts move only if those that lose lines are too many to broadcast their places.
+    cleaned = docs.join(checked_broadcast(tables.saved(removed, "removed")), text_key, "left").fillna(0, ["n_boilerplate_chars"])
     cleaned = cleaned.withColumn("_all_lines", F.when(F.col("_places").isNotNull(), F.split("_text", "\n")))
     cleaned = cleaned.withColumn("clean_text", F.when(F.col("_places").isNull(), F.col("_text")).otherwise(_without("_all_lines", "_places"))).drop("_all_lines")
     chars = F.length("_text")

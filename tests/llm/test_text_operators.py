@@ -142,3 +142,13 @@ def test_empty_tables(documents, spark):
     assert language_id.identify_languages(documents([(1, "abc", "a")]), model).first().lang_pred == "und"
     quality = quality_gam.fit_quality(none, spark.createDataFrame([], "doc_id long, quality int"))
     assert quality_gam.score_quality(none, quality).count() == 0
+
+
+def test_texts_stay_in_place_for_few_changed_ones(spark, documents, prose):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as if the removed lines were large
+    try:
+        plan = line_frequency.apply_line_rules(documents([(i, prose(i, 60), "a") for i in range(5)]))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
