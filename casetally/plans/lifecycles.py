@@ -11,6 +11,8 @@ from casetally.plans.prepared import SupportData, prepared_sql
 from casetally.sources.lookups import listed_analysts
 
 _DAY = 24 * 60 * 60 * 1_000_000
+# Records whose lives one task puts together, which bounds its memory.
+RECORDS_PER_TASK = 250_000
 
 
 def time_to_coding_from(versioned_timecards: DataFrame) -> DataFrame:
@@ -22,15 +24,16 @@ def time_to_coding_from(versioned_timecards: DataFrame) -> DataFrame:
     waiting until the last export.  Repeated records of an export count as its
     last one.
 
-    The records shrink to one row per timecard and export, and then to one per
-    pair of days, before anything is ordered.
+    All records of a timecard are brought together once, in as many parts as
+    their number asks for.  There they shrink to one row per timecard and
+    export, and then to one per pair of days, before anything is ordered.
     """
     coded = (F.col("resolution").isNotNull() & F.col("subresolution").isNotNull()).cast("long")
     day = F.floor(F.unix_micros("pulled_at") / _DAY)
     # The last line of an export decides; its lowest bit says whether it is coded.
-    shown = versioned_timecards.where(F.col("svc").isNotNull()).groupBy("svc", "version").agg(
-        F.max(2 * F.col("line_no") + coded).alias("last_line"), F.max(day).alias("day")
-    )
+    records = versioned_timecards.where(F.col("svc").isNotNull()).select("svc", "version", (2 * F.col("line_no") + coded).alias("line"), day.alias("day"))
+    parts = max(versioned_timecards.count() // RECORDS_PER_TASK + 1, versioned_timecards.sparkSession.sparkContext.defaultParallelism)
+    shown = records.repartition(parts, "svc").groupBy("svc", "version").agg(F.max("line").alias("last_line"), F.max("day").alias("day"))
     is_coded = F.col("last_line") % 2 == 1
     lives = shown.groupBy("svc").agg(
         F.min("version").alias("first"), F.min("day").alias("first_day"), F.max("day").alias("last_day"),

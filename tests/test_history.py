@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 from itertools import permutations
 
+from casetally.plans import lifecycles
 from casetally.plans.history import add_to_history, stored_versions, timecard_sightings
+from casetally.plans.prepared import SupportData
 from casetally.sources.exports import TIMECARDS, typed_export
 from exports import TIMECARD_SCHEMA, timecard_export
 
@@ -38,3 +40,12 @@ def test_versions_move_the_stored_sightings_once(spark, tmp_path):
     sightings.write.parquet(str(tmp_path / "sightings"))
     versions = stored_versions(spark.read.parquet(str(tmp_path / "sightings")))
     assert versions._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
+def test_lives_are_put_together_in_bounded_parts(spark, small_dir, monkeypatch):
+    usual = lifecycles.time_to_coding(spark, small_dir).collect()
+    monkeypatch.setattr(lifecycles, "RECORDS_PER_TASK", 20)
+    records = SupportData.from_dir(spark, small_dir).versioned_timecards
+    found = lifecycles.time_to_coding_from(records)
+    assert f", {records.count() // 20 + 1}), REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
+    assert found.collect() == usual
